@@ -1,0 +1,6 @@
+-- One row per vote ECID with the SQL the same user generated last in the
+-- ten minutes up to the vote (see feedback_with_lsql_groups).
+SELECT user_id, utterance, feedback, feedback_category, feedback_reason,
+       feedback_details, datamodel_name, elapsed_time, request_time,
+       feedback_time, lsql, lsql_hash
+FROM {{feedback_with_lsql_groups}} g
