@@ -1,0 +1,2 @@
+-- Sentiment of each vote with its raw reason code.
+SELECT doc_id, feedback, feedback_reason, feedback_category FROM {{vote_rows}} v
