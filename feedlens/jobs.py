@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from feedlens.functions.feedback import lsql_hash, lsql_text, sentiment
 from feedlens.plans import details as det
 from feedlens.plans import feedback as fb
+from feedlens.plans import drilldown as drill
+from feedlens.plans import prediction as pred
 from feedlens.plans import raw_audit as audit
 from feedlens.plans import reports as rep
-from feedlens.session import ensure_utc
+from feedlens.plans import similar_utterances as sim
+from feedlens.plans import sketches as sk
+from feedlens.session import ensure_utc, new_work_path
 from feedlens.sources.tables import (BUCKET_OBJECTS, RAW_LOGS, cursor_time,
                                      read_table)
 
@@ -254,3 +258,59 @@ def files_missed_by_cursor(spark, data_dir):
 def overwritten_objects(spark, data_dir):
     return audit.overwritten_objects(read_table(spark, data_dir, BUCKET_OBJECTS),
                                      _raw(spark, data_dir))
+
+
+# --- drill-down ----------------------------------------------------------------
+
+def trace_feedback(spark, data_dir, exact: bool = False):
+    return drill.trace_feedback(_details(spark, data_dir), exact)
+
+
+def next_event(spark, data_dir, exact: bool = False):
+    return drill.next_event(_details(spark, data_dir), exact)
+
+
+# --- approximate summaries -----------------------------------------------------
+
+def approx_distinct_users_per_day(spark, data_dir):
+    return sk.approx_distinct_users_per_day(_details(spark, data_dir))
+
+
+def elapsed_time_quantiles(spark, data_dir):
+    return sk.elapsed_time_quantiles(_feedback(spark, data_dir))
+
+
+def approx_top_negative_patterns(spark, data_dir):
+    return sk.approx_top_negative_patterns(_feedback(spark, data_dir))
+
+
+# --- learned groupings and models -----------------------------------------------
+
+def negative_utterance_groups(spark, data_dir):
+    return sim.negative_utterance_groups(_feedback(spark, data_dir))
+
+
+def _negative_votes_for_training(details):
+    votes = fb.vote_rows(details).where(F.col("feedback_category") == "negative")
+    sql = fb.latest_sql_match(votes.select("doc_id", "user_id", "feedback_time"), details)
+    return (votes.join(sql.select("doc_id", lsql_text(F.col("sql_message")).alias("lsql")), "doc_id")
+            .select("doc_id", "feedback_reason", "utterance", "feedback_details",
+                    "datamodel_name", "lsql"))
+
+
+def reason_code_prediction(spark, data_dir, model_path: str | None = None):
+    """Fits on labelled thumbs-down votes (fifth held out, metrics saved
+    beside the model) and suggests a code for each unlabelled one."""
+    votes = _negative_votes_for_training(_details(spark, data_dir)).checkpoint()
+    path = model_path or new_work_path(spark, "reason-code-model")
+    model, _ = pred.reason_code_model(votes, path)
+    return pred.predict_reason_codes(votes, model)
+
+
+def negative_vote_prediction(spark, data_dir, model_path: str | None = None):
+    """Fits P(thumbs-down) on voted rows (fifth held out, AUC saved beside the
+    model) and scores every feedback row."""
+    feedback = _feedback(spark, data_dir, with_ecid=True).checkpoint()
+    path = model_path or new_work_path(spark, "negative-vote-model")
+    model, _ = pred.negative_vote_model(feedback, path)
+    return pred.score_negative_risk(feedback, model)

@@ -24,6 +24,13 @@ def cursor_time(spark: SparkSession, data_dir: str):
     The cursor table holds exactly one row, so reading it to the driver is
     bounded regardless of data volume.
     """
+    from pyspark.sql import functions as F
     row = read_table(spark, data_dir, INGEST_CURSOR).agg(
-        {"last_processed_time": "max"}).first()
-    return row[0] if row else None
+        F.unix_micros(F.max("last_processed_time"))).first()
+    return utc_datetime(row[0]) if row and row[0] is not None else None
+
+
+def utc_datetime(micros: int):
+    """A timezone-aware UTC datetime from microseconds since the epoch."""
+    import datetime as dt
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
