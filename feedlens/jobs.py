@@ -18,9 +18,15 @@ from feedlens.plans import raw_audit as audit
 from feedlens.plans import reports as rep
 from feedlens.plans import similar_utterances as sim
 from feedlens.plans import sketches as sk
+from feedlens.plans import refresh
 from feedlens.session import ensure_utc, new_work_path
-from feedlens.sources.tables import (BUCKET_OBJECTS, RAW_LOGS, cursor_time,
-                                     read_table)
+from feedlens.sources import export, files
+from feedlens.sources import raw_merge as merge
+from feedlens.sources.tables import (BUCKET_OBJECTS, PENDING_LINES, RAW_LOGS, SERVICE_LOG,
+                                     cursor_time, read_table, read_table_stream)
+from feedlens.streaming import feedback as sfb
+from feedlens.streaming import ingest as ingest_stream_mod
+from feedlens.streaming import live
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,3 +320,147 @@ def negative_vote_prediction(spark, data_dir, model_path: str | None = None):
     path = model_path or new_work_path(spark, "negative-vote-model")
     model, _ = pred.negative_vote_model(feedback, path)
     return pred.score_negative_risk(feedback, model)
+
+
+# --- landing lines, exporting, refreshing -------------------------------------
+
+def _new_raw_rows(spark, data_dir):
+    """Not-yet-landed lines as raw rows, ids continuing after raw_logs."""
+    raw = _raw(spark, data_dir)
+    top = raw.agg(F.max("doc_id")).first()[0] or 0
+    lines = files.pending_as_lines(read_table(spark, data_dir, PENDING_LINES),
+                                   read_table(spark, data_dir, BUCKET_OBJECTS))
+    return files.number_rows(lines, top, "line_no").drop("line_no")
+
+
+def append_raw(spark, data_dir):
+    """Appends the pending lines to a new version of the raw table; returns
+    the whole table after the append."""
+    raw = _raw(spark, data_dir)
+    lines = files.pending_as_lines(read_table(spark, data_dir, PENDING_LINES),
+                                   read_table(spark, data_dir, BUCKET_OBJECTS))
+    table = new_work_path(spark, "raw-table")
+    appended = files.append_raw(raw, lines.select("data", "source_file", "file_time", "line_no"),
+                                table, position_col="line_no")
+    cols = ["data", "source_file", "file_time"]
+    return raw.select(*cols).unionByName(appended.select(*cols))
+
+
+def upsert_raw_by_entry_id(spark, data_dir):
+    """Raw table unique by entry id after merging the pending lines."""
+    base = merge.unique_by_entry(_raw(spark, data_dir))
+    new = merge.merge_new_lines(base, _new_raw_rows(spark, data_dir).withColumn(
+        "ingested_at", F.current_timestamp()))
+    cols = ["entry_key", "doc_id", "data", "source_file", "file_time"]
+    return base.select(*cols).unionByName(new.select(*cols))
+
+
+def export_log_files(spark, data_dir):
+    """Writes the service log as JSON-lines files under a fresh prefix and
+    returns (file_name, data) of what was written."""
+    ensure_utc(spark)
+    prefix = new_work_path(spark, "export") + "/diag-logs/"
+    export.export_logs(read_table(spark, data_dir, SERVICE_LOG), prefix)
+    return export.read_exported(spark, prefix)
+
+
+def _stream_details_table(spark, data_dir):
+    stream = read_table_stream(spark, data_dir, SERVICE_LOG)
+    table = new_work_path(spark, "stream-details")
+    q = live.start_append(live.stream_log_details(stream), table, table + "-checkpoint",
+                          available_now=True)
+    q.awaitTermination()
+    return spark.read.parquet(table)
+
+
+def stream_log_details(spark, data_dir):
+    """Drains the live stream into a details table; returns the table."""
+    ensure_utc(spark)
+    return _stream_details_table(spark, data_dir).select(*live.STREAM_DETAIL_COLUMNS)
+
+
+def _stream_snapshot(spark, data_dir, build):
+    ensure_utc(spark)
+    stream = live.stream_log_details(read_table_stream(spark, data_dir, SERVICE_LOG))
+    table = new_work_path(spark, "stream-counts")
+    q = live.start_snapshots(build(stream), table, table + "-checkpoint", available_now=True)
+    q.awaitTermination()
+    return files.read_latest_snapshot(spark, table)
+
+
+def stream_sentiment_counts(spark, data_dir):
+    return _stream_snapshot(spark, data_dir, live.sentiment_counts_stream)
+
+
+def stream_vote_minute_counts(spark, data_dir):
+    return _stream_snapshot(spark, data_dir, live.vote_minute_counts_stream)
+
+
+def stream_feedback_with_lsql(spark, data_dir):
+    """Feedback-with-SQL kept current over the live stream (see
+    feedlens.streaming.feedback); returns the final stored result."""
+    ensure_utc(spark)
+    root = new_work_path(spark, "stream-feedback")
+    q = sfb.start_feedback_refresh(read_table_stream(spark, data_dir, SERVICE_LOG), root,
+                                   available_now=True)
+    q.awaitTermination()
+    return sfb.read_feedback(spark, root).select(*fb.LSQL_COLUMNS)
+
+
+def late_lsql_changes(spark, data_dir):
+    raw = _raw(spark, data_dir)
+    new = _new_raw_rows(spark, data_dir)
+    return refresh.lsql_changes(det.log_details(raw), det.log_details(new))
+
+
+def incremental_feedback_refresh(spark, data_dir):
+    """Stores feedback_with_lsql over raw_logs, appends the pending lines to
+    the raw table, upserts the affected groups; returns the stored table."""
+    raw = _raw(spark, data_dir)
+    root = new_work_path(spark, "feedback-store")
+    stored_path = f"{root}/feedback_with_lsql"
+    files.write_snapshot(fb.feedback_with_lsql(det.log_details(raw), with_ecid=True), stored_path, 0)
+    new = _new_raw_rows(spark, data_dir).withColumn("ingested_at", F.current_timestamp())
+    files.write_load(new.select(*files.RAW_COLUMNS), f"{root}/raw", 0)
+    landed = files.read_raw_table(spark, f"{root}/raw").drop("load")
+    all_details = det.log_details(raw.select(*files.RAW_COLUMNS).unionByName(landed))
+    stored = files.read_latest_snapshot(spark, stored_path)
+    updated = refresh.refresh_feedback(stored, all_details, det.log_details(landed))
+    files.write_snapshot(updated, stored_path, 1)
+    return files.read_latest_snapshot(spark, stored_path)
+
+
+def refresh_feedback_tables(spark, data_dir):
+    """Writes log_details once, derives the two feedback results from the
+    stored details, publishes all three under their names."""
+    raw = _raw(spark, data_dir)
+    root = new_work_path(spark, "published")
+    files.write_snapshot(det.log_details(raw), f"{root}/log_details", 0)
+    details = files.read_latest_snapshot(spark, f"{root}/log_details")
+    return refresh.publish_tables(spark, {
+        "log_details": details,
+        "feedback_analysis": fb.feedback_analysis(details),
+        "feedback_with_lsql": fb.feedback_with_lsql(details),
+    }, root, 1)
+
+
+def end_to_end_feedback(spark, data_dir):
+    """Export the live stream to files, land them with the checkpointed
+    stream ingest, publish the three feedback tables; returns
+    feedback_with_lsql."""
+    ensure_utc(spark)
+    root = new_work_path(spark, "end-to-end")
+    prefix = f"{root}/diag-logs/"
+    q = export.export_stream(read_table_stream(spark, data_dir, SERVICE_LOG), prefix,
+                             f"{root}/export-checkpoint", available_now=True)
+    q.awaitTermination()
+    ingest_stream_mod.ingest_once(spark, prefix, f"{root}/raw", f"{root}/ingest-checkpoint")
+    raw = files.read_raw_table(spark, f"{root}/raw")
+    files.write_snapshot(det.log_details(raw), f"{root}/log_details", 0)
+    details = files.read_latest_snapshot(spark, f"{root}/log_details")
+    refresh.publish_tables(spark, {
+        "log_details": details,
+        "feedback_analysis": fb.feedback_analysis(details),
+        "feedback_with_lsql": fb.feedback_with_lsql(details),
+    }, root, 1)
+    return spark.table("feedback_with_lsql")

@@ -117,7 +117,18 @@ def feedback_with_lsql(details: DataFrame, lookback_seconds: float = LOOKBACK_SE
     feedback_reason, feedback_details, datamodel_name asc (NULLs last).
     ``with_ecid`` appends feedback_ecid, the group each row stands for.
     """
-    votes = vote_rows(details)
+    return feedback_for_votes(vote_rows(details), details, lookback_seconds, max_chars,
+                              prefix_length, with_ecid)
+
+
+def feedback_for_votes(votes: DataFrame, details: DataFrame,
+                       lookback_seconds: float = LOOKBACK_SECONDS, max_chars: int = 3000,
+                       prefix_length: int = ECID_PREFIX, with_ecid: bool = False) -> DataFrame:
+    """feedback_with_lsql for the vote ECID groups present in ``votes`` (rows
+    of :func:`vote_rows`), with requests and SQL lines taken from ``details``.
+
+    ``votes`` must hold every vote of each group it touches.
+    """
     with_request = prefix_join(votes, _earliest_request(details, prefix_length),
                                "parent_ecid", "request_key", prefix_length,
                                right_columns=["request_time"])

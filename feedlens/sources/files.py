@@ -96,10 +96,12 @@ def _whole_second(ts) -> str:
     return ts.strftime("%Y-%m-%dT%H:%M:%S")
 
 
-def number_rows(lines: DataFrame, base: int) -> DataFrame:
+def number_rows(lines: DataFrame, base: int, position_col: str | None = None) -> DataFrame:
     """Assigns doc_id = base + 1, base + 2, ... in load order (oldest file
-    first, then file name, then position in the file)."""
-    pos = lines.withColumn("__pos", F.monotonically_increasing_id())
+    first, then file name, then position in the file: ``position_col`` or
+    the scan order)."""
+    pos = lines.withColumn("__pos", F.col(position_col) if position_col
+                           else F.monotonically_increasing_id())
     numbered = global_row_number(pos, ["file_time", "source_file", "__pos"], "__n")
     return numbered.withColumn("doc_id", F.lit(base) + F.col("__n").cast("long")).drop("__pos", "__n")
 
@@ -140,6 +142,31 @@ def write_load(raw_rows: DataFrame, table_path: str, load_id: int) -> bool:
     return True
 
 
+def write_snapshot(df: DataFrame, table_path: str, version: int) -> bool:
+    """Publish ``df`` as snapshot ``version`` of a table (staging + rename);
+    False if that snapshot already exists."""
+    spark = df.sparkSession
+    table = table_path.rstrip("/")
+    fs, dst = _fs(spark, f"{table}/snapshot={version}")
+    if fs.exists(dst):
+        return False
+    staging = f"{table}/_staging/snapshot={version}-{uuid.uuid4().hex}"
+    df.write.parquet(staging)
+    _, src = _fs(spark, staging)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not publish snapshot {version} of {table}")
+    return True
+
+
+def read_latest_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest published snapshot of a table."""
+    fs, p = _fs(spark, table_path)
+    versions = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
+                if st.getPath().getName().startswith("snapshot=")]
+    return spark.read.parquet(f"{table_path.rstrip('/')}/snapshot={max(versions)}")
+
+
 def read_raw_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The raw table: every published load (staging folders are hidden)."""
     schema = ("doc_id BIGINT, data STRING, source_file STRING, file_time TIMESTAMP, "
@@ -147,8 +174,17 @@ def read_raw_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path)
 
 
+def pending_as_lines(pending: DataFrame, listing: DataFrame) -> DataFrame:
+    """Lines of files not landed yet, as raw lines: (data, source_file,
+    file_time, line_no); empty and white-space-only lines are dropped."""
+    return (pending.where(~F.col("line").rlike(BLANK_LINE))
+            .join(listing.select("object_name", "created"), "object_name")
+            .select(F.col("line").alias("data"), F.col("object_name").alias("source_file"),
+                    F.col("created").alias("file_time"), "line_no"))
+
+
 def append_raw(existing: DataFrame, new_lines: DataFrame, table_path: str,
-               load_id: int | None = None) -> DataFrame:
+               load_id: int | None = None, position_col: str | None = None) -> DataFrame:
     """Append landed lines (data, source_file, file_time) to a raw table.
 
     New rows get doc_ids above the largest existing id and the load time as
@@ -159,26 +195,31 @@ def append_raw(existing: DataFrame, new_lines: DataFrame, table_path: str,
     spark = new_lines.sparkSession
     top = existing.agg(F.max("doc_id")).first()[0] or 0
     load_id = load_id if load_id is not None else 0
-    rows = number_rows(new_lines, top).withColumn("ingested_at", F.current_timestamp())
+    rows = number_rows(new_lines, top, position_col).withColumn("ingested_at", F.current_timestamp())
     write_load(rows, table_path, load_id)
     return spark.read.parquet(f"{table_path.rstrip('/')}/load={load_id}")
 
 
 # --- cursor-driven ingest run ------------------------------------------------
 
+CURSOR_SCHEMA = "last_processed_time TIMESTAMP, run BIGINT, next_doc_id BIGINT"
+
+
 def read_cursor(spark: SparkSession, cursor_path: str):
-    """last_processed_time of the newest cursor version; the epoch if none."""
+    """(last_processed_time, next_doc_id) of the newest cursor version;
+    (the epoch, 1) before the first run."""
     fs, p = _fs(spark, cursor_path)
     if not fs.exists(p):
-        return utc_datetime(0)
-    top = (spark.read.schema("last_processed_time TIMESTAMP, run BIGINT").parquet(cursor_path)
-           .agg(F.unix_micros(F.max("last_processed_time"))).first()[0])
-    return utc_datetime(top or 0)
+        return utc_datetime(0), 1
+    row = (spark.read.schema(CURSOR_SCHEMA).parquet(cursor_path)
+           .orderBy(F.desc("run")).select(F.unix_micros("last_processed_time"), "next_doc_id")
+           .first())
+    return utc_datetime(row[0]), row[1]
 
 
-def write_cursor(spark: SparkSession, cursor_path: str, when, run: int) -> None:
+def write_cursor(spark: SparkSession, cursor_path: str, when, run: int, next_doc_id: int) -> None:
     """Record a new cursor version (one row); earlier versions stay."""
-    (spark.createDataFrame([(when, run)], "last_processed_time TIMESTAMP, run BIGINT")
+    (spark.createDataFrame([(when, run, next_doc_id)], CURSOR_SCHEMA)
      .write.parquet(f"{cursor_path.rstrip('/')}/run={run}"))
 
 
@@ -189,19 +230,23 @@ def ingest_new_files(spark: SparkSession, prefix: str, table_path: str, cursor_p
     Loads every file created strictly after the cursor (``since`` overrides
     it), oldest first, as one atomic load, then moves the cursor to the run
     time.  A file created at or before the cursor is never loaded, even if
-    it was missed; see the checkpointed stream in feedlens.streaming.ingest
-    for loading that tracks files instead of times.  Returns the appended rows.
+    it was missed; see feedlens.streaming.ingest for loading that tracks
+    files instead of times.  Row ids continue from the cursor's next_doc_id.
+    Returns the appended rows.
     """
     import datetime as dt
     run_time = dt.datetime.now(dt.timezone.utc)
-    since = since if since is not None else read_cursor(spark, cursor_path)
+    stored_since, next_id = read_cursor(spark, cursor_path)
+    since = since if since is not None else stored_since
     if listing is None:
         listing = list_log_files(spark, prefix)
     new_files = files_created_after(listing, since).select("object_name", "created")
     lines = read_logs(spark, prefix, listing=new_files, modified_after=since)
     run = int(run_time.timestamp() * 1000)
-    rows = number_rows(lines, load_id_base(run)).withColumn(
+    rows = number_rows(lines, next_id - 1).withColumn(
         "ingested_at", F.lit(run_time).cast("timestamp"))
     write_load(rows, table_path, run)
-    write_cursor(spark, cursor_path, run_time, run)
-    return spark.read.parquet(f"{table_path.rstrip('/')}/load={run}")
+    appended = spark.read.parquet(f"{table_path.rstrip('/')}/load={run}")
+    top = appended.agg(F.max("doc_id")).first()[0]
+    write_cursor(spark, cursor_path, run_time, run, (top + 1) if top is not None else next_id)
+    return appended

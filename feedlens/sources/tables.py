@@ -34,3 +34,18 @@ def utc_datetime(micros: int):
     """A timezone-aware UTC datetime from microseconds since the epoch."""
     import datetime as dt
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` as a streaming source: new parquet files are picked up
+    as they are added.  A table stored as a single file is watched through
+    its folder with a file-name filter."""
+    path = os.path.join(data_dir, f"{name}.parquet")
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
