@@ -1,0 +1,2 @@
+-- Votes per sentiment over the de-duplicated service log.
+SELECT sentiment AS feedback_category, count(*) AS n FROM {{stream_vote_sentiment}} v GROUP BY 1

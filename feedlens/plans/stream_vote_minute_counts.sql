@@ -1,0 +1,3 @@
+-- Votes per UTC minute of event time and sentiment.
+SELECT date_trunc('minute', event_time) AS window_start, sentiment AS feedback_category, count(*) AS n
+FROM {{stream_vote_sentiment}} v WHERE event_time IS NOT NULL GROUP BY 1, 2
