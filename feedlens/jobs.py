@@ -39,7 +39,7 @@ def _details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feedback(spark: SparkSession, data_dir: str, with_ecid: bool = False) -> DataFrame:
-    return fb.feedback_with_lsql(_details(spark, data_dir), with_ecid=with_ecid)
+    return fb.feedback_with_lsql_from_raw(_raw(spark, data_dir), with_ecid=with_ecid)
 
 
 # --- detail rows -----------------------------------------------------------
@@ -48,20 +48,28 @@ def log_details(spark, data_dir):
     return _details(spark, data_dir)
 
 
+def _vote_details(spark, data_dir):
+    return det.log_details(_raw(spark, data_dir), text_filter=det.may_be_vote(F.col("data")))
+
+
+def _sql_details(spark, data_dir):
+    return det.log_details(_raw(spark, data_dir), text_filter=det.may_be_sql_line(F.col("data")))
+
+
 def feedback_events(spark, data_dir):
-    return det.feedback_events(_details(spark, data_dir))
+    return det.feedback_events(_vote_details(spark, data_dir))
 
 
 def sql_lines(spark, data_dir):
-    return det.sql_lines(_details(spark, data_dir))
+    return det.sql_lines(_sql_details(spark, data_dir))
 
 
 def lsql_extract(spark, data_dir):
-    return det.lsql_extract(det.sql_lines(_details(spark, data_dir)))
+    return det.lsql_extract(det.sql_lines(_sql_details(spark, data_dir)))
 
 
 def sentiment_of_votes(spark, data_dir):
-    return det.vote_sentiment(det.feedback_events(_details(spark, data_dir)))
+    return det.vote_sentiment(det.feedback_events(_vote_details(spark, data_dir)))
 
 
 def retain(spark, data_dir, days: int = 30, as_of=None):

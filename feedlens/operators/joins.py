@@ -1,9 +1,11 @@
 """Join operators: ID-prefix join, time-band join and backward as-of join.
 
-All three keep NULL-keyed left rows out of the shuffle: a NULL key can never
-match, and routing every NULL-keyed row to the one partition that hash(NULL)
-selects would create a hot task.  Those rows are unioned back with NULL
-right-hand columns instead.
+A NULL key can never match, but hash partitioning would send every
+NULL-keyed left row to the one partition that hash(NULL) selects, a hot
+task when many rows lack a key.  So NULL keys are replaced by a per-row
+hash ("salt") that spreads them over all partitions, and an explicit
+not-NULL test in the join condition keeps them from matching anything.
+The input is read once; nothing is split and unioned back.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 
 
-def _null_columns(df: DataFrame, names: Sequence[str]) -> list[Column]:
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return [F.lit(None).cast(types[n]).alias(n) for n in names]
+def _salted(key: Column, salt_of: DataFrame) -> Column:
+    """``key``, or for a NULL key a spread-out text derived from the row."""
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in salt_of.columns]).cast("string"))
+    return F.coalesce(key, salt)
 
 
 def prefix_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -31,14 +34,12 @@ def prefix_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     """
     right_columns = list(right_columns or right.columns)
     lk, rk = "__lk", "__rk"
-    lhs = left.withColumn(lk, F.substring(F.col(left_key), 1, length))
+    prefix = F.substring(F.col(left_key), 1, length)
+    lhs = left.withColumn(lk, _salted(prefix, left)).withColumn("__lok", prefix.isNotNull())
     rhs = right.where(F.col(right_key).isNotNull()).select(
         F.substring(F.col(right_key), 1, length).alias(rk), *right_columns)
-    keyed = lhs.where(F.col(lk).isNotNull())
-    unkeyed = lhs.where(F.col(lk).isNull())
-    joined = keyed.join(rhs, keyed[lk] == rhs[rk], "left").drop(lk, rk)
-    return joined.unionByName(
-        unkeyed.drop(lk).select("*", *_null_columns(rhs, right_columns)))
+    cond = (lhs[lk] == rhs[rk]) & lhs["__lok"]
+    return lhs.join(rhs, cond, "left").drop(lk, rk, "__lok")
 
 
 def _bucket(micros: Column, width: int) -> Column:
@@ -59,21 +60,20 @@ def interval_join(left: DataFrame, right: DataFrame, by: str, left_time: str,
     right_columns = dict(right_columns or {c: c for c in right.columns})
     width = max(int(lookback_seconds * MICROS_PER_SECOND), MICROS_PER_SECOND)
     lb = int(lookback_seconds * MICROS_PER_SECOND)
-    lhs = left.withColumn("__lt", F.unix_micros(F.col(left_time)))
-    ok = F.col(by).isNotNull() & F.col("__lt").isNotNull()
-    keyed = lhs.where(ok).withColumn("__b", _bucket(F.col("__lt"), width))
-    unkeyed = lhs.where(~ok)
+    lt = F.unix_micros(F.col(left_time))
+    ok = F.col(by).isNotNull() & lt.isNotNull()
+    lhs = (left.withColumn("__lt", lt).withColumn("__ok", ok)
+           .withColumn("__lby", F.when(ok, F.col(by).cast("string")).otherwise(_salted(F.lit(None).cast("string"), left)))
+           .withColumn("__b", F.when(ok, _bucket(F.col("__lt"), width)).otherwise(F.lit(0))))
     rhs = (right.where(F.col(by).isNotNull() & F.col(right_time).isNotNull())
-           .select(F.col(by).alias("__rby"),
+           .select(F.col(by).cast("string").alias("__rby"),
                    F.unix_micros(F.col(right_time)).alias("__rt"),
                    *[F.col(src).alias(dst) for dst, src in right_columns.items()])
-           .withColumn("__b", F.explode(F.array(_bucket(F.col("__rt"), width),
-                                                _bucket(F.col("__rt"), width) + 1))))
-    cond = ((keyed[by] == rhs["__rby"]) & (keyed["__b"] == rhs["__b"])
-            & (rhs["__rt"] >= keyed["__lt"] - F.lit(lb)) & (rhs["__rt"] <= keyed["__lt"]))
-    joined = keyed.join(rhs, cond, "left").drop("__lt", "__rby", "__rt", "__b")
-    nulls = _null_columns(rhs, list(right_columns))
-    return joined.unionByName(unkeyed.drop("__lt").select("*", *nulls))
+           .withColumn("__rb", F.explode(F.array(_bucket(F.col("__rt"), width),
+                                                 _bucket(F.col("__rt"), width) + 1))))
+    cond = ((lhs["__lby"] == rhs["__rby"]) & (lhs["__b"] == rhs["__rb"]) & lhs["__ok"]
+            & (rhs["__rt"] >= lhs["__lt"] - F.lit(lb)) & (rhs["__rt"] <= lhs["__lt"]))
+    return lhs.join(rhs, cond, "left").drop("__lt", "__ok", "__lby", "__b", "__rby", "__rt", "__rb")
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: str,
@@ -98,25 +98,27 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: str,
     tol = int(tolerance_seconds * MICROS_PER_SECOND)
     width = max(tol, MICROS_PER_SECOND)
     left_cols = left.columns
-    lhs = left.withColumn("__t", F.unix_micros(F.col(left_time)))
-    ok = F.col(by).isNotNull() & F.col("__t").isNotNull()
-    keyed = lhs.where(ok)
-    unkeyed = lhs.where(~ok)
+    lt = F.unix_micros(F.col(left_time))
+    ok = F.col(by).isNotNull() & lt.isNotNull()
+    # Left rows without key or time get a spread-out partition of their own
+    # (NULL key, salted bucket) where no right row can be.
+    lrows = left.select(
+        F.when(ok, F.col(by).cast("string")).alias("__k"),
+        F.when(ok, _bucket(lt, width)).otherwise(F.xxhash64(*[F.col(c) for c in left_cols])).alias("__b"),
+        lt.alias("__t"), F.lit(1).alias("__side"),
+        *[F.lit(None).alias(f"__o{i}") for i in range(len(tie_order))],
+        F.struct(*[F.col(c) for c in left_cols]).alias("__l"))
 
     payload = F.struct(F.unix_micros(F.col(right_time)).alias("__rt"),
                        *[F.col(src).alias(dst) for dst, src in right_columns.items()])
     rb = _bucket(F.unix_micros(F.col(right_time)), width)
     rhs = (right.where(F.col(by).isNotNull() & F.col(right_time).isNotNull())
-           .select(F.col(by).alias("__k"),
+           .select(F.col(by).cast("string").alias("__k"),
+                   F.explode(F.array(rb, rb + 1)).alias("__b"),
                    F.unix_micros(F.col(right_time)).alias("__t"),
                    F.lit(0).alias("__side"),
                    *[F.col(c).alias(f"__o{i}") for i, c in enumerate(tie_order)],
-                   payload.alias("__r"),
-                   F.explode(F.array(rb, rb + 1)).alias("__b")))
-    lrows = keyed.select(F.col(by).alias("__k"), F.col("__t"), F.lit(1).alias("__side"),
-                         *[F.lit(None).alias(f"__o{i}") for i in range(len(tie_order))],
-                         F.struct(*[F.col(c) for c in left_cols]).alias("__l"),
-                         _bucket(F.col("__t"), width).alias("__b"))
+                   payload.alias("__r")))
     rhs = rhs.withColumn("__l", F.lit(None).cast(lrows.schema["__l"].dataType))
     lrows = lrows.withColumn("__r", F.lit(None).cast(rhs.schema["__r"].dataType))
     for i, c in enumerate(tie_order):
@@ -127,7 +129,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: str,
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     latest = F.last("__r", ignorenulls=True).over(w)
     matched = (union.withColumn("__m", latest).where(F.col("__side") == 1)
-               .withColumn("__m", F.when(F.col("__m.__rt") >= F.col("__t") - F.lit(tol), F.col("__m"))))
-    out = matched.select("__l.*", *[F.col(f"__m.{dst}").alias(dst) for dst in right_columns])
-    nulls = _null_columns(rhs.select("__r.*"), list(right_columns))
-    return out.unionByName(unkeyed.drop("__t").select("*", *nulls))
+               .withColumn("__m", F.when(F.col("__k").isNotNull()
+                                         & (F.col("__m.__rt") >= F.col("__t") - F.lit(tol)),
+                                         F.col("__m"))))
+    return matched.select("__l.*", *[F.col(f"__m.{dst}").alias(dst) for dst in right_columns])

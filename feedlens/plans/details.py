@@ -2,26 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.feedback import is_sql_line, lsql_hash, lsql_text, sentiment
+from feedlens.functions.feedback import (SELECT_MARK, SQL_REQUEST_MARK, is_sql_line, lsql_hash,
+                                         lsql_text, sentiment)
 from feedlens.functions.json_fields import (DETAIL_PATHS, event_time, json_scalar,
                                             parse_document)
 
 DETAIL_COLUMNS = ["doc_id"] + [name for name, _ in DETAIL_PATHS] + ["event_time"]
 
 
+# Necessary conditions on a document's raw text, checked before parsing.
+# A key or marker spelled differently in the text can only be one written
+# with \u escapes, so texts holding "\u" always pass.
+def may_be_vote(text: Column) -> Column:
+    """False only for texts that cannot hold a feedback value."""
+    return text.contains('"feedback"') | text.contains("\\u")
+
+
+def may_be_sql_line(text: Column) -> Column:
+    """False only for texts whose message cannot hold both SQL markers."""
+    esc = text.contains("\\u")
+    return (text.contains(SQL_REQUEST_MARK) | esc) & (text.contains(SELECT_MARK) | esc)
+
+
 def log_details(raw: DataFrame, payload_col: str = "data",
-                max_value_bytes: int | None = None, id_col: str = "doc_id") -> DataFrame:
+                max_value_bytes: int | None = None, id_col: str = "doc_id",
+                text_filter: Column | None = None) -> DataFrame:
     """One typed row per raw document; filters nothing.
 
     Each document is parsed once.  Invalid JSON (including duplicate keys or
     text after the object) yields a row of NULLs; a time that is not
     ``YYYY-MM-DDTHH:MM:SS[.fff]Z`` yields a NULL event_time.
+    ``text_filter``, a condition on the raw text (see :func:`may_be_vote`),
+    skips rows before they are parsed; it must be a necessary condition of
+    the filter applied afterwards.
     """
+    if text_filter is not None:
+        raw = raw.where(text_filter)
     doc = parse_document(F.col(payload_col))
-    parsed = raw.select(F.col(id_col).alias("doc_id"), doc.alias("__doc"))
+    # The one-element explode is a plan barrier: filters on detail columns
+    # (feedback IS NOT NULL, message LIKE ...) are not pushed below it, so
+    # each document is parsed once rather than once per predicate reference.
+    parsed = (raw.select(F.col(id_col).alias("doc_id"), doc.alias("__w"))
+              .select("doc_id", F.explode(F.array(F.col("__w"))).alias("__doc")))
     return parsed.select(
         "doc_id",
         *[json_scalar(F.col("__doc"), path, max_value_bytes).alias(name)

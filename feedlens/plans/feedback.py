@@ -23,7 +23,8 @@ from feedlens.functions.feedback import (NEGATIVE, elapsed_seconds, lsql_hash,
                                          lsql_text, sentiment)
 from feedlens.operators.joins import asof_join, interval_join, prefix_join
 from feedlens.operators.ranking import first_per_group
-from feedlens.plans.details import feedback_events, sql_lines
+from feedlens.plans.details import (feedback_events, log_details, may_be_sql_line, may_be_vote,
+                                    sql_lines)
 
 ECID_PREFIX = 36
 LOOKBACK_SECONDS = 600
@@ -94,11 +95,13 @@ def _earliest_request(details: DataFrame, prefix_length: int) -> DataFrame:
 
 
 def latest_sql_match(votes: DataFrame, details: DataFrame,
-                     lookback_seconds: float = LOOKBACK_SECONDS) -> DataFrame:
+                     lookback_seconds: float = LOOKBACK_SECONDS,
+                     sql: DataFrame | None = None) -> DataFrame:
     """Adds sql_time and sql_message: the vote user's latest SQL line within
     ``lookback_seconds`` before (or at) feedback_time; ties go to the greatest
-    message.  ``votes`` needs user_id and feedback_time."""
-    sql = sql_lines(details).select("user_id", "event_time", "message")
+    message.  ``votes`` needs user_id and feedback_time.  SQL lines come from
+    ``sql`` (rows of sql_lines) or else from ``details``."""
+    sql = (sql if sql is not None else sql_lines(details)).select("user_id", "event_time", "message")
     return asof_join(votes, sql, by="user_id", left_time="feedback_time",
                      right_time="event_time", tolerance_seconds=lookback_seconds,
                      right_columns={"sql_time": "event_time", "sql_message": "message"},
@@ -121,18 +124,35 @@ def feedback_with_lsql(details: DataFrame, lookback_seconds: float = LOOKBACK_SE
                               prefix_length, with_ecid)
 
 
+def feedback_with_lsql_from_raw(raw: DataFrame, lookback_seconds: float = LOOKBACK_SECONDS,
+                                max_chars: int = 3000, prefix_length: int = ECID_PREFIX,
+                                with_ecid: bool = False, payload_col: str = "data") -> DataFrame:
+    """feedback_with_lsql straight from raw documents.
+
+    Same result as over log_details(raw), but the vote and SQL-line branches
+    skip documents whose text cannot qualify before parsing them, and each
+    branch extracts only the fields it uses.
+    """
+    votes = vote_rows(log_details(raw, payload_col, text_filter=may_be_vote(F.col(payload_col))))
+    sql = sql_lines(log_details(raw, payload_col, text_filter=may_be_sql_line(F.col(payload_col))))
+    return feedback_for_votes(votes, log_details(raw, payload_col), lookback_seconds, max_chars,
+                              prefix_length, with_ecid, sql=sql)
+
+
 def feedback_for_votes(votes: DataFrame, details: DataFrame,
                        lookback_seconds: float = LOOKBACK_SECONDS, max_chars: int = 3000,
-                       prefix_length: int = ECID_PREFIX, with_ecid: bool = False) -> DataFrame:
+                       prefix_length: int = ECID_PREFIX, with_ecid: bool = False,
+                       sql: DataFrame | None = None) -> DataFrame:
     """feedback_with_lsql for the vote ECID groups present in ``votes`` (rows
-    of :func:`vote_rows`), with requests and SQL lines taken from ``details``.
+    of :func:`vote_rows`), with requests and SQL lines taken from ``details``
+    (or SQL lines from ``sql``, rows of sql_lines).
 
     ``votes`` must hold every vote of each group it touches.
     """
     with_request = prefix_join(votes, _earliest_request(details, prefix_length),
                                "parent_ecid", "request_key", prefix_length,
                                right_columns=["request_time"])
-    matched = latest_sql_match(with_request, details, lookback_seconds)
+    matched = latest_sql_match(with_request, details, lookback_seconds, sql=sql)
     candidates = matched.select(
         "*",
         elapsed_seconds(F.col("feedback_time"), F.col("request_time")).alias("elapsed_time"),
