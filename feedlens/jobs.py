@@ -19,7 +19,7 @@ from feedlens.plans import reports as rep
 from feedlens.plans import similar_utterances as sim
 from feedlens.plans import sketches as sk
 from feedlens.plans import refresh
-from feedlens.session import ensure_utc, new_work_path
+from feedlens.session import ensure_utc, new_work_path, shared_dir
 from feedlens.sources import export, files
 from feedlens.sources import raw_merge as merge
 from feedlens.sources.tables import (BUCKET_OBJECTS, PENDING_LINES, RAW_LOGS, SERVICE_LOG,
@@ -415,10 +415,18 @@ def stream_feedback_with_lsql(spark, data_dir):
     return sfb.read_feedback(spark, root).select(*fb.LSQL_COLUMNS)
 
 
+def _materialised(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back, so
+    the several branches below do not each re-parse the raw documents."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def late_lsql_changes(spark, data_dir):
     raw = _raw(spark, data_dir)
     new = _new_raw_rows(spark, data_dir)
-    return refresh.lsql_changes(det.log_details(raw), det.log_details(new))
+    return refresh.lsql_changes(_materialised(det.log_details(raw)),
+                                _materialised(det.log_details(new)))
 
 
 def incremental_feedback_refresh(spark, data_dir):
@@ -431,9 +439,10 @@ def incremental_feedback_refresh(spark, data_dir):
     new = _new_raw_rows(spark, data_dir).withColumn("ingested_at", F.current_timestamp())
     files.write_load(new.select(*files.RAW_COLUMNS), f"{root}/raw", 0)
     landed = files.read_raw_table(spark, f"{root}/raw").drop("load")
-    all_details = det.log_details(raw.select(*files.RAW_COLUMNS).unionByName(landed))
+    new_details = _materialised(det.log_details(landed))
+    all_details = _materialised(det.log_details(raw.select(*files.RAW_COLUMNS))).unionByName(new_details)
     stored = files.read_latest_snapshot(spark, stored_path)
-    updated = refresh.refresh_feedback(stored, all_details, det.log_details(landed))
+    updated = refresh.refresh_feedback(stored, all_details, new_details)
     files.write_snapshot(updated, stored_path, 1)
     return files.read_latest_snapshot(spark, stored_path)
 

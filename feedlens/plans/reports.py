@@ -216,16 +216,23 @@ def name_variants(details: DataFrame) -> DataFrame:
 
 def ingest_health_check(raw: DataFrame, feedback: DataFrame, last_processed_time,
                         as_of=None) -> DataFrame:
-    """One row: raw rows, recent votes, unknown votes, cursor, healthy flag."""
+    """One row: raw rows, recent votes, unknown votes, cursor, healthy flag.
+
+    Both inputs are reduced by one global aggregation over their tagged
+    union (a single pass, partial counts per task).
+    """
     as_of = as_of if as_of is not None else last_processed_time
-    raw_rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
     start = _micros(as_of) - 3_600_000_000
-    votes = feedback.agg(
-        F.count_if(F.unix_micros("feedback_time") > F.lit(start)).alias("recent_votes"),
-        F.count_if(F.col("feedback_category") == UNKNOWN).alias("unknown_votes"))
-    # Two single-row aggregates side by side: a one-row-by-one-row join.
-    one = raw_rows.withColumn("__j", F.lit(1)).join(votes.withColumn("__j", F.lit(1)), "__j")
-    return one.select(
+    tagged = (raw.select(F.lit(True).alias("is_raw"), F.lit(None).cast("long").alias("t"),
+                         F.lit(None).cast("string").alias("c"))
+              .unionByName(feedback.select(F.lit(False).alias("is_raw"),
+                                           F.unix_micros("feedback_time").alias("t"),
+                                           F.col("feedback_category").alias("c"))))
+    counts = tagged.agg(
+        F.count_if(F.col("is_raw")).alias("raw_rows"),
+        F.count_if(~F.col("is_raw") & (F.col("t") > F.lit(start))).alias("recent_votes"),
+        F.count_if(~F.col("is_raw") & (F.col("c") == UNKNOWN)).alias("unknown_votes"))
+    return counts.select(
         "raw_rows", "recent_votes", "unknown_votes",
         F.lit(last_processed_time).cast("timestamp").alias("last_processed_time"),
         ((F.col("raw_rows") > 0) & (F.col("recent_votes") > 0)
