@@ -92,6 +92,20 @@ def lsql_changes(old_details: DataFrame, new_details: DataFrame) -> DataFrame:
                     F.col("n.lsql").isNull().alias("new_lsql_null")))
 
 
+def register_views(spark: SparkSession, raw: DataFrame, payload_col: str = "data") -> list[str]:
+    """Register log_details, feedback_analysis and feedback_with_lsql over
+    ``raw`` as temporary views (computed on each query, like database views)
+    so SQL and BI users can query them by name."""
+    from feedlens.plans.details import log_details
+    from feedlens.plans.feedback import feedback_analysis, feedback_with_lsql
+    details = log_details(raw, payload_col)
+    views = {"log_details": details, "feedback_analysis": feedback_analysis(details),
+             "feedback_with_lsql": feedback_with_lsql(details)}
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                    version: int) -> DataFrame:
     """Write each result as snapshot ``version`` under ``root/<name>`` and

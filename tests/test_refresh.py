@@ -60,3 +60,15 @@ def test_stream_feedback_equals_batch(spark):
     assert rows_of_spark(got) == rows_of_spark(want)
     end_to_end = jobs.end_to_end_feedback(spark, d)
     assert rows_of_spark(end_to_end.select(*LSQL_COLUMNS)) == rows_of_spark(want)
+
+
+def test_views_and_published_tables(spark):
+    from feedlens.plans.refresh import register_views
+    d = data_dir("odd")
+    raw = read_table(spark, d, "raw_logs")
+    assert register_views(spark, raw) == ["log_details", "feedback_analysis", "feedback_with_lsql"]
+    n_view = spark.sql("SELECT count(*) FROM feedback_with_lsql").first()[0]
+    counts = {r.table_name: r.row_count for r in jobs.refresh_feedback_tables(spark, d).collect()}
+    assert counts["feedback_with_lsql"] == n_view
+    assert counts["log_details"] == raw.count()
+    assert spark.table("feedback_analysis").count() == counts["feedback_analysis"]
