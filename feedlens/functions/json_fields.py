@@ -9,7 +9,7 @@ Duplicate keys at any level make the parse fail, as required.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Output column -> JSON path of the thirteen detail fields (the event time
@@ -37,20 +37,40 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]X"
 _JSON_WS_THEN_BRACE = r"^[ \t\r\n]*\{"
 
 
+def _wrapped(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+
+def _single_object(wrapped: Column, text: Column) -> Column:
+    return (wrapped.isNotNull()
+            & F.variant_get(wrapped, "$[2]", "variant").isNull()
+            & (F.try_variant_get(wrapped, "$[1]", "int") == 0)
+            & text.rlike(_JSON_WS_THEN_BRACE))
+
+
 def parse_document(text: Column) -> Column:
     """Parse one JSON line; NULL unless it is exactly one valid JSON object.
 
     The result is a VARIANT array ``[document, 0]``; use :func:`json_scalar`
-    with ordinary ``$.a.b`` paths on it.
+    with ordinary ``$.a.b`` paths on it.  Inside a DataFrame prefer
+    :func:`with_document`, which guarantees a single parse per row.
+    """
+    wrapped = _wrapped(text)
+    return F.when(_single_object(wrapped, text), wrapped)
+
+
+def with_document(df: DataFrame, text_col: str, out_col: str = "__doc") -> DataFrame:
+    """Adds ``out_col``, the parsed document (see :func:`parse_document`).
+
+    The parse sits in its own projection, referenced by the validity test
+    and the result, so each row is parsed exactly once; the one-element
+    explode after it keeps Catalyst from copying the parse into filters
+    pushed down from later steps.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    single = (
-        wrapped.isNotNull()
-        & F.variant_get(wrapped, "$[2]", "variant").isNull()
-        & (F.try_variant_get(wrapped, "$[1]", "int") == 0)
-        & text.rlike(_JSON_WS_THEN_BRACE)
-    )
-    return F.when(single, wrapped)
+    parsed = df.withColumn("__wrapped", _wrapped(F.col(text_col)))
+    valid = _single_object(F.col("__wrapped"), F.col(text_col))
+    return (parsed.withColumn(out_col, F.explode(F.array(F.when(valid, F.col("__wrapped")))))
+            .drop("__wrapped"))
 
 
 def document_is_valid(doc: Column) -> Column:

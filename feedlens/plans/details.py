@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.feedback import (SELECT_MARK, SQL_REQUEST_MARK, is_sql_line, lsql_hash,
                                          lsql_text, sentiment)
-from feedlens.functions.json_fields import (DETAIL_PATHS, event_time, json_scalar,
-                                            parse_document)
+from feedlens.functions.json_fields import DETAIL_PATHS, event_time, json_scalar, with_document
 
 DETAIL_COLUMNS = ["doc_id"] + [name for name, _ in DETAIL_PATHS] + ["event_time"]
 
@@ -41,12 +40,8 @@ def log_details(raw: DataFrame, payload_col: str = "data",
     """
     if text_filter is not None:
         raw = raw.where(text_filter)
-    doc = parse_document(F.col(payload_col))
-    # The one-element explode is a plan barrier: filters on detail columns
-    # (feedback IS NOT NULL, message LIKE ...) are not pushed below it, so
-    # each document is parsed once rather than once per predicate reference.
-    parsed = (raw.select(F.col(id_col).alias("doc_id"), doc.alias("__w"))
-              .select("doc_id", F.explode(F.array(F.col("__w"))).alias("__doc")))
+    parsed = with_document(raw.select(F.col(id_col).alias("doc_id"), F.col(payload_col).alias("__text")),
+                           "__text")
     return parsed.select(
         "doc_id",
         *[json_scalar(F.col("__doc"), path, max_value_bytes).alias(name)

@@ -8,13 +8,12 @@ run as distributed Spark jobs.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.feedback import NEGATIVE, POSITIVE
@@ -72,16 +71,22 @@ def reason_code_model(votes: DataFrame, model_path: str | None = None, seed: int
                "baseline_accuracy": (stats["baseline_hits"] / n) if n else None,
                "most_frequent_code": top[0] if top else None}
     if model_path:
-        model.save(model_path)
-        with open_metrics(model_path) as fh:
-            fh.write(json.dumps(metrics))
+        save_with_metrics(model, metrics, model_path)
     return model, metrics
 
 
-def open_metrics(model_path: str):
-    """Metrics file beside a saved model (local or mounted shared path)."""
-    path = model_path[len("file:"):] if model_path.startswith("file:") else model_path
-    return open(os.path.join(path, "metrics.json"), "w", encoding="utf-8")
+def save_with_metrics(model: PipelineModel, metrics: dict, model_path: str) -> None:
+    """Save the fitted model and, in its ``metrics`` sub-folder, one JSON row
+    of held-out metrics (written by Spark, so any shared file system works)."""
+    model.save(model_path)
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.text(
+        f"{model_path.rstrip('/')}/metrics")
+
+
+def read_metrics(spark: SparkSession, model_path: str) -> dict:
+    """The held-out metrics saved beside a model."""
+    return json.loads(spark.read.text(f"{model_path.rstrip('/')}/metrics").first()[0])
 
 
 def predict_reason_codes(votes: DataFrame, model: PipelineModel) -> DataFrame:
@@ -108,9 +113,7 @@ def negative_vote_model(feedback: DataFrame, model_path: str | None = None, seed
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(test))
     metrics = {"holdout_auc": auc}
     if model_path:
-        model.save(model_path)
-        with open_metrics(model_path) as fh:
-            fh.write(json.dumps(metrics))
+        save_with_metrics(model, metrics, model_path)
     return model, metrics
 
 

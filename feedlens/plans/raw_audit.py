@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.feedback import seconds_between, utc_day
-from feedlens.functions.json_fields import event_time, parse_document
+from feedlens.functions.json_fields import event_time, with_document
 from feedlens.operators.sequence import global_row_number
 
 INVALID_JSON = "invalid_json"
@@ -15,8 +15,7 @@ BAD_TIME = "bad_time"
 
 def classify_documents(raw: DataFrame, payload_col: str = "data") -> DataFrame:
     """Adds ``problem``: 'invalid_json', 'bad_time' or NULL for a good row."""
-    doc = parse_document(F.col(payload_col))
-    parsed = raw.withColumn("__doc", doc)
+    parsed = with_document(raw, payload_col)
     problem = (F.when(F.col("__doc").isNull(), F.lit(INVALID_JSON))
                .when(event_time(F.col("__doc")).isNull(), F.lit(BAD_TIME)))
     return parsed.withColumn("problem", problem).drop("__doc")

@@ -12,22 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.json_fields import json_scalar, parse_document
+from feedlens.functions.json_fields import json_scalar, with_document
 from feedlens.operators.ranking import first_per_group
 
 ENTRY_ID_PATH = "$.id"
 
 
-def entry_key(data: F.Column) -> F.Column:
-    """'id:<entry id>' or, without one, 'doc:<sha-256 of the text>'."""
-    eid = json_scalar(parse_document(data), ENTRY_ID_PATH)
-    return F.when(eid.isNotNull(), F.concat(F.lit("id:"), eid)).otherwise(
-        F.concat(F.lit("doc:"), F.sha2(data, 256)))
+def with_entry_key(raw: DataFrame, payload_col: str = "data") -> DataFrame:
+    """Adds entry_key: 'id:<entry id>' or, without a readable id,
+    'doc:<sha-256 of the text>'."""
+    parsed = with_document(raw, payload_col, "__doc")
+    eid = json_scalar(F.col("__doc"), ENTRY_ID_PATH)
+    key = F.when(eid.isNotNull(), F.concat(F.lit("id:"), eid)).otherwise(
+        F.concat(F.lit("doc:"), F.sha2(F.col(payload_col), 256)))
+    return parsed.withColumn("entry_key", key).drop("__doc")
 
 
 def unique_by_entry(raw: DataFrame) -> DataFrame:
     """One row per entry key: the earliest loaded (smallest doc_id)."""
-    keyed = raw.withColumn("entry_key", entry_key(F.col("data")))
+    keyed = with_entry_key(raw)
     cols = [c for c in raw.columns]
     return first_per_group(keyed, ["entry_key"], [("doc_id", True)], cols)
 

@@ -70,4 +70,5 @@ def test_reason_code_model_beats_majority(spark, tmp_path):
     _, metrics = reason_code_model(votes, str(tmp_path / "model"))
     assert metrics["holdout_rows"] > 0
     assert metrics["accuracy"] > metrics["baseline_accuracy"]
-    assert (tmp_path / "model" / "metrics.json").exists()
+    from feedlens.plans.prediction import read_metrics
+    assert read_metrics(spark, str(tmp_path / "model")) == metrics
