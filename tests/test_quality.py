@@ -72,3 +72,39 @@ def test_reason_code_model_beats_majority(spark, tmp_path):
     assert metrics["accuracy"] > metrics["baseline_accuracy"]
     from feedlens.plans.prediction import read_metrics
     assert read_metrics(spark, str(tmp_path / "model")) == metrics
+
+
+def test_upsert_keeps_one_row_per_entry(spark):
+    d = data_dir("odd")
+    table = jobs.upsert_raw_by_entry_id(spark, d)
+    rows = table.collect()
+    keys = [r.entry_key for r in rows]
+    assert len(keys) == len(set(keys))
+    raw = read_table(spark, d, "raw_logs").select("data").collect()
+    pending = read_table(spark, d, "pending_lines").where(~F.col("line").rlike(r"^\s*$")).select("line").collect()
+    import hashlib
+    import json
+
+    def key(text):
+        parsed = _python_reference(text)
+        if parsed is not None:
+            eid = json.loads(text).get("id")
+            if eid not in (None, "") and not isinstance(eid, (dict, list)):
+                return "id:" + (("true" if eid else "false") if isinstance(eid, bool) else str(eid))
+        return "doc:" + hashlib.sha256(text.encode("utf-8")).hexdigest()
+    assert set(keys) == {key(r[0]) for r in raw} | {key(r[0]) for r in pending}
+
+
+def test_file_load_audit_brute_force(spark):
+    d = data_dir("odd")
+    got = {r.source_file: r for r in jobs.file_load_audit(spark, d).collect()}
+    raw = read_table(spark, d, "raw_logs").collect()
+    by_file = {}
+    for r in raw:
+        by_file.setdefault(r.source_file, []).append(r)
+    assert set(got) == set(by_file)
+    for f, rows in by_file.items():
+        g = got[f]
+        assert g.rows == len(rows)
+        assert g.distinct_docs == len({r.data for r in rows})
+        assert g.invalid_json == sum(_python_reference(r.data) is None for r in rows)
