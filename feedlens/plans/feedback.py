@@ -149,9 +149,10 @@ def feedback_for_votes(votes: DataFrame, details: DataFrame,
 
     ``votes`` must hold every vote of each group it touches.
     """
+    # One right row per prefix: no key can be hot, so no split is needed.
     with_request = prefix_join(votes, _earliest_request(details, prefix_length),
                                "parent_ecid", "request_key", prefix_length,
-                               right_columns=["request_time"])
+                               right_columns=["request_time"], hot_key_rows=None)
     matched = latest_sql_match(with_request, details, lookback_seconds, sql=sql)
     candidates = matched.select(
         "*",

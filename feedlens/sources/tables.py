@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def cursor_time(spark: SparkSession, data_dir: str):
     """The ingest cursor's last_processed_time as a Python datetime.
 
-    The cursor table holds exactly one row, so reading it to the driver is
+    The cursor table holds exactly one row, so reading it to the Spark driver is
     bounded regardless of data volume.
     """
     from pyspark.sql import functions as F

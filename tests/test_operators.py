@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feedlens.operators.joins import asof_join, interval_join
+from feedlens.operators.joins import asof_join, interval_join, prefix_join
 from feedlens.operators.ranking import first_per_group
 from feedlens.operators.sequence import global_row_number, group_row_number
 
@@ -80,3 +80,17 @@ def test_row_numbers(spark):
     whole = {r.id: r.n for r in global_row_number(df, ["v", "id"], "n", 4).collect()}
     ids = [i for _, _, i in sorted(rows, key=lambda r: (r[1], r[2]))]
     assert [whole[i] for i in ids] == list(range(1, len(rows) + 1))
+
+
+def test_prefix_join_splits_hot_keys_exactly(spark):
+    rnd = random.Random(11)
+    keys = ["A" * 36 + "x", "B" * 36, "C", None]
+    left = spark.createDataFrame([(i, rnd.choice(keys)) for i in range(40)], "lid int, pk string")
+    right = spark.createDataFrame(
+        [(rnd.choice(["A" * 36 + "y"] * 8 + ["B" * 36, "C", None]), i) for i in range(120)],
+        "rk string, rid int")
+    plain = prefix_join(left, right, "pk", "rk", hot_key_rows=None)
+    split = prefix_join(left, right, "pk", "rk", hot_key_rows=5, hot_key_splits=7)
+    rows = lambda df: sorted((r.lid, r.rid if r.rid is not None else -1) for r in df.collect())
+    assert rows(split) == rows(plain)
+    assert len(rows(plain)) >= 40
