@@ -234,7 +234,12 @@ def name_variants(spark, data_dir):
 # --- raw table and bucket audits ---------------------------------------------
 
 def quarantine_bad_documents(spark, data_dir):
-    return audit.quarantine_bad_documents(_raw(spark, data_dir))
+    """Writes invalid documents to a side table (valid rows continue to
+    log_details) and returns the side table."""
+    side = new_work_path(spark, "quarantine")
+    valid = audit.split_quarantine(_raw(spark, data_dir), side)
+    det.log_details(valid).write.format("noop").mode("overwrite").save()
+    return spark.read.schema("doc_id BIGINT, source_file STRING, reason STRING, data STRING").parquet(side)
 
 
 def duplicate_documents(spark, data_dir):

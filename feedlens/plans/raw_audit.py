@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.feedback import seconds_between, utc_day
 from feedlens.functions.json_fields import event_time, with_document
 from feedlens.operators.sequence import global_row_number
+from feedlens.session import shared_dir
 
 INVALID_JSON = "invalid_json"
 BAD_TIME = "bad_time"
@@ -31,7 +32,8 @@ def quarantine_bad_documents(raw: DataFrame, payload_col: str = "data") -> DataF
 def split_quarantine(raw: DataFrame, quarantine_path: str, payload_col: str = "data") -> DataFrame:
     """Write bad rows to a side table at ``quarantine_path`` (appending) and
     return the good rows, ready for log_details."""
-    classified = classify_documents(raw, payload_col)
+    shared_dir(raw.sparkSession)
+    classified = classify_documents(raw, payload_col).checkpoint()
     (classified.where(F.col("problem").isNotNull())
      .select("doc_id", "source_file", F.col("problem").alias("reason"),
              F.col(payload_col).alias("data"))
