@@ -179,6 +179,10 @@ def repeated_negative_utterances(spark, data_dir, k: int = 20):
     return rep.repeated_negative_utterances(_feedback(spark, data_dir), k)
 
 
+def question_pattern_satisfaction(spark, data_dir):
+    return rep.question_pattern_satisfaction(_feedback(spark, data_dir))
+
+
 def weekly_model_satisfaction_change(spark, data_dir):
     return rep.weekly_model_satisfaction_change(_feedback(spark, data_dir))
 

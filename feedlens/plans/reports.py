@@ -163,6 +163,16 @@ def repeated_negative_utterances(feedback: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "utterance_norm", "n", "users", "models")
 
 
+def question_pattern_satisfaction(feedback: DataFrame) -> DataFrame:
+    """Votes and satisfaction per (normalised question, LSQL hash): which
+    generated query pattern answered which question, and how it was liked."""
+    keyed = (feedback.where(F.col("utterance").isNotNull() & F.col("lsql_hash").isNotNull())
+             .withColumn("utterance_norm", normalise_text(F.col("utterance")))
+             .where(F.col("utterance_norm") != ""))
+    return _with_satisfaction(keyed.groupBy("utterance_norm", "lsql_hash")
+                              .agg(*_counts_by_sentiment(unknown=False)))
+
+
 def weekly_model_satisfaction_change(feedback: DataFrame) -> DataFrame:
     """Satisfaction per data model and UTC week, with the change from the
     model's previous week that had votes."""

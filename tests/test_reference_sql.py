@@ -35,6 +35,7 @@ CHECKED = {
     "stream_log_details": "stream_log_details", "stream_sentiment_counts": "stream_sentiment_counts",
     "stream_vote_minute_counts": "stream_vote_minute_counts", "append_raw": "append_raw",
     "quarantine_bad_documents": "quarantine_bad_documents", "file_load_audit": "file_load_audit",
+    "question_pattern_satisfaction": "question_pattern_satisfaction",
 }
 
 # The largest statements also run on a larger table set.
