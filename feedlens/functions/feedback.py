@@ -64,8 +64,10 @@ def satisfaction(n_positive: Column, n_negative: Column) -> Column:
 
 
 def normalise_text(c: Column) -> Column:
-    """Trim, collapse inner white-space runs to one space, lower-case."""
-    return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
+    """Trim, collapse inner white-space runs to one space, lower-case.
+
+    White space is Unicode white space (no-break and other wide spaces too)."""
+    return F.lower(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
 
 
 def utc_day(ts: Column) -> Column:
