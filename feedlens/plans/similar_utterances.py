@@ -13,7 +13,6 @@ one aggregation per round, with lineage cut by checkpoints.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -1,6 +1,5 @@
 """Sketch-based answers checked against exact counts."""
 
-import math
 import random
 
 from pyspark.sql import functions as F

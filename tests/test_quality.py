@@ -10,7 +10,6 @@ from feedlens.plans.raw_audit import quarantine_bad_documents
 from feedlens.plans.similar_utterances import negative_utterance_groups
 from feedlens.sources.tables import read_table
 from tests.conftest import data_dir
-from tests.helpers import raw_of
 from tests.test_parsing import _python_reference
 
 
