@@ -50,10 +50,23 @@ def affected_groups(details: DataFrame, new_details: DataFrame,
     return own.unionByName(by_request).unionByName(by_sql).distinct()
 
 
-def recompute_groups(details: DataFrame, groups: DataFrame, **kwargs) -> DataFrame:
-    """feedback_with_lsql rows (with feedback_ecid) of the given groups only."""
+def recompute_groups(details: DataFrame, groups: DataFrame,
+                     prefix_length: int = ECID_PREFIX, **kwargs) -> DataFrame:
+    """feedback_with_lsql rows (with feedback_ecid) of the given groups only.
+
+    Request rows are first cut to the ECID prefixes these votes point at and
+    SQL lines to these votes' users, so only their share of the detail rows
+    is shuffled and aggregated.
+    """
     votes = _null_safe(vote_rows(details), groups, "left_semi")
-    return feedback_for_votes(votes, details, with_ecid=True, **kwargs)
+    prefixes = (votes.where(F.col("parent_ecid").isNotNull())
+                .select(F.substring("parent_ecid", 1, prefix_length).alias("__k")).distinct())
+    requests = (details.where(F.col("ecid").isNotNull())
+                .join(prefixes, F.substring("ecid", 1, prefix_length) == F.col("__k"), "left_semi"))
+    users = votes.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    sql = sql_lines(details).join(users, "user_id", "left_semi")
+    return feedback_for_votes(votes, requests, with_ecid=True, sql=sql,
+                              prefix_length=prefix_length, **kwargs)
 
 
 def refresh_feedback(stored: DataFrame, details: DataFrame, new_details: DataFrame,
