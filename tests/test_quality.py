@@ -107,3 +107,14 @@ def test_file_load_audit_brute_force(spark):
         assert g.rows == len(rows)
         assert g.distinct_docs == len({r.data for r in rows})
         assert g.invalid_json == sum(_python_reference(r.data) is None for r in rows)
+
+
+def test_negative_vote_scores_every_row(spark, tmp_path):
+    from feedlens.plans.prediction import negative_vote_model, read_metrics, score_negative_risk
+    feedback = jobs._feedback(spark, data_dir("sf0.01"), with_ecid=True).checkpoint()
+    model, metrics = negative_vote_model(feedback, str(tmp_path / "risk"))
+    assert 0.0 <= metrics["holdout_auc"] <= 1.0
+    assert read_metrics(spark, str(tmp_path / "risk")) == metrics
+    scored = score_negative_risk(feedback, model)
+    assert scored.count() == feedback.count()
+    assert scored.where((F.col("p_negative") < 0) | (F.col("p_negative") > 1)).count() == 0
