@@ -23,6 +23,7 @@ from feedlens.functions.feedback import (NEGATIVE, elapsed_seconds, lsql_hash,
                                          lsql_text, sentiment)
 from feedlens.operators.joins import asof_join, interval_join, prefix_join
 from feedlens.operators.ranking import first_per_group
+from feedlens.session import shared_dir
 from feedlens.plans.details import (feedback_events, log_details, may_be_sql_line, may_be_vote,
                                     sql_lines)
 
@@ -64,8 +65,12 @@ def vote_request_pairs(details: DataFrame, prefix_length: int = ECID_PREFIX) ->
     Left outer: a vote without such a row appears once with NULL request
     columns.  The vote's own doc_id is kept as ``doc_id``.
     """
+    # The compact request rows are written once to the shared checkpoint
+    # folder: the join reads them twice (key counts for hot-prefix splitting,
+    # then the join itself) and must not parse the documents twice.
+    shared_dir(details.sparkSession)
     requests = details.where(F.col("ecid").isNotNull()).select(
-        F.col("ecid").alias("request_ecid"), F.col("event_time").alias("request_time"))
+        F.col("ecid").alias("request_ecid"), F.col("event_time").alias("request_time")).checkpoint()
     return prefix_join(vote_rows(details), requests, "parent_ecid", "request_ecid",
                        prefix_length)
 
