@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.feedback import NEGATIVE, sentiment
+from feedlens.operators.ranking import first_per_group
 from feedlens.operators.sequence import group_row_number
 from feedlens.plans.details import feedback_events
 
@@ -20,6 +21,15 @@ def negative_votes(details: DataFrame) -> DataFrame:
     return votes.select(F.col("ecid").alias("feedback_ecid"), "parent_ecid").distinct()
 
 
+def _trace_rows(details: DataFrame, exact: bool, prefix_length: int) -> DataFrame:
+    votes = negative_votes(details)
+    key = (lambda c: c) if exact else (lambda c: F.substring(c, 1, prefix_length))
+    v = votes.withColumn("__key", key(F.col("parent_ecid")))
+    rows = (details.where(F.col("ecid").isNotNull())
+            .select(key(F.col("ecid")).alias("__key"), "doc_id", "event_time", "ecid", "message"))
+    return v.join(rows, "__key").drop("__key")
+
+
 def trace_feedback(details: DataFrame, exact: bool = False, prefix_length: int = 36) -> DataFrame:
     """Every thumbs-down with the log rows of its request, numbered by step
     (event_time, ecid, message ascending, NULLs last).
@@ -27,21 +37,29 @@ def trace_feedback(details: DataFrame, exact: bool = False, prefix_length: int =
     Rows match when their ecid agrees with the vote's parent_ecid in the first
     ``prefix_length`` characters, or entirely with ``exact``.
     """
-    votes = negative_votes(details)
-    key = (lambda c: c) if exact else (lambda c: F.substring(c, 1, prefix_length))
-    v = votes.withColumn("__key", key(F.col("parent_ecid")))
-    rows = (details.where(F.col("ecid").isNotNull())
-            .select(key(F.col("ecid")).alias("__key"), "event_time", "ecid", "message"))
-    trace = v.join(rows, "__key").drop("__key")
-    numbered = group_row_number(trace, VOTE_KEYS, ["event_time", "ecid", "message"], "step")
+    trace = _trace_rows(details, exact, prefix_length)
+    numbered = group_row_number(trace, VOTE_KEYS, ["event_time", "ecid", "message", "doc_id"], "step")
     return numbered.select(*VOTE_KEYS, "step", "event_time", "ecid", "message")
 
 
+# Step order of a trace; doc_id makes it total, so repeated documents are
+# separate steps.
+STEP_ORDER = [("event_time", True), ("ecid", True), ("message", True), ("doc_id", True)]
+
+
 def next_event(details: DataFrame, exact: bool = False, prefix_length: int = 36) -> DataFrame:
     """Per thumbs-down: the request's first row time and the row after it,
-    which is expected to hold the generated SQL (NULL if the trace has one row)."""
-    trace = trace_feedback(details, exact, prefix_length).where(F.col("step") <= 2)
-    return (trace.groupBy(*VOTE_KEYS)
-            .agg(F.max(F.when(F.col("step") == 1, F.col("event_time"))).alias("anchor_time"),
-                 F.max(F.when(F.col("step") == 2, F.col("event_time"))).alias("next_time"),
-                 F.max(F.when(F.col("step") == 2, F.col("message"))).alias("next_message")))
+    which is expected to hold the generated SQL (NULL if the trace has one row).
+
+    Only the first two steps are needed, so they are found as two top-1
+    aggregations (the second after removing the first row) instead of
+    numbering whole traces.
+    """
+    trace = _trace_rows(details, exact, prefix_length)
+    first = first_per_group(trace, VOTE_KEYS, STEP_ORDER, ["event_time", "doc_id"])
+    taken = first.select(*VOTE_KEYS, "doc_id")
+    rest = trace.join(taken, [*VOTE_KEYS, "doc_id"], "left_anti")
+    second = first_per_group(rest, VOTE_KEYS, STEP_ORDER, ["event_time", "message"])
+    return (first.select(*VOTE_KEYS, F.col("event_time").alias("anchor_time"))
+            .join(second.select(*VOTE_KEYS, F.col("event_time").alias("next_time"),
+                                F.col("message").alias("next_message")), VOTE_KEYS, "left"))
