@@ -115,3 +115,16 @@ def test_lsql_extraction(spark):
         assert got.lsql_hash == lsql_hash
     _, v2 = _run(spark, base_exchange(sql={"message": cases[-1][0]}))
     assert len(v2[0].lsql) == 3000
+
+
+def test_drill_down_steps(spark):
+    from feedlens.plans.drilldown import next_event, trace_feedback
+    details = log_details(raw_of(spark, [doc(**l) for l in base_exchange()]))
+    rows = next_event(details).collect()
+    assert len(rows) == 1 and rows[0].next_message is None
+    assert _naive(rows[0].anchor_time) == _t(10, 0, 0)
+    details = log_details(raw_of(spark, [doc(**l) for l in base_exchange(sql={"ecid": P(1) + "-s"})]))
+    rows = next_event(details).collect()
+    assert rows[0].next_message.startswith("SQL Request")
+    assert sorted(r.step for r in trace_feedback(details).collect()) == [1, 2]
+    assert next_event(details, exact=True).count() == 0
