@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every entry point relies on: UTC session time (day and hour
 # buckets are UTC), adaptive execution with skew-join splitting, no web UI.
@@ -67,3 +67,15 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     base = shared_dir(spark)
     return os.path.join(base.rstrip("/"), f"{label}-{uuid.uuid4().hex}")
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` once to the shared folder and returns it as a stored table.
+
+    Everything built on the result reads the files, so the work above is not
+    repeated and a lost executor costs a re-read instead of a recomputation.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
