@@ -38,20 +38,22 @@ _JSON_WS_THEN_BRACE = r"^[ \t\r\n]*\{"
 
 
 def _wrapped(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    # The closing element is a hash of the text, which text after the document
+    # cannot imitate.
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.hash(text).cast("string"), F.lit("]")))
 
 
 def _single_object(wrapped: Column, text: Column) -> Column:
     return (wrapped.isNotNull()
             & F.variant_get(wrapped, "$[2]", "variant").isNull()
-            & (F.try_variant_get(wrapped, "$[1]", "int") == 0)
+            & (F.try_variant_get(wrapped, "$[1]", "int") == F.hash(text))
             & text.rlike(_JSON_WS_THEN_BRACE))
 
 
 def parse_document(text: Column) -> Column:
     """Parse one JSON line; NULL unless it is exactly one valid JSON object.
 
-    The result is a VARIANT array ``[document, 0]``; use :func:`json_scalar`
+    The result is a VARIANT array ``[document, hash]``; use :func:`json_scalar`
     with ordinary ``$.a.b`` paths on it.  Inside a DataFrame prefer
     :func:`with_document`, which guarantees a single parse per row.
     """

@@ -19,7 +19,7 @@ from feedlens.plans import reports as rep
 from feedlens.plans import similar_utterances as sim
 from feedlens.plans import sketches as sk
 from feedlens.plans import refresh
-from feedlens.session import ensure_utc, new_work_path, shared_dir
+from feedlens.session import ensure_utc, new_work_path, shared_dir, store
 from feedlens.sources import export, files
 from feedlens.sources import raw_merge as merge
 from feedlens.sources.tables import (BUCKET_OBJECTS, PENDING_LINES, RAW_LOGS, SERVICE_LOG,
@@ -38,8 +38,13 @@ def _details(spark: SparkSession, data_dir: str) -> DataFrame:
     return det.log_details(_raw(spark, data_dir))
 
 
+def _stored_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail rows parsed once and stored, for results that read them several times."""
+    return store(_details(spark, data_dir), "details")
+
+
 def _feedback(spark: SparkSession, data_dir: str, with_ecid: bool = False) -> DataFrame:
-    return fb.feedback_with_lsql_from_raw(_raw(spark, data_dir), with_ecid=with_ecid)
+    return fb.feedback_with_lsql(_stored_details(spark, data_dir), with_ecid=with_ecid)
 
 
 # --- detail rows -----------------------------------------------------------
@@ -80,17 +85,16 @@ def retain(spark, data_dir, days: int = 30, as_of=None):
 # --- correlation -------------------------------------------------------------
 
 def feedback_analysis(spark, data_dir):
-    return fb.feedback_analysis(_details(spark, data_dir))
+    return fb.feedback_analysis(_stored_details(spark, data_dir))
 
 
 def vote_request_pairs(spark, data_dir):
-    pairs = fb.vote_request_pairs(_details(spark, data_dir))
-    return pairs.select(F.col("doc_id").alias("feedback_doc_id"), "feedback_ecid",
-                        "parent_ecid", "request_ecid", "request_time")
+    pairs = fb.vote_request_pairs(_stored_details(spark, data_dir))
+    return pairs.select(F.col("doc_id").alias("feedback_doc_id"), "request_doc_id")
 
 
 def request_fanout(spark, data_dir):
-    return fb.request_fanout(_details(spark, data_dir))
+    return fb.request_fanout(_stored_details(spark, data_dir))
 
 
 def feedback_with_lsql(spark, data_dir):
@@ -98,15 +102,15 @@ def feedback_with_lsql(spark, data_dir):
 
 
 def vote_sql_candidates(spark, data_dir):
-    return fb.vote_sql_candidates(_details(spark, data_dir))
+    return fb.vote_sql_candidates(_stored_details(spark, data_dir))
 
 
 def latest_sql_per_vote(spark, data_dir):
-    return fb.latest_sql_per_vote(_details(spark, data_dir))
+    return fb.latest_sql_per_vote(_stored_details(spark, data_dir))
 
 
 def latest_vote_per_ecid(spark, data_dir):
-    return fb.latest_vote_per_ecid(_details(spark, data_dir))
+    return fb.latest_vote_per_ecid(_vote_details(spark, data_dir))
 
 
 def negative_feedback(spark, data_dir):
@@ -116,17 +120,16 @@ def negative_feedback(spark, data_dir):
 def thumbs_down_with_sql(spark, data_dir):
     """For each thumbs-down: who asked what, why it failed, and the SQL."""
     return fb.negative_feedback(_feedback(spark, data_dir)).select(
-        "user_id", "utterance", "datamodel_name", "feedback", "feedback_reason",
-        "feedback_details", "feedback_time", "request_time", "elapsed_time",
-        "lsql", "lsql_hash")
+        "user_id", "utterance", "datamodel_name", "feedback_reason", "feedback_details",
+        "feedback_time", "lsql", "lsql_hash")
 
 
 def vote_ecid_collisions(spark, data_dir):
-    return fb.vote_ecid_collisions(_details(spark, data_dir))
+    return fb.vote_ecid_collisions(_vote_details(spark, data_dir), _raw(spark, data_dir))
 
 
 def unmatched_feedback(spark, data_dir):
-    return fb.unmatched_feedback(_feedback(spark, data_dir, with_ecid=True))
+    return fb.unmatched_feedback(_stored_details(spark, data_dir))
 
 
 # --- reports over feedback_with_lsql ----------------------------------------
@@ -347,29 +350,24 @@ def _new_raw_rows(spark, data_dir):
     top = raw.agg(F.max("doc_id")).first()[0] or 0
     lines = files.pending_as_lines(read_table(spark, data_dir, PENDING_LINES),
                                    read_table(spark, data_dir, BUCKET_OBJECTS))
-    return files.number_rows(lines, top, "line_no").drop("line_no")
+    return files.number_rows(lines, top).drop("line_no")
 
 
 def append_raw(spark, data_dir):
-    """Appends the pending lines to a new version of the raw table; returns
-    the whole table after the append."""
+    """Writes a new version of the raw table: its rows and the pending lines,
+    with new doc_ids; returns the table."""
     raw = _raw(spark, data_dir)
-    lines = files.pending_as_lines(read_table(spark, data_dir, PENDING_LINES),
-                                   read_table(spark, data_dir, BUCKET_OBJECTS))
-    table = new_work_path(spark, "raw-table")
-    appended = files.append_raw(raw, lines.select("data", "source_file", "file_time", "line_no"),
-                                table, position_col="line_no")
-    cols = ["data", "source_file", "file_time"]
-    return raw.select(*cols).unionByName(appended.select(*cols))
+    new = _new_raw_rows(spark, data_dir).withColumn("ingested_at", F.current_timestamp())
+    table = store(raw.unionByName(new.select(*raw.columns)), "raw-table")
+    return table.select("data", "source_file", "file_time")
 
 
 def upsert_raw_by_entry_id(spark, data_dir):
     """Raw table unique by entry id after merging the pending lines."""
-    base = merge.unique_by_entry(_raw(spark, data_dir))
-    new = merge.merge_new_lines(base, _new_raw_rows(spark, data_dir).withColumn(
-        "ingested_at", F.current_timestamp()))
-    cols = ["entry_key", "doc_id", "data", "source_file", "file_time"]
-    return base.select(*cols).unionByName(new.select(*cols))
+    pending = read_table(spark, data_dir, PENDING_LINES).where(~F.col("line").rlike(files.BLANK_LINE))
+    new = merge.entries(pending.withColumnRenamed("line", "data"), ["object_name", "line_no"])
+    table = store(merge.entries(_raw(spark, data_dir), ["doc_id"]), "entries")
+    return store(merge.merge_entries(table, new), "entries")
 
 
 def export_log_files(spark, data_dir):

@@ -24,62 +24,27 @@ def _salted(key: Column, salt_of: DataFrame) -> Column:
     return F.coalesce(key, salt)
 
 
-HOT_KEY_ROWS = 1_000_000     # a key with more right rows than this is split
-HOT_KEY_LIMIT = 10_000       # at most this many keys are treated as hot
-HOT_KEY_SPLITS = 64          # tasks a hot key's right rows are spread over
-
-
 def prefix_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                length: int = 36, right_columns: Sequence[str] | None = None,
-                hot_key_rows: int | None = HOT_KEY_ROWS, hot_key_splits: int = HOT_KEY_SPLITS,
-                hot_key_limit: int = HOT_KEY_LIMIT) -> DataFrame:
+                length: int = 36, right_columns: Sequence[str] | None = None) -> DataFrame:
     """Left outer join on the first ``length`` characters of two ID columns.
 
     A shorter ID is compared whole; NULL IDs never match.  Returns the left
     columns plus ``right_columns`` (default: all right columns), one row per
     matching pair, or one row with NULL right columns when nothing matches.
 
-    Skew: right keys with more than ``hot_key_rows`` rows (taken from the
-    ``hot_key_limit`` largest keys, so the hot-key table has a fixed size
-    bound and is broadcast) have their right rows spread over
-    ``hot_key_splits`` salts, and their left rows are copied once per salt,
-    so one huge key is joined by many tasks.  ``hot_key_rows=None`` turns
-    this off.
+    Pairs come from an inner join, in which adaptive execution can split a
+    prefix with very many rows on either side; left rows without a partner
+    are added by an anti-join on the distinct right prefixes.
     """
     right_columns = list(right_columns or right.columns)
-    lk, rk = "__lk", "__rk"
     prefix = F.substring(F.col(left_key), 1, length)
-    lhs = left.withColumn(lk, _salted(prefix, left)).withColumn("__lok", prefix.isNotNull())
     rhs = right.where(F.col(right_key).isNotNull()).select(
-        F.substring(F.col(right_key), 1, length).alias(rk), *right_columns)
-    if hot_key_rows is None:
-        cond = (lhs[lk] == rhs[rk]) & lhs["__lok"]
-        return lhs.join(rhs, cond, "left").drop(lk, rk, "__lok")
-
-    hot = (rhs.groupBy(F.col(rk).alias("__hk")).agg(F.count(F.lit(1)).alias("__hn"))
-           .where(F.col("__hn") > F.lit(hot_key_rows))
-           .orderBy(F.desc("__hn")).limit(hot_key_limit)
-           .select("__hk", F.lit(hot_key_splits).alias("__splits")))
-    # Right rows of hot keys get a salt from their content; others salt 0.
-    rs = (rhs.join(F.broadcast(hot), rhs[rk] == hot["__hk"], "left")
-          .withColumn("__salt", F.when(F.col("__splits").isNotNull(),
-                                       F.pmod(F.xxhash64(*[F.col(c) for c in rhs.columns]),
-                                              F.col("__splits"))).otherwise(F.lit(0)))
-          .drop("__hk", "__splits"))
-    # Left rows of hot keys are copied once per salt (each copy can only
-    # meet its share of the key's rows, so every pair is produced once).
-    ls = (lhs.join(F.broadcast(hot), (lhs[lk] == hot["__hk"]) & lhs["__lok"], "left")
-          .withColumn("__salt", F.explode(F.when(
-              F.col("__splits").isNotNull(),
-              F.sequence(F.lit(0), F.col("__splits") - 1)).otherwise(F.array(F.lit(0)))))
-          .withColumn("__hot", F.col("__splits").isNotNull())
-          .drop("__hk", "__splits"))
-    cond = (ls[lk] == rs[rk]) & (ls["__salt"] == rs["__salt"]) & ls["__lok"]
-    joined = ls.join(rs, cond, "left")
-    # A hot key has rows, but one salt share of it may still be empty: drop
-    # the unmatched copies of hot-key left rows (their other copies match).
-    kept = joined.where(~F.col("__hot") | F.col(rk).isNotNull())
-    return kept.drop(lk, rk, "__lok", "__salt", "__hot")
+        F.substring(F.col(right_key), 1, length).alias("__rk"), *right_columns)
+    pairs = left.withColumn("__lk", prefix).join(rhs, F.col("__lk") == F.col("__rk")).drop("__lk", "__rk")
+    alone = left.withColumn("__lk", _salted(prefix, left)).join(
+        rhs.select("__rk").distinct(), F.col("__lk") == F.col("__rk"), "left_anti").drop("__lk")
+    nothing = {c: F.lit(None).cast(right.schema[c].dataType) for c in right_columns}
+    return pairs.unionByName(alone.withColumns(nothing))
 
 
 def _bucket(micros: Column, width: int) -> Column:

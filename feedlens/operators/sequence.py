@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.session import store
+
 
 def group_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                      name: str, num_partitions: int | None = None) -> DataFrame:
@@ -28,8 +30,10 @@ def group_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
     ocols = [c.asc_nulls_last() for c in ocols]
     kcols = [F.col(k) for k in keys]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *kcols, *ocols)
-              .withColumn("__part", F.spark_partition_id()))
+    # Stored once: the ranges come from samples, so planning them again for the
+    # sizes could cut elsewhere.
+    ranged = store(df.repartitionByRange(n, *kcols, *ocols)
+                   .withColumn("__part", F.spark_partition_id()), "ranges")
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__part", *keys).orderBy(*ocols)))
     sizes = ranged.groupBy("__part", *keys).agg(F.count(F.lit(1)).alias("__size"))
@@ -49,7 +53,7 @@ def group_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
     else:
         numbered = local.join(F.broadcast(offsets), "__part")
     return numbered.withColumn(
-        name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).cast("int")
+        name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).cast("long")
     ).drop("__part", "__local", "__offset")
 
 

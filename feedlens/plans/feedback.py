@@ -23,7 +23,6 @@ from feedlens.functions.feedback import (NEGATIVE, elapsed_seconds, lsql_hash,
                                          lsql_text, sentiment)
 from feedlens.operators.joins import asof_join, interval_join, prefix_join
 from feedlens.operators.ranking import first_per_group
-from feedlens.session import shared_dir
 from feedlens.plans.details import (feedback_events, log_details, may_be_sql_line, may_be_vote,
                                     sql_lines)
 
@@ -65,12 +64,9 @@ def vote_request_pairs(details: DataFrame, prefix_length: int = ECID_PREFIX) ->
     Left outer: a vote without such a row appears once with NULL request
     columns.  The vote's own doc_id is kept as ``doc_id``.
     """
-    # The compact request rows are written once to the shared checkpoint
-    # folder: the join reads them twice (key counts for hot-prefix splitting,
-    # then the join itself) and must not parse the documents twice.
-    shared_dir(details.sparkSession)
     requests = details.where(F.col("ecid").isNotNull()).select(
-        F.col("ecid").alias("request_ecid"), F.col("event_time").alias("request_time")).checkpoint()
+        F.col("ecid").alias("request_ecid"), F.col("event_time").alias("request_time"),
+        F.col("doc_id").alias("request_doc_id"))
     return prefix_join(vote_rows(details), requests, "parent_ecid", "request_ecid",
                        prefix_length)
 
@@ -85,11 +81,11 @@ def feedback_analysis(details: DataFrame, prefix_length: int = ECID_PREFIX) -> D
 
 def request_fanout(details: DataFrame, prefix_length: int = ECID_PREFIX) -> DataFrame:
     """Votes whose ECID prefix matches two or more log rows."""
-    pairs = vote_request_pairs(details, prefix_length)
-    return (pairs.where(F.col("request_ecid").isNotNull())
-            .groupBy(F.col("doc_id").alias("feedback_doc_id"))
-            .agg(F.count(F.lit(1)).alias("matches"))
-            .where(F.col("matches") >= 2))
+    prefix = lambda c: F.substring(c, 1, prefix_length)
+    rows = (details.where(F.col("ecid").isNotNull()).groupBy(prefix("ecid").alias("request_key"))
+            .agg(F.count(F.lit(1)).alias("matches")).where(F.col("matches") >= 2))
+    return (vote_rows(details).join(rows, prefix("parent_ecid") == F.col("request_key"))
+            .select(F.col("doc_id").alias("feedback_doc_id"), "matches"))
 
 
 def _earliest_request(details: DataFrame, prefix_length: int) -> DataFrame:
@@ -129,21 +125,6 @@ def feedback_with_lsql(details: DataFrame, lookback_seconds: float = LOOKBACK_SE
                               prefix_length, with_ecid)
 
 
-def feedback_with_lsql_from_raw(raw: DataFrame, lookback_seconds: float = LOOKBACK_SECONDS,
-                                max_chars: int = 3000, prefix_length: int = ECID_PREFIX,
-                                with_ecid: bool = False, payload_col: str = "data") -> DataFrame:
-    """feedback_with_lsql straight from raw documents.
-
-    Same result as over log_details(raw), but the vote and SQL-line branches
-    skip documents whose text cannot qualify before parsing them, and each
-    branch extracts only the fields it uses.
-    """
-    votes = vote_rows(log_details(raw, payload_col, text_filter=may_be_vote(F.col(payload_col))))
-    sql = sql_lines(log_details(raw, payload_col, text_filter=may_be_sql_line(F.col(payload_col))))
-    return feedback_for_votes(votes, log_details(raw, payload_col), lookback_seconds, max_chars,
-                              prefix_length, with_ecid, sql=sql)
-
-
 def feedback_for_votes(votes: DataFrame, details: DataFrame,
                        lookback_seconds: float = LOOKBACK_SECONDS, max_chars: int = 3000,
                        prefix_length: int = ECID_PREFIX, with_ecid: bool = False,
@@ -154,10 +135,9 @@ def feedback_for_votes(votes: DataFrame, details: DataFrame,
 
     ``votes`` must hold every vote of each group it touches.
     """
-    # One right row per prefix: no key can be hot, so no split is needed.
     with_request = prefix_join(votes, _earliest_request(details, prefix_length),
                                "parent_ecid", "request_key", prefix_length,
-                               right_columns=["request_time"], hot_key_rows=None)
+                               right_columns=["request_time"])
     matched = latest_sql_match(with_request, details, lookback_seconds, sql=sql)
     candidates = matched.select(
         "*",
@@ -193,8 +173,9 @@ def vote_sql_candidates(details: DataFrame,
     sql = sql_lines(details)
     return interval_join(votes, sql, by="user_id", left_time="feedback_time",
                          right_time="event_time", lookback_seconds=lookback_seconds,
-                         right_columns={"sql_doc_id": "doc_id", "sql_time": "event_time",
-                                        "sql_message": "message"})
+                         right_columns={"sql_doc_id": "doc_id", "sql_time": "event_time"}).select(
+        "feedback_doc_id", "sql_doc_id",
+        elapsed_seconds(F.col("feedback_time"), F.col("sql_time")).alias("lag_s"))
 
 
 def latest_vote_per_ecid(details: DataFrame) -> DataFrame:
@@ -208,21 +189,26 @@ def latest_vote_per_ecid(details: DataFrame) -> DataFrame:
                        "feedback_category")
 
 
-def vote_ecid_collisions(details: DataFrame) -> DataFrame:
-    """Vote ECIDs (NULL included) shared by two or more votes."""
-    votes = vote_rows(details)
-    return (votes.groupBy("feedback_ecid")
+def vote_ecid_collisions(details: DataFrame, raw: DataFrame) -> DataFrame:
+    """Vote ECIDs (NULL included) shared by two or more votes.  Repeats of one
+    document in ``raw`` count once in n_distinct_docs."""
+    texts = raw.select("doc_id", F.sha2("data", 256).alias("text"))
+    return (vote_rows(details).join(texts, "doc_id").groupBy("feedback_ecid")
             .agg(F.count(F.lit(1)).alias("n_votes"),
-                 F.count_distinct("user_id").alias("users"),
-                 F.count_distinct("feedback").alias("distinct_feedback"),
+                 F.count_distinct("text").alias("n_distinct_docs"),
                  F.min("feedback_time").alias("first_time"),
                  F.max("feedback_time").alias("last_time"))
             .where(F.col("n_votes") >= 2))
 
 
-def unmatched_feedback(feedback: DataFrame) -> DataFrame:
-    """feedback_with_lsql rows (with feedback_ecid) lacking a request or SQL."""
-    return (feedback.where(F.col("request_time").isNull() | F.col("lsql").isNull())
-            .select("feedback_ecid", "user_id", "feedback_time", "feedback_category",
-                    F.col("request_time").isNull().alias("no_request"),
-                    F.col("lsql").isNull().alias("no_lsql")))
+def unmatched_feedback(details: DataFrame, lookback_seconds: float = LOOKBACK_SECONDS,
+                       prefix_length: int = ECID_PREFIX) -> DataFrame:
+    """Vote rows without a request row, without a SQL line in the lookback, or
+    without both (``missing``)."""
+    asked = prefix_join(vote_rows(details), _earliest_request(details, prefix_length).withColumn("asked", F.lit(True)),
+                        "parent_ecid", "request_key", prefix_length, right_columns=["asked"])
+    matched = latest_sql_match(asked, details, lookback_seconds)
+    no_request, no_sql = F.col("asked").isNull(), F.col("sql_time").isNull()
+    return matched.where(no_request | no_sql).select(
+        "doc_id", "user_id", "feedback_time",
+        F.when(no_request & no_sql, "both").when(no_request, "request").otherwise("sql").alias("missing"))

@@ -93,7 +93,8 @@ def files_since(listing: DataFrame, since) -> DataFrame:
     (ties by name): the work list of one ingest run."""
     new = (listing.where(F.col("created") > F.lit(since).cast("timestamp"))
            .select("object_name", "created", "size_bytes"))
-    return global_row_number(new, ["created", "object_name"], "load_order")
+    return (global_row_number(new, ["created", "object_name"], "load_order")
+            .withColumn("load_order", F.col("load_order").cast("int")))
 
 
 def files_missed_by_cursor(listing: DataFrame, raw: DataFrame, last_processed_time) -> DataFrame:

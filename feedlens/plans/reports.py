@@ -71,7 +71,9 @@ def top_negative_patterns(feedback: DataFrame, k: int = 10) -> DataFrame:
     counts = (feedback.where((F.col("feedback_category") == NEGATIVE) & F.col("lsql_hash").isNotNull())
               .groupBy("lsql_hash")
               .agg(F.count(F.lit(1)).alias("n"), F.min("lsql").alias("sample_lsql")))
-    return counts.orderBy(F.desc("n"), "lsql_hash").limit(k)
+    top = counts.orderBy(F.desc("n"), "lsql_hash").limit(k)
+    rank = F.row_number().over(Window.orderBy(F.desc("n"), "lsql_hash"))
+    return top.select(rank.alias("rank"), "lsql_hash", "n", "sample_lsql")
 
 
 def feedback_by_model(feedback: DataFrame) -> DataFrame:
@@ -175,16 +177,16 @@ def question_pattern_satisfaction(feedback: DataFrame) -> DataFrame:
 
 def weekly_model_satisfaction_change(feedback: DataFrame) -> DataFrame:
     """Satisfaction per data model and UTC week, with the change from the
-    model's previous week that had votes."""
+    same model in the calendar week before, NULL if it has no votes there."""
     agg = _with_satisfaction(
-        feedback.where(F.col("feedback_time").isNotNull())
+        feedback.where(F.col("feedback_time").isNotNull() & F.col("datamodel_name").isNotNull())
         .groupBy("datamodel_name",
                  F.to_date(utc_period_start(F.col("feedback_time"), "week")).alias("week"))
         .agg(*_counts_by_sentiment(unknown=False)))
     w = Window.partitionBy("datamodel_name").orderBy("week")
-    prev = F.lag("satisfaction").over(w)
-    return (agg.withColumn("previous_satisfaction", prev)
-            .withColumn("change", F.col("satisfaction") - F.col("previous_satisfaction")))
+    follows = F.lag("week").over(w) == F.date_sub("week", 7)
+    change = F.when(follows, F.col("satisfaction") - F.lag("satisfaction").over(w))
+    return agg.select("datamodel_name", "week", "n_positive", "n_negative", "satisfaction", change.alias("change"))
 
 
 def daily_activity_counts(details: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ Candidate pairs come from prefix filtering, the standard exact method for
 set-similarity joins: with tokens ordered rarest first, two sets with
 Jaccard >= t must share a token among the first |A| - ceil(t|A|) + 1 tokens
 of each.  So only rare tokens are joined on, and a pair is verified exactly
-once.  Components are found by iterative min-label propagation, one join and
-one aggregation per round, with lineage cut by checkpoints.
+once.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.feedback import NEGATIVE, normalise_text
-from feedlens.session import shared_dir
+from feedlens.operators.components import connected_components
+from feedlens.session import store
 
 TOKEN_REGEX = r"[\p{L}\p{Nd}]+"
 JACCARD_THRESHOLD = 0.8
@@ -53,48 +53,16 @@ def similarity_edges(nodes: DataFrame, threshold: float = JACCARD_THRESHOLD) ->
             .select("a", "b"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 4) -> DataFrame:
-    """(node, label): label = smallest node of the component.
-
-    Each round every node takes the smallest label among itself and its
-    neighbours; stops when no label changes.
-    """
-    shared_dir(nodes.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select("node", F.col("node").alias("label"))
-    held = []
-    for i in range(max_rounds):
-        spread = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                  .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("nl")))
-        new = (labels.join(spread, "node", "left")
-               .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                       (F.coalesce("nl", "label") < F.col("label")).alias("changed")))
-        # Reliable checkpoints (in the shared checkpoint folder) cut the
-        # lineage; rounds in between are cached and released afterwards.
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        held.append(new)
-        done = new.where("changed").limit(1).count() == 0
-        labels = new.select("node", "label")
-        if done:
-            break
-    result = labels.checkpoint()
-    for df in held:
-        df.unpersist()
-    return result
-
-
 def negative_utterance_groups(feedback: DataFrame, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
     """Per distinct normalised disliked question: its group, group size, rows."""
     keyed = (feedback.where((F.col("feedback_category") == NEGATIVE) & F.col("utterance").isNotNull())
              .select(normalise_text(F.col("utterance")).alias("node"))
              .where(F.col("node") != ""))
-    shared_dir(feedback.sparkSession)
-    # Materialise the (small) node table once: the rounds below re-read it.
-    counts = keyed.groupBy("node").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    counts = store(keyed.groupBy("node").agg(F.count(F.lit(1)).alias("n")), "questions")
     nodes = counts.select("node", tokens(F.col("node")).alias("toks"))
-    edges = similarity_edges(nodes, threshold).checkpoint()
-    comps = connected_components(nodes.select("node"), edges)
+    edges = similarity_edges(nodes, threshold)
+    linked = connected_components(edges)
+    comps = nodes.select("node").join(linked, "node", "left").withColumn("label", F.coalesce("label", "node"))
     sizes = comps.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (comps.join(sizes, "label").join(counts, "node")
             .select(F.col("node").alias("utterance_norm"), F.col("label").alias("group_id"),

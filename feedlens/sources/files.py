@@ -16,10 +16,10 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.operators.sequence import global_row_number
+from feedlens.session import store
 from feedlens.sources.tables import utc_datetime
 
 RAW_COLUMNS = ["doc_id", "data", "source_file", "file_time", "ingested_at"]
@@ -96,14 +96,21 @@ def _whole_second(ts) -> str:
     return ts.strftime("%Y-%m-%dT%H:%M:%S")
 
 
-def number_rows(lines: DataFrame, base: int, position_col: str | None = None) -> DataFrame:
-    """Assigns doc_id = base + 1, base + 2, ... in load order (oldest file
-    first, then file name, then position in the file: ``position_col`` or
-    the scan order)."""
-    pos = lines.withColumn("__pos", F.col(position_col) if position_col
-                           else F.monotonically_increasing_id())
-    numbered = global_row_number(pos, ["file_time", "source_file", "__pos"], "__n")
-    return numbered.withColumn("doc_id", F.lit(base) + F.col("__n").cast("long")).drop("__pos", "__n")
+def number_rows(lines: DataFrame, base: int) -> DataFrame:
+    """Adds doc_id = base + 1, base + 2, ... in no particular order.
+
+    The rows are stored once, so their numbers stay the same however often
+    the result is read.  What is broadcast has one row per task.
+    """
+    stored = store(lines.withColumn("__id", F.monotonically_increasing_id()), "lines")
+    # Upper bits: the task; lower 33 bits: the row's place in it.
+    task = F.shiftright("__id", 33)
+    before = Window.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored.groupBy(task.alias("__task")).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select("__task", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
+    place = F.col("__id").bitwiseAND(2 ** 33 - 1)
+    return (stored.withColumn("__task", task).join(F.broadcast(offsets), "__task")
+            .withColumn("doc_id", F.lit(base) + 1 + F.col("__before") + place).drop("__id", "__task", "__before"))
 
 
 def load_id_base(load_id: int) -> int:
@@ -184,7 +191,7 @@ def pending_as_lines(pending: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def append_raw(existing: DataFrame, new_lines: DataFrame, table_path: str,
-               load_id: int | None = None, position_col: str | None = None) -> DataFrame:
+               load_id: int | None = None) -> DataFrame:
     """Append landed lines (data, source_file, file_time) to a raw table.
 
     New rows get doc_ids above the largest existing id and the load time as
@@ -195,7 +202,7 @@ def append_raw(existing: DataFrame, new_lines: DataFrame, table_path: str,
     spark = new_lines.sparkSession
     top = existing.agg(F.max("doc_id")).first()[0] or 0
     load_id = load_id if load_id is not None else 0
-    rows = number_rows(new_lines, top, position_col).withColumn("ingested_at", F.current_timestamp())
+    rows = number_rows(new_lines, top).withColumn("ingested_at", F.current_timestamp())
     write_load(rows, table_path, load_id)
     return spark.read.parquet(f"{table_path.rstrip('/')}/load={load_id}")
 

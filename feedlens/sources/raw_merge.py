@@ -1,10 +1,8 @@
 """A raw table kept unique by log entry id.
 
 Reloaded files, copied files and lines written twice carry the same entry id
-(``$.id`` of the document), so keying the table by it makes loads
-idempotent.  Documents without a readable id are keyed by their exact text.
-A merge reads only the key column of the stored table (anti join), then
-appends the genuinely new rows.
+(the document's top-level ``id``), so keying the table by it makes loads
+idempotent.  Documents without a non-empty text id are left out.
 """
 
 from __future__ import annotations
@@ -12,31 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.json_fields import json_scalar, with_document
-from feedlens.operators.ranking import first_per_group
+from feedlens.functions.json_fields import with_document
 
-ENTRY_ID_PATH = "$.id"
 
+def entries(lines: DataFrame, order: list[str]) -> DataFrame:
+    """(entry_id, data, copies): the first document of each id in ``order``."""
+    parsed = with_document(lines, "data", "__doc")
+    value = F.variant_get("__doc", "$[0].id", "variant")
+    text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get("__doc", "$[0].id", "string"))
+    return (parsed.withColumn("entry_id", text).where(F.col("entry_id") != "").groupBy("entry_id")
+            .agg(F.min_by("data", F.struct(*order)).alias("data"), F.count(F.lit(1)).alias("copies")))
 
-def with_entry_key(raw: DataFrame, payload_col: str = "data") -> DataFrame:
-    """Adds entry_key: 'id:<entry id>' or, without a readable id,
-    'doc:<sha-256 of the text>'."""
-    parsed = with_document(raw, payload_col, "__doc")
-    eid = json_scalar(F.col("__doc"), ENTRY_ID_PATH)
-    key = F.when(eid.isNotNull(), F.concat(F.lit("id:"), eid)).otherwise(
-        F.concat(F.lit("doc:"), F.sha2(F.col(payload_col), 256)))
-    return parsed.withColumn("entry_key", key).drop("__doc")
 
-
-def unique_by_entry(raw: DataFrame) -> DataFrame:
-    """One row per entry key: the earliest loaded (smallest doc_id)."""
-    keyed = with_entry_key(raw)
-    cols = [c for c in raw.columns]
-    return first_per_group(keyed, ["entry_key"], [("doc_id", True)], cols)
-
-
-def merge_new_lines(table: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Rows of ``new_rows`` (raw columns) whose entry key is not in ``table``
-    (which has an entry_key column), one per key: what a merge appends."""
-    fresh = unique_by_entry(new_rows)
-    return fresh.join(table.select("entry_key"), "entry_key", "left_anti")
+def merge_entries(table: DataFrame, new: DataFrame) -> DataFrame:
+    """``table`` after merging ``new`` (both as returned by :func:`entries`):
+    unseen ids are inserted; seen ones keep their document and add the copies."""
+    both = table.withColumn("age", F.lit(0)).unionByName(new.withColumn("age", F.lit(1)))
+    return both.groupBy("entry_id").agg(F.min_by("data", "age").alias("data"), F.sum("copies").alias("copies"))

@@ -1,9 +1,9 @@
 """Results kept current over the live, structured diagnostic stream.
 
 The stream carries the same fields as the JSON documents, already typed as
-structs.  Redelivered entries are identical rows (same log_id and arrival
-time); they are dropped with state bounded by a watermark on arrival time,
-which is safe because entries arrive in arrival-time order.
+structs.  Redelivered entries are identical rows (same log_id); each entry is
+kept once however late it or its repeat arrives, so the state holds every
+log_id seen.
 """
 
 from __future__ import annotations
@@ -19,9 +19,6 @@ STREAM_DETAIL_COLUMNS = ["log_id", "received_at", "tenant_id", "compartment_id",
                          "message", "ecid", "feedback", "feedback_category", "feedback_details",
                          "utterance", "datamodel_name", "user_id", "parent_ecid", "event_time"]
 
-REDELIVERY_WINDOW = "10 minutes"
-
-
 def _text(c):
     return F.when(c != F.lit(""), c)
 
@@ -46,11 +43,9 @@ def flatten_service_log(rows: DataFrame) -> DataFrame:
         parse_event_time(F.col("time")).alias("event_time"))
 
 
-def stream_log_details(stream: DataFrame, redelivery_window: str = REDELIVERY_WINDOW) -> DataFrame:
+def stream_log_details(stream: DataFrame) -> DataFrame:
     """One detail row per distinct log_id of a service-log stream."""
-    unique = (stream.withWatermark("received_at", redelivery_window)
-              .dropDuplicates(["log_id", "received_at"]))
-    return flatten_service_log(unique)
+    return flatten_service_log(stream.dropDuplicates(["log_id"]))
 
 
 def as_details(stream_details: DataFrame) -> DataFrame:

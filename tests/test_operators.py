@@ -5,9 +5,11 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from feedlens.operators.components import connected_components
 from feedlens.operators.joins import asof_join, interval_join, prefix_join
 from feedlens.operators.ranking import first_per_group
 from feedlens.operators.sequence import global_row_number, group_row_number
+from feedlens.sources.files import number_rows
 
 LEFT = "lid int, k string, t timestamp"
 RIGHT = "k string, t timestamp, msg string"
@@ -82,15 +84,31 @@ def test_row_numbers(spark):
     assert [whole[i] for i in ids] == list(range(1, len(rows) + 1))
 
 
-def test_prefix_join_splits_hot_keys_exactly(spark):
+def test_prefix_join_brute_force(spark):
     rnd = random.Random(11)
-    keys = ["A" * 36 + "x", "B" * 36, "C", None]
-    left = spark.createDataFrame([(i, rnd.choice(keys)) for i in range(40)], "lid int, pk string")
-    right = spark.createDataFrame(
-        [(rnd.choice(["A" * 36 + "y"] * 8 + ["B" * 36, "C", None]), i) for i in range(120)],
-        "rk string, rid int")
-    plain = prefix_join(left, right, "pk", "rk", hot_key_rows=None)
-    split = prefix_join(left, right, "pk", "rk", hot_key_rows=5, hot_key_splits=7)
-    rows = lambda df: sorted((r.lid, r.rid if r.rid is not None else -1) for r in df.collect())
-    assert rows(split) == rows(plain)
-    assert len(rows(plain)) >= 40
+    keys = ["A" * 36 + "x", "B" * 36, "C", "D", None]
+    lrows = [(i, rnd.choice(keys)) for i in range(40)]
+    rrows = [(rnd.choice(["A" * 36 + "y"] * 8 + ["B" * 36, "C", None]), i) for i in range(120)]
+    got = prefix_join(spark.createDataFrame(lrows, "lid int, pk string"),
+                      spark.createDataFrame(rrows, "rk string, rid int"), "pk", "rk")
+    want = []
+    for lid, pk in lrows:
+        found = [rid for rk, rid in rrows if pk and rk and pk[:36] == rk[:36]]
+        want += [(lid, rid) for rid in found or [-1]]
+    assert sorted((r.lid, r.rid if r.rid is not None else -1) for r in got.collect()) == sorted(want)
+
+
+def test_numbers_are_distinct_on_a_large_table(spark):
+    rows = spark.range(400_000).select(F.xxhash64("id").alias("v"), F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    for numbered in (global_row_number(rows, ["v"], "n"), number_rows(rows, 0).withColumnRenamed("doc_id", "n")):
+        top, distinct = numbered.agg(F.max("n"), F.count_distinct("n")).first()
+        assert (top, distinct) == (400_000, 400_000)
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(300).select((F.col("id") + 7).alias("a"), (F.col("id") + 8).alias("b"))
+    extra = spark.createDataFrame([(900, 901), (901, 901), (None, 3)], "a long, b long")
+    got = {r.node: r.label for r in connected_components(edges.unionByName(extra)).collect()}
+    assert got == {i: 7 for i in range(7, 308)} | {900: 900, 901: 900}
+
+

@@ -5,6 +5,8 @@ import re
 
 from pyspark.sql import functions as F
 
+import json
+
 from feedlens import jobs
 from feedlens.plans.raw_audit import quarantine_bad_documents
 from feedlens.plans.similar_utterances import negative_utterance_groups
@@ -75,23 +77,17 @@ def test_reason_code_model_beats_majority(spark, tmp_path):
 
 def test_upsert_keeps_one_row_per_entry(spark):
     d = data_dir("odd")
-    table = jobs.upsert_raw_by_entry_id(spark, d)
-    rows = table.collect()
-    keys = [r.entry_key for r in rows]
-    assert len(keys) == len(set(keys))
-    raw = read_table(spark, d, "raw_logs").select("data").collect()
-    pending = read_table(spark, d, "pending_lines").where(~F.col("line").rlike(r"^\s*$")).select("line").collect()
-    import hashlib
-    import json
-
-    def key(text):
-        parsed = _python_reference(text)
-        if parsed is not None:
-            eid = json.loads(text).get("id")
-            if eid not in (None, "") and not isinstance(eid, (dict, list)):
-                return "id:" + (("true" if eid else "false") if isinstance(eid, bool) else str(eid))
-        return "doc:" + hashlib.sha256(text.encode("utf-8")).hexdigest()
-    assert set(keys) == {key(r[0]) for r in raw} | {key(r[0]) for r in pending}
+    got = {r.entry_id: (r.data, r.copies) for r in jobs.upsert_raw_by_entry_id(spark, d).collect()}
+    raw = read_table(spark, d, "raw_logs").orderBy("doc_id").select("data").collect()
+    pending = (read_table(spark, d, "pending_lines").where(~F.col("line").rlike(r"^\s*$"))
+               .orderBy("object_name", "line_no").select("line").collect())
+    want = {}
+    for (text,) in raw + pending:
+        entry = json.loads(text).get("id") if _python_reference(text) is not None else None
+        if isinstance(entry, str) and entry:
+            first, copies = want.get(entry, (text, 0))
+            want[entry] = (first, copies + 1)
+    assert got == want
 
 
 def test_file_load_audit_brute_force(spark):
