@@ -75,7 +75,8 @@ class ExampleIndex:
         self.rarity = np.log((1 + len(ids)) / (1 + frequency)) + 1
         filled = np.array([len(at) > 0 for at, _ in found], bool)
         # Examples without any term are equally far from everything.
-        self.empty_rate = (labels[~filled].sum() + labels.mean()) / ((~filled).sum() + 1)
+        rate = labels.mean() if len(labels) else 0.0
+        self.empty_rate = (labels[~filled].sum() + rate) / ((~filled).sum() + 1)
         # Examples with the same strongest term lie together, so that blocks differ.
         vectors = [self.weigh(at, n) for (at, n), f in zip(found, filled) if f]
         strongest = np.array([at[np.argmax(w)] for at, w in vectors], np.int64)
