@@ -22,7 +22,7 @@ MOST_REPEATS = 3
 # The schedule has 2^SLOT_BITS slots at any corpus size.
 SLOT_BITS = 18
 # Documents whose shuffled order one task works out.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 4_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
