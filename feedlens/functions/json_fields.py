@@ -84,17 +84,34 @@ def _inner(path: str) -> str:
     return "$[0]" + path[1:]
 
 
-def json_scalar(doc: Column, path: str, max_value_bytes: int | None = None) -> Column:
+def _written_number(doc: Column, path: str, source: Column) -> Column:
+    """The number at ``path`` as it is written in ``source``, the document's text.
+
+    Looks for the path's last key followed by a number of the same value.
+    """
+    key = path.rsplit(".", 1)[1]
+    value = F.try_variant_get(doc, _inner(path), "double")
+    written = F.regexp_extract_all(source, F.lit(f'"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    return F.get(F.filter(written, lambda number: number.try_cast("double") == value), F.lit(0))
+
+
+def json_scalar(doc: Column, path: str, max_value_bytes: int | None = None,
+                source: Column | None = None) -> Column:
     """Scalar text at ``path`` of a parsed document.
 
     NULL when the path is absent, the value is JSON null, an object, an array
     or the empty string.  Numbers and booleans come back as their JSON text,
     strings unchanged.  ``max_value_bytes`` optionally nulls longer values.
+    Parsing shortens fractions and exponents (``12.50``, ``1e3``); with
+    ``source``, the document's text, they come back as written.
     """
     p = _inner(path)
     text = F.try_variant_get(doc, p, "string")
     kind = F.substring(F.schema_of_variant(F.variant_get(doc, p, "variant")), 1, 1)
     keep = text.isNotNull() & (text != F.lit("")) & ~kind.isin("O", "A")
+    if source is not None:
+        # D: DECIMAL or DOUBLE.
+        text = F.when(kind == "D", F.coalesce(_written_number(doc, path, source), text)).otherwise(text)
     if max_value_bytes is not None:
         keep = keep & (F.octet_length(text) <= F.lit(max_value_bytes))
     return F.when(keep, text)

@@ -13,6 +13,7 @@ from feedlens.functions.feedback import lsql_hash, lsql_text, sentiment
 from feedlens.plans import details as det
 from feedlens.plans import feedback as fb
 from feedlens.plans import drilldown as drill
+from feedlens.plans import exchanges
 from feedlens.plans import prediction as pred
 from feedlens.plans import raw_audit as audit
 from feedlens.plans import reports as rep
@@ -190,14 +191,21 @@ def weekly_model_satisfaction_change(spark, data_dir):
     return rep.weekly_model_satisfaction_change(_feedback(spark, data_dir))
 
 
+def _feedback_since(spark, data_dir, as_of, within_seconds):
+    """feedback_with_lsql of the ECIDs that have a vote in the time asked for."""
+    details = _stored_details(spark, data_dir)
+    votes = rep.recent(fb.vote_rows(details), "feedback_time", as_of, within_seconds)
+    return refresh.recompute_groups(details, votes.select(refresh.GROUP)).select(*fb.LSQL_COLUMNS)
+
+
 def recent_count(spark, data_dir, as_of=None, within_seconds: float = 3600):
     as_of = as_of if as_of is not None else cursor_time(spark, data_dir)
-    return rep.recent_count(_feedback(spark, data_dir), as_of, within_seconds)
+    return rep.recent_count(_feedback_since(spark, data_dir, as_of, within_seconds), as_of, within_seconds)
 
 
 def recent_feedback(spark, data_dir, as_of=None, within_seconds: float = 3600):
     as_of = as_of if as_of is not None else cursor_time(spark, data_dir)
-    return rep.recent(_feedback(spark, data_dir), "feedback_time", as_of, within_seconds)
+    return rep.recent(_feedback_since(spark, data_dir, as_of, within_seconds), "feedback_time", as_of, within_seconds)
 
 
 def ingest_health_check(spark, data_dir, as_of=None):
@@ -221,14 +229,14 @@ def message_kind_counts(spark, data_dir):
 
 
 def feedback_by_tenant(spark, data_dir):
-    votes = det.feedback_events(_details(spark, data_dir)).select(
+    votes = det.feedback_events(_vote_details(spark, data_dir)).select(
         "tenant_id", "compartment_id",
         sentiment(F.col("feedback"), F.col("feedback_category")).alias("feedback_category"))
     return rep.feedback_by_tenant(votes)
 
 
 def lsql_pattern_catalog(spark, data_dir):
-    sql = det.sql_lines(_details(spark, data_dir)).select(
+    sql = det.sql_lines(_sql_details(spark, data_dir)).select(
         "user_id", "event_time", lsql_text(F.col("message")).alias("lsql"),
         lsql_hash(F.col("message")).alias("lsql_hash"))
     return rep.lsql_pattern_catalog(sql)
@@ -244,8 +252,7 @@ def quarantine_bad_documents(spark, data_dir):
     """Writes invalid documents to a side table (valid rows continue to
     log_details) and returns the side table."""
     side = new_work_path(spark, "quarantine")
-    valid = audit.split_quarantine(_raw(spark, data_dir), side)
-    det.log_details(valid).write.format("noop").mode("overwrite").save()
+    audit.split_quarantine(_raw(spark, data_dir), side)
     return spark.read.schema("doc_id BIGINT, source_file STRING, reason STRING, data STRING").parquet(side)
 
 
@@ -262,8 +269,7 @@ def ingest_latency_by_day(spark, data_dir):
 
 
 def late_arrivals(spark, data_dir):
-    raw = _raw(spark, data_dir)
-    return audit.late_arrivals(raw, det.log_details(raw))
+    return audit.late_arrivals(det.log_details(_raw(spark, data_dir), keep=["file_time"]))
 
 
 def ingest_progress(spark, data_dir):
@@ -334,12 +340,33 @@ def reason_code_prediction(spark, data_dir, model_path: str | None = None):
 
 
 def negative_vote_prediction(spark, data_dir, model_path: str | None = None):
-    """Fits P(thumbs-down) on voted rows (fifth held out, AUC saved beside the
-    model) and scores every feedback row."""
-    feedback = _feedback(spark, data_dir, with_ecid=True).checkpoint()
+    """Fits P(thumbs-down) on voted answers (fifth held out, AUC saved beside
+    the model) and scores the answers that have no vote yet."""
+    details = _stored_details(spark, data_dir)
     path = model_path or new_work_path(spark, "negative-vote-model")
-    model, _ = pred.negative_vote_model(feedback, path)
-    return pred.score_negative_risk(feedback, model)
+    model, _ = pred.negative_vote_model(store(fb.feedback_with_lsql(details), "feedback"), path)
+    return pred.score_negative_risk(exchanges.unvoted_answers(details), model)
+
+
+# --- exchanges of users with the assistant -----------------------------------
+
+def _distinct_details(spark, data_dir):
+    """Stored detail rows, one per distinct document text."""
+    raw = _raw(spark, data_dir).withColumn("text_hash", F.sha2("data", 256))
+    return store(det.log_details(raw, keep=["text_hash"]).dropDuplicates(["text_hash"]).drop("text_hash"), "details")
+
+
+def exchange_summary(spark, data_dir):
+    return exchanges.exchange_summary(_distinct_details(spark, data_dir))
+
+
+def sql_match_check(spark, data_dir):
+    return exchanges.sql_match_check(_stored_details(spark, data_dir))
+
+
+def user_return_after_vote(spark, data_dir, as_of=None, window_days: int = 7):
+    as_of = as_of if as_of is not None else cursor_time(spark, data_dir)
+    return exchanges.user_return_after_vote(_distinct_details(spark, data_dir), as_of, window_days)
 
 
 # --- landing lines, exporting, refreshing -------------------------------------
@@ -487,4 +514,4 @@ def end_to_end_feedback(spark, data_dir):
         "feedback_analysis": fb.feedback_analysis(details),
         "feedback_with_lsql": fb.feedback_with_lsql(details),
     }, root, 1)
-    return spark.table("feedback_with_lsql")
+    return files.read_latest_snapshot(spark, f"{root}/feedback_with_lsql")

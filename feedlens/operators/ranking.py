@@ -1,91 +1,20 @@
-"""Top-1 per group by a multi-column order, as partial aggregations.
-
-``row_number() over (partition by key order by ...) = 1`` sorts every group
-inside one task, so one hot key (for example every vote without an ECID)
-becomes one straggler.  Here the pick is a ``min``/``max`` over structs,
-which Spark pre-aggregates on the map side: each task ships at most one row
-per key, whatever the skew.
-
-A struct compares field by field with NULL lowest, so ``max`` gives
-"descending, NULLs last" directly, and ``min`` over ``(is_null, value)``
-gives "ascending, NULLs last".  Orders that mix directions on text columns
-are resolved in several aggregation phases, innermost run first; numeric
-and time columns are negated where that keeps the number of phases down.
-"""
+"""The first rows of each group by a multi-column order."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_NEGATABLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
-              T.DoubleType, T.DecimalType, T.TimestampType, T.TimestampNTZType, T.DateType)
 
 
-def _as_number(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp"))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c)
-    return c
-
-
-def first_per_group(df: DataFrame, keys: Sequence[str],
-                    order: Sequence[tuple[str, bool]],
-                    columns: Sequence[str | Column],
-                    count_as: str | None = None) -> DataFrame:
-    """One row per distinct ``keys``: ``columns`` of the first row by ``order``.
+def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]],
+                    n: int = 1, place: str = "place") -> DataFrame:
+    """The first ``n`` rows per distinct ``keys``, numbered from 1 in ``place``.
 
     ``order`` is a list of (column, ascending) pairs, NULLs last in both
-    directions.  ``keys`` group NULL with NULL.  Returns ``keys`` + ``columns``,
-    plus the group's row count as ``count_as`` when given.
+    directions; NULL keys form one group.  Spark trims every group to ``n``
+    rows before the shuffle, so a hot key costs ``n`` rows per task.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    # Decide each order column's aggregation direction ("asc" via min or
-    # "desc" via max), negating numbers to join a neighbouring run.
-    items: list[tuple[Column, bool]] = []
-    for i, (name, asc) in enumerate(order):
-        dtype = types[name]
-        if isinstance(dtype, _NEGATABLE):
-            prev = items[-1][1] if items else None
-            if prev is None:
-                nxt = next((a for n, a in order[i + 1:] if not isinstance(types[n], _NEGATABLE)), asc)
-                prev = nxt
-            value = _as_number(F.col(name), dtype)
-            items.append((value if prev == asc else -value, prev))
-        else:
-            items.append((F.col(name), asc))
-    runs: list[tuple[bool, list[Column]]] = []
-    for expr, asc in items:
-        if runs and runs[-1][0] == asc:
-            runs[-1][1].append(expr)
-        else:
-            runs.append((asc, [expr]))
-
-    key_cols = [F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]
-    run_cols = []
-    for r, (_, exprs) in enumerate(runs):
-        run_cols.append([e.alias(f"__r{r}_{j}") for j, e in enumerate(exprs)])
-    payload = F.struct(*[F.col(c) if isinstance(c, str) else c for c in columns]).alias("__p")
-    cur = df.select(*key_cols, *[c for rc in run_cols for c in rc], payload,
-                    F.lit(1).cast("long").alias("__n"))
-    knames = [f"__k{i}" for i in range(len(keys))]
-    for r in range(len(runs) - 1, -1, -1):
-        asc, exprs = runs[r]
-        names = [f"__r{r}_{j}" for j in range(len(exprs))]
-        fields = []
-        for n in names:
-            if asc:
-                fields.append(F.col(n).isNull().alias(n + "_null"))
-            fields.append(F.col(n))
-        fields.append(F.col("__p"))
-        agg = F.min if asc else F.max
-        outer = [f"__r{q}_{j}" for q in range(r) for j in range(len(runs[q][1]))]
-        cur = (cur.groupBy(*knames, *outer)
-               .agg(agg(F.struct(*fields)).alias("__s"), F.sum("__n").alias("__n"))
-               .select(*knames, *outer, F.col("__s.__p").alias("__p"), "__n"))
-    extra = [F.col("__n").alias(count_as)] if count_as else []
-    return cur.select(*[F.col(f"__k{i}").alias(k) for i, k in enumerate(keys)], "__p.*", *extra)
+    by = [F.col(c).asc_nulls_last() if ascending else F.col(c).desc_nulls_last() for c, ascending in order]
+    return df.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*by))).where(F.col(place) <= n)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.feedback import (SELECT_MARK, SQL_REQUEST_MARK, is_sql_line, lsql_hash,
                                          lsql_text, sentiment)
-from feedlens.functions.json_fields import DETAIL_PATHS, event_time, json_scalar, with_document
+from feedlens.functions.json_fields import (DETAIL_PATHS, TIME_PATH, event_time, json_scalar,
+                                            with_document)
 
 DETAIL_COLUMNS = ["doc_id"] + [name for name, _ in DETAIL_PATHS] + ["event_time"]
 
@@ -26,9 +29,16 @@ def may_be_sql_line(text: Column) -> Column:
     return (text.contains(SQL_REQUEST_MARK) | esc) & (text.contains(SELECT_MARK) | esc)
 
 
+def detail_columns(doc: Column, text: Column, max_value_bytes: int | None = None) -> list[Column]:
+    """The thirteen typed columns of a parsed document and its text."""
+    return [*[json_scalar(doc, path, max_value_bytes, text).alias(name) for name, path in DETAIL_PATHS],
+            event_time(doc).alias("event_time")]
+
+
 def log_details(raw: DataFrame, payload_col: str = "data",
                 max_value_bytes: int | None = None, id_col: str = "doc_id",
-                text_filter: Column | None = None) -> DataFrame:
+                text_filter: Column | None = None, keep: Sequence[str] = (),
+                strict: bool = False) -> DataFrame:
     """One typed row per raw document; filters nothing.
 
     Each document is parsed once.  Invalid JSON (including duplicate keys or
@@ -36,18 +46,20 @@ def log_details(raw: DataFrame, payload_col: str = "data",
     ``YYYY-MM-DDTHH:MM:SS[.fff]Z`` yields a NULL event_time.
     ``text_filter``, a condition on the raw text (see :func:`may_be_vote`),
     skips rows before they are parsed; it must be a necessary condition of
-    the filter applied afterwards.
+    the filter applied afterwards.  ``keep`` names columns of ``raw`` to append.
+    With ``strict`` a query over the result fails on a document that is
+    invalid or has a time that cannot be read.
     """
     if text_filter is not None:
         raw = raw.where(text_filter)
-    parsed = with_document(raw.select(F.col(id_col).alias("doc_id"), F.col(payload_col).alias("__text")),
-                           "__text")
-    return parsed.select(
-        "doc_id",
-        *[json_scalar(F.col("__doc"), path, max_value_bytes).alias(name)
-          for name, path in DETAIL_PATHS],
-        event_time(F.col("__doc")).alias("event_time"),
-    )
+    parsed = with_document(
+        raw.select(F.col(id_col).alias("doc_id"), F.col(payload_col).alias("__text"), *keep), "__text")
+    doc = F.col("__doc")
+    if strict:
+        bad = doc.isNull() | (json_scalar(doc, TIME_PATH).isNotNull() & event_time(doc).isNull())
+        message = F.concat(F.lit("bad document, doc_id "), F.coalesce(F.col("doc_id").cast("string"), F.lit("NULL")))
+        parsed = parsed.where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(True))
+    return parsed.select("doc_id", *detail_columns(doc, F.col("__text"), max_value_bytes), *keep)
 
 
 def feedback_events(details: DataFrame) -> DataFrame:

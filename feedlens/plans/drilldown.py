@@ -50,16 +50,9 @@ STEP_ORDER = [("event_time", True), ("ecid", True), ("message", True), ("doc_id"
 def next_event(details: DataFrame, exact: bool = False, prefix_length: int = 36) -> DataFrame:
     """Per thumbs-down: the request's first row time and the row after it,
     which is expected to hold the generated SQL (NULL if the trace has one row).
-
-    Only the first two steps are needed, so they are found as two top-1
-    aggregations (the second after removing the first row) instead of
-    numbering whole traces.
     """
-    trace = _trace_rows(details, exact, prefix_length)
-    first = first_per_group(trace, VOTE_KEYS, STEP_ORDER, ["event_time", "doc_id"])
-    taken = first.select(*VOTE_KEYS, "doc_id")
-    rest = trace.join(taken, [*VOTE_KEYS, "doc_id"], "left_anti")
-    second = first_per_group(rest, VOTE_KEYS, STEP_ORDER, ["event_time", "message"])
-    return (first.select(*VOTE_KEYS, F.col("event_time").alias("anchor_time"))
-            .join(second.select(*VOTE_KEYS, F.col("event_time").alias("next_time"),
-                                F.col("message").alias("next_message")), VOTE_KEYS, "left"))
+    steps = first_per_group(_trace_rows(details, exact, prefix_length), VOTE_KEYS, STEP_ORDER, 2, "step")
+    at = lambda step, column: F.max(F.when(F.col("step") == step, F.col(column)))
+    return steps.groupBy(*VOTE_KEYS).agg(at(1, "event_time").alias("anchor_time"),
+                                         at(2, "event_time").alias("next_time"),
+                                         at(2, "message").alias("next_message"))

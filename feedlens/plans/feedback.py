@@ -10,8 +10,8 @@ user and time bucket) rather than a band join followed by ranking, which
 would compare every vote with every SQL line of a busy user.  Request rows
 are reduced to the earliest time per ECID prefix before the join, since that
 is the only request row the final result can keep.  The collapse by vote ECID
-is a map-side-combined aggregation, so the group of votes without an ECID
-cannot overload one task.
+keeps one row per ECID and task before its shuffle, so the group of votes
+without an ECID cannot overload one task.
 """
 
 from __future__ import annotations
@@ -139,12 +139,11 @@ def feedback_for_votes(votes: DataFrame, details: DataFrame,
                                "parent_ecid", "request_key", prefix_length,
                                right_columns=["request_time"])
     matched = latest_sql_match(with_request, details, lookback_seconds, sql=sql)
-    candidates = matched.select(
+    best = first_per_group(matched, ["feedback_ecid"], COLLAPSE_ORDER).select(
         "*",
         elapsed_seconds(F.col("feedback_time"), F.col("request_time")).alias("elapsed_time"),
         lsql_text(F.col("sql_message"), max_chars).alias("lsql"),
         lsql_hash(F.col("sql_message")).alias("lsql_hash"))
-    best = first_per_group(candidates, ["feedback_ecid"], COLLAPSE_ORDER, LSQL_COLUMNS)
     cols = LSQL_COLUMNS + (["feedback_ecid"] if with_ecid else [])
     return best.select(*cols)
 
@@ -180,13 +179,16 @@ def vote_sql_candidates(details: DataFrame,
 
 def latest_vote_per_ecid(details: DataFrame) -> DataFrame:
     """Votes sharing an ECID collapsed to the latest; n_votes counts the group."""
-    votes = vote_rows(details)
-    best = first_per_group(
-        votes, ["feedback_ecid"],
-        [("feedback_time", False), ("feedback", True), ("feedback_reason", True)],
-        ["feedback_time", "feedback", "feedback_category"], count_as="n_votes")
-    return best.select("feedback_ecid", "n_votes", "feedback_time", "feedback",
-                       "feedback_category")
+    # Structs compare field by field with NULL lowest: the smallest is the latest
+    # vote, ties by feedback and reason, NULLs last.
+    latest = F.min(F.struct(
+        F.col("feedback_time").isNull().alias("untimed"), (-F.unix_micros("feedback_time")).alias("age"),
+        "feedback", F.col("feedback_reason").isNull().alias("no_reason"), "feedback_reason",
+        "feedback_time", "feedback_category"))
+    return (vote_rows(details).groupBy("feedback_ecid")
+            .agg(F.count(F.lit(1)).alias("n_votes"), latest.alias("latest"))
+            .select("feedback_ecid", "n_votes", "latest.feedback_time", "latest.feedback",
+                    "latest.feedback_category"))
 
 
 def vote_ecid_collisions(details: DataFrame, raw: DataFrame) -> DataFrame:

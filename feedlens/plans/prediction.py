@@ -13,6 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,8 @@ def _text_stages(input_col: str):
 
 
 def _split(df: DataFrame, seed: int):
-    key = F.xxhash64(F.col("doc_id"), F.lit(seed))
+    # By content: copies of a vote never end up on both sides.
+    key = F.xxhash64(F.col("text"), F.lit(seed))
     holdout = F.pmod(key, F.lit(5)) == 0
     return df.where(~holdout), df.where(holdout)
 
@@ -46,7 +48,7 @@ def reason_code_model(votes: DataFrame, model_path: str | None = None, seed: int
 
     ``votes``: doc_id, feedback_reason, utterance, feedback_details,
     datamodel_name, lsql.  A fifth of the labelled votes (by a hash of
-    doc_id) is held out.  Returns (model, metrics) where metrics holds the
+    their text) is held out.  Returns (model, metrics) where metrics holds the
     held-out accuracy and that of always predicting the most frequent code.
     """
     labelled = (votes.where(F.col("feedback_reason").isNotNull())
@@ -99,12 +101,10 @@ def predict_reason_codes(votes: DataFrame, model: PipelineModel) -> DataFrame:
 def negative_vote_model(feedback: DataFrame, model_path: str | None = None, seed: int = 11):
     """Fit P(thumbs-down) from question, data model and generated SQL.
 
-    Trained on positive/negative rows of feedback_with_lsql (with
-    feedback_ecid as row key); a fifth is held out and its area under the
-    ROC curve reported.  Returns (model, metrics).
+    Trained on positive/negative rows of feedback_with_lsql; a fifth is held
+    out and its area under the ROC curve reported.  Returns (model, metrics).
     """
     rows = (feedback.where(F.col("feedback_category").isin(POSITIVE, NEGATIVE))
-            .withColumn("doc_id", F.coalesce(F.col("feedback_ecid"), F.lit("")))
             .withColumn("label", (F.col("feedback_category") == NEGATIVE).cast("double"))
             .withColumn("text", _text("utterance", "datamodel_name", "lsql")))
     train, test = _split(rows, seed)
@@ -117,12 +117,11 @@ def negative_vote_model(feedback: DataFrame, model_path: str | None = None, seed
     return model, metrics
 
 
-def score_negative_risk(feedback: DataFrame, model: PipelineModel) -> DataFrame:
-    """Each feedback row with p_negative, the predicted thumbs-down chance."""
-    rows = feedback.withColumn("text", _text("utterance", "datamodel_name", "lsql"))
-    from pyspark.ml.functions import vector_to_array
-    scored = model.transform(rows)
+def score_negative_risk(answers: DataFrame, model: PipelineModel) -> DataFrame:
+    """``answers`` (utterance, datamodel_name, lsql and other columns) with
+    p_negative, the predicted thumbs-down chance, in place of the SQL text."""
+    scored = model.transform(answers.withColumn("text", _text("utterance", "datamodel_name", "lsql")))
     return scored.select(
-        "feedback_ecid", "user_id", "utterance", "datamodel_name", "lsql_hash", "feedback_category",
+        *[c for c in answers.columns if c != "lsql"],
         vector_to_array("probability")[1].alias("p_negative"),
         (F.col("prediction") == 1.0).alias("predicted_negative"))

@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from feedlens.functions.feedback import seconds_between, utc_day
 from feedlens.functions.json_fields import event_time, with_document
 from feedlens.operators.sequence import global_row_number
-from feedlens.session import shared_dir
+from feedlens.plans.details import detail_columns
+from feedlens.session import store
 
 INVALID_JSON = "invalid_json"
 BAD_TIME = "bad_time"
 
 
-def classify_documents(raw: DataFrame, payload_col: str = "data") -> DataFrame:
-    """Adds ``problem``: 'invalid_json', 'bad_time' or NULL for a good row."""
+def classify_documents(raw: DataFrame, payload_col: str = "data", keep_document: bool = False) -> DataFrame:
+    """Adds ``problem``: 'invalid_json', 'bad_time' or NULL for a good row; with
+    ``keep_document`` also ``__doc``, the parsed document."""
     parsed = with_document(raw, payload_col)
     problem = (F.when(F.col("__doc").isNull(), F.lit(INVALID_JSON))
                .when(event_time(F.col("__doc")).isNull(), F.lit(BAD_TIME)))
-    return parsed.withColumn("problem", problem).drop("__doc")
+    classified = parsed.withColumn("problem", problem)
+    return classified if keep_document else classified.drop("__doc")
 
 
 def quarantine_bad_documents(raw: DataFrame, payload_col: str = "data") -> DataFrame:
@@ -31,22 +34,30 @@ def quarantine_bad_documents(raw: DataFrame, payload_col: str = "data") -> DataF
 
 def split_quarantine(raw: DataFrame, quarantine_path: str, payload_col: str = "data") -> DataFrame:
     """Write bad rows to a side table at ``quarantine_path`` (appending) and
-    return the good rows, ready for log_details."""
-    shared_dir(raw.sparkSession)
-    classified = classify_documents(raw, payload_col).checkpoint()
-    (classified.where(F.col("problem").isNotNull())
-     .select("doc_id", "source_file", F.col("problem").alias("reason"),
-             F.col(payload_col).alias("data"))
+    return the detail rows of the good ones, from one parse of all."""
+    text = F.col(payload_col)
+    classified = classify_documents(raw, payload_col, keep_document=True)
+    parsed = store(classified.select(
+        "doc_id", *detail_columns(F.col("__doc"), text), "problem",
+        F.when(F.col("problem").isNotNull(), F.struct("source_file", text.alias("data"))).alias("bad")), "classified")
+    (parsed.where(F.col("problem").isNotNull())
+     .select("doc_id", "bad.source_file", F.col("problem").alias("reason"), "bad.data")
      .write.mode("append").parquet(quarantine_path))
-    return classified.where(F.col("problem").isNull()).drop("problem")
+    return parsed.where(F.col("problem").isNull()).drop("problem", "bad")
 
 
 def duplicate_documents(raw: DataFrame) -> DataFrame:
-    """Data strings stored two or more times."""
-    return (raw.groupBy("data")
-            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"),
-                 F.min("doc_id").alias("first_doc_id"))
-            .where(F.col("copies") >= 2))
+    """Data strings stored two or more times.
+
+    Rows are grouped by a hash, so only one text per repeated document is
+    fetched afterwards.
+    """
+    repeated = (raw.groupBy(F.sha2("data", 256).alias("text_hash"))
+                .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"),
+                     F.min("doc_id").alias("first_doc_id"))
+                .where(F.col("copies") >= 2).drop("text_hash"))
+    texts = raw.select(F.col("doc_id").alias("first_doc_id"), "data")
+    return repeated.join(texts, "first_doc_id").select("data", "copies", "files", "first_doc_id")
 
 
 def file_load_audit(raw: DataFrame) -> DataFrame:
@@ -69,13 +80,11 @@ def ingest_latency_by_day(raw: DataFrame) -> DataFrame:
                  (F.max(delay) / F.lit(1_000_000.0)).alias("max_delay_s")))
 
 
-def late_arrivals(raw: DataFrame, details: DataFrame, threshold_seconds: float = 600) -> DataFrame:
-    """Rows whose file was written more than the threshold after the event."""
+def late_arrivals(details: DataFrame, threshold_seconds: float = 600) -> DataFrame:
+    """Rows whose file was written more than the threshold after the event;
+    ``details`` carry the file_time of their raw row."""
     lateness = F.unix_micros("file_time") - F.unix_micros("event_time")
-    joined = (details.select("doc_id", "event_time", "feedback")
-              .where(F.col("event_time").isNotNull())
-              .join(raw.select("doc_id", "file_time"), "doc_id"))
-    return (joined.where(lateness > F.lit(int(threshold_seconds * 1_000_000)))
+    return (details.where(lateness > F.lit(int(threshold_seconds * 1_000_000)))
             .select("doc_id", "event_time", "file_time",
                     (lateness / F.lit(1_000_000.0)).alias("lateness_s"),
                     F.col("feedback").isNotNull().alias("is_vote")))

@@ -122,14 +122,16 @@ def register_views(spark: SparkSession, raw: DataFrame, payload_col: str = "data
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                    version: int) -> DataFrame:
     """Write each result as snapshot ``version`` under ``root/<name>`` and
-    register it as a temporary view of that name.  Returns (table_name,
-    row_count).  Readers of an earlier snapshot are unaffected; the view
-    switches to the new snapshot only once it is complete."""
+    point the catalog view of that name at it.  Returns (table_name, row_count).
+
+    The views outlast the session and are open to others.  A view switches in
+    one step, once its snapshot is complete; readers of an earlier snapshot
+    are unaffected.
+    """
     counts = []
     for name, df in tables.items():
         path = os.path.join(root, name)
         write_snapshot(df, path, version)
-        published = read_latest_snapshot(spark, path)
-        published.createOrReplaceTempView(name)
-        counts.append((name, published.count()))
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}/snapshot={version}`")
+        counts.append((name, read_latest_snapshot(spark, path).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

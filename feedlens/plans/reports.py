@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.operators.sequence import group_row_number
 from feedlens.functions.feedback import (NEGATIVE, POSITIVE, UNKNOWN, normalise_text,
                                          satisfaction, utc_day, utc_hour_of_day,
                                          utc_period_start)
@@ -135,13 +136,12 @@ def pattern_satisfaction(feedback: DataFrame) -> DataFrame:
 def model_pattern_negatives(feedback: DataFrame) -> DataFrame:
     """Thumbs-down per (data model, LSQL hash), ranked within each model.
 
-    The ranking window runs over aggregated rows (one per model and hash),
-    not over votes.
+    The counts of a model with very many patterns are ranked by several tasks.
     """
     agg = (feedback.where((F.col("feedback_category") == NEGATIVE) & F.col("lsql_hash").isNotNull())
            .groupBy("datamodel_name", "lsql_hash").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("datamodel_name").orderBy(F.desc("n"), "lsql_hash")
-    return agg.withColumn("rank", F.row_number().over(w))
+    return (group_row_number(agg, ["datamodel_name"], [-F.col("n"), "lsql_hash"], "rank")
+            .withColumn("rank", F.col("rank").cast("int")))
 
 
 def reason_code_breakdown(feedback: DataFrame) -> DataFrame:
@@ -215,11 +215,9 @@ def lsql_pattern_catalog(sql_with_lsql: DataFrame) -> DataFrame:
 
 def name_variants(details: DataFrame) -> DataFrame:
     """User ids and data model names that differ only in case or spacing."""
-    parts = []
-    for field in ("user_id", "datamodel_name"):
-        parts.append(details.where(F.col(field).isNotNull())
-                     .select(F.lit(field).alias("field"), F.col(field).alias("value")))
-    values = parts[0].unionByName(parts[1])
+    names = [F.struct(F.lit(field).alias("field"), F.col(field).alias("value"))
+             for field in ("user_id", "datamodel_name")]
+    values = details.select(F.inline(F.array(*names))).where(F.col("value").isNotNull())
     per_value = values.groupBy("field", "value").agg(F.count(F.lit(1)).alias("rows"))
     return (per_value.groupBy("field", normalise_text(F.col("value")).alias("name_norm"))
             .agg(F.count(F.lit(1)).alias("variants"), F.sum("rows").alias("rows"))

@@ -6,9 +6,8 @@ small shuffle whatever the data volume.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from feedlens.functions.feedback import NEGATIVE, utc_day
 
 HLL_LG_K = 14          # HLL sketch size: 2**14 registers, ~0.8% standard error
 QUANTILE_ACCURACY = 10_000   # rank error of percentile_approx: 1/accuracy
+ITEMS_TRACKED = 10_000       # counters of the frequent-items sketch
 
 
 def approx_distinct_users_per_day(details: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -40,63 +40,18 @@ def elapsed_time_quantiles(feedback: DataFrame, accuracy: int = QUANTILE_ACCURAC
                     F.col("__q")[1].alias("p90"), F.col("__q")[2].alias("p99")))
 
 
-def heavy_hitters(df: DataFrame, col: str, k: int = 2000) -> DataFrame:
-    """Misra-Gries frequent items of ``col``: (item, n_est, n_total).
+def approx_top_negative_patterns(feedback: DataFrame, support: float = 0.0075,
+                                 tracked: int = ITEMS_TRACKED) -> DataFrame:
+    """LSQL hashes with the most thumbs-down and their estimated counts.
 
-    Each task summarises its rows into at most ``k`` counters; summaries are
-    merged by summing and trimming again.  Every estimate is below the true
-    count by at most N/(k+1), N the number of non-NULL items.
+    Hashes whose estimate reaches ``support`` x N are reported, N the number of
+    thumbs-down with a hash.  With the default sketch size an estimate is off
+    by at most about N / 4,600, so every hash above 1% of N is reported and
+    none below 0.5%.
     """
-    def _misra_gries(counts: pd.DataFrame, k: int) -> pd.DataFrame:
-        # Keep at most k counters: subtract the (k+1)-th largest count from
-        # all and drop those reaching zero (undercounts by <= total/(k+1)).
-        if len(counts) <= k:
-            return counts
-        counts = counts.sort_values("n", ascending=False, kind="mergesort")
-        cut = counts["n"].iloc[k]
-        kept = counts.iloc[:k].copy()
-        kept["n"] = kept["n"] - cut
-        return kept[kept["n"] > 0]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
-        total = 0
-        for b in batches:
-            vc = b[col].dropna().value_counts()
-            total += int(vc.sum())
-            part = pd.DataFrame({"item": vc.index.astype(str), "n": vc.values.astype("int64")})
-            acc = part if acc is None else (
-                pd.concat([acc, part]).groupby("item", as_index=False)["n"].sum())
-            acc = _misra_gries(acc, k)
-        if acc is None:
-            acc = pd.DataFrame({"item": pd.Series([], dtype=str), "n": pd.Series([], dtype="int64")})
-        acc = acc.assign(total=0)
-        # One extra row carries the task's item count.
-        yield pd.concat([acc, pd.DataFrame({"item": [None], "n": [0], "total": [total]})])
-
-    parts = df.select(col).mapInPandas(summarise, "item string, n long, total long")
-    merged = parts.groupBy("item").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    # Merged summary has at most k counters per task; trim to k once more,
-    # as a single small group (bounded by k x tasks rows).
-    def trim(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = int(pdf.loc[pdf["item"].isna(), "total"].sum())
-        items = _misra_gries(pdf.loc[pdf["item"].notna(), ["item", "n"]], k)
-        return items.assign(n_total=total).rename(columns={"n": "n_est"})
-
-    return (merged.withColumn("__g", F.lit(0)).groupBy("__g")
-            .applyInPandas(lambda pdf: trim(pdf.drop(columns="__g")),
-                           "item string, n_est long, n_total long"))
-
-
-def approx_top_negative_patterns(feedback: DataFrame, k: int = 2000,
-                                 support: float = 0.0075) -> DataFrame:
-    """LSQL hashes with the most thumbs-down, from a Misra-Gries summary.
-
-    With k = 2000 counters each estimate is within N/2001 of the true count;
-    hashes whose estimate reaches ``support`` x N are reported, which
-    includes every hash above 1% of N and none below 0.5%.
-    """
-    neg = feedback.where((F.col("feedback_category") == NEGATIVE) & F.col("lsql_hash").isNotNull())
-    hh = heavy_hitters(neg, "lsql_hash", k)
-    return (hh.where(F.col("n_est") >= F.col("n_total") * F.lit(support))
-            .select(F.col("item").alias("lsql_hash"), "n_est"))
+    negative = feedback.where((F.col("feedback_category") == NEGATIVE) & F.col("lsql_hash").isNotNull())
+    # Twice as many items as can reach the support.
+    top = F.expr(f"approx_top_k(lsql_hash, {2 * math.ceil(1 / support)}, {tracked})")
+    return (negative.agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+            .select("n", F.inline("top").alias("lsql_hash", "n_est"))
+            .where(F.col("n_est") >= F.col("n") * F.lit(support)).drop("n"))

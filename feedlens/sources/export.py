@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.sources.files import object_name
+from feedlens.sources.files import object_name, publish_once
 
 BATCH_SECONDS = 60
 BATCH_BYTES = 5000 * 1024
@@ -44,9 +44,14 @@ def export_logs(df: DataFrame, prefix: str, batch_seconds: int = BATCH_SECONDS,
 def export_stream(stream: DataFrame, prefix: str, checkpoint: str,
                   every: str = f"{BATCH_SECONDS} seconds", available_now: bool = False,
                   time_col: str = "received_at") -> StreamingQuery:
-    """Continuously export a log stream; each trigger writes its windows."""
+    """Continuously export a log stream; each trigger writes its windows.
+
+    A batch's files appear together in a folder of its own, so a batch that is
+    repeated after a failure exports no line twice.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        export_logs(batch, prefix, time_col=time_col)
+        publish_once(batch.sparkSession, prefix, f"batch={batch_id}",
+                     lambda folder: export_logs(batch, folder, time_col=time_col))
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()

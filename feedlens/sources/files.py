@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -124,9 +125,22 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def load_exists(spark: SparkSession, table_path: str, load_id: int) -> bool:
-    fs, p = _fs(spark, f"{table_path.rstrip('/')}/load={load_id}")
-    return bool(fs.exists(p))
+def publish_once(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> bool:
+    """Has ``write`` fill a staging folder and renames that to ``folder/name``.
+
+    False, and nothing is written, if the name exists.  Readers see the result
+    completely or not at all, and a repeated attempt adds nothing.
+    """
+    fs, target = _fs(spark, f"{folder.rstrip('/')}/{name}")
+    if fs.exists(target):
+        return False
+    staging = f"{folder.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex}"
+    write(staging)
+    _, source = _fs(spark, staging)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise RuntimeError(f"could not publish {name} in {folder}")
+    return True
 
 
 def write_load(raw_rows: DataFrame, table_path: str, load_id: int) -> bool:
@@ -135,35 +149,14 @@ def write_load(raw_rows: DataFrame, table_path: str, load_id: int) -> bool:
     ``raw_rows`` has the raw columns (doc_id, data, source_file, file_time,
     ingested_at).
     """
-    spark = raw_rows.sparkSession
-    table = table_path.rstrip("/")
-    if load_exists(spark, table, load_id):
-        return False
-    staging = f"{table}/_staging/load={load_id}-{uuid.uuid4().hex}"
-    raw_rows.select(*RAW_COLUMNS).write.parquet(staging)
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, f"{table}/load={load_id}")
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish load {load_id} of {table}")
-    return True
+    return publish_once(raw_rows.sparkSession, table_path, f"load={load_id}",
+                        raw_rows.select(*RAW_COLUMNS).write.parquet)
 
 
 def write_snapshot(df: DataFrame, table_path: str, version: int) -> bool:
-    """Publish ``df`` as snapshot ``version`` of a table (staging + rename);
-    False if that snapshot already exists."""
-    spark = df.sparkSession
-    table = table_path.rstrip("/")
-    fs, dst = _fs(spark, f"{table}/snapshot={version}")
-    if fs.exists(dst):
-        return False
-    staging = f"{table}/_staging/snapshot={version}-{uuid.uuid4().hex}"
-    df.write.parquet(staging)
-    _, src = _fs(spark, staging)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish snapshot {version} of {table}")
-    return True
+    """Publish ``df`` as snapshot ``version`` of a table; False if that
+    snapshot already exists."""
+    return publish_once(df.sparkSession, table_path, f"snapshot={version}", df.write.parquet)
 
 
 def read_latest_snapshot(spark: SparkSession, table_path: str) -> DataFrame:

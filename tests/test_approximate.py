@@ -1,13 +1,14 @@
 """Sketch-based answers checked against exact counts."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from feedlens import jobs
 from feedlens.functions.feedback import utc_day
 from feedlens.plans.details import log_details
-from feedlens.plans.sketches import elapsed_time_quantiles, heavy_hitters
+from feedlens.plans.sketches import approx_top_negative_patterns, elapsed_time_quantiles
 from feedlens.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -37,18 +38,18 @@ def test_quantile_rank_bounds(spark):
             assert ranks and min(abs(rank - q * n) for rank in ranks) <= 0.01 * n + 1
 
 
-def test_heavy_hitter_guarantees(spark):
+def test_top_negative_patterns_guarantees(spark):
     rnd = random.Random(2)
-    items = [f"h{int(rnd.paretovariate(1.2))}" for _ in range(20000)]
-    df = spark.createDataFrame([(x,) for x in items], "lsql_hash string").repartition(6)
-    est = {r.item: (r.n_est, r.n_total) for r in heavy_hitters(df, "lsql_hash", k=50).collect()}
-    n = len(items)
-    exact = {}
-    for x in items:
-        exact[x] = exact.get(x, 0) + 1
-    for item, (n_est, total) in est.items():
-        assert total == n
-        assert exact[item] - n / 51 * 6 <= n_est <= exact[item]
-    for item, c in exact.items():
-        if c > n / 51 * 6:
-            assert item in est
+    items = [f"h{int(rnd.paretovariate(0.6))}" for _ in range(60_000)] + [f"rare{i}" for i in range(20_000)]
+    rows = [("negative", x) for x in items] + [("positive", "h1"), ("negative", None)]
+    df = spark.createDataFrame(rows, "feedback_category string, lsql_hash string").repartition(6)
+    got = {r.lsql_hash: r.n_est for r in approx_top_negative_patterns(df).collect()}
+    exact, n = Counter(items), len(items)
+    assert len(exact) > 10_000
+    assert {x for x, c in exact.items() if c >= 0.01 * n} <= set(got)
+    for x, estimate in got.items():
+        assert exact[x] >= 0.005 * n and abs(estimate - exact[x]) <= 0.001 * n
+
+
+def test_no_negative_patterns(spark):
+    assert approx_top_negative_patterns(spark.createDataFrame([], "feedback_category string, lsql_hash string")).count() == 0

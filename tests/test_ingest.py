@@ -5,6 +5,7 @@ import gzip
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedlens.plans.details import log_details
@@ -107,3 +108,18 @@ def test_export_round_trip(spark):
     assert sum('"l2"' in r.data for r in out) == 2
     assert all('"l3"' not in x for v in by_file.values() if any('"l1"' in y for y in v) for x in v)
     assert any("msg é 😀" in r.data and '"compartmentid"' not in r.data for r in out)
+
+
+def test_repeated_export_batch_adds_nothing(spark, tmp_path):
+    from feedlens.sources.files import publish_once
+    target, written = str(tmp_path / "out"), spark.range(5)
+
+    def stopped(folder):
+        written.write.parquet(folder)
+        raise OSError("stopped")
+
+    with pytest.raises(OSError):
+        publish_once(spark, target, "batch=0", stopped)
+    assert publish_once(spark, target, "batch=0", written.write.parquet)
+    assert not publish_once(spark, target, "batch=0", written.write.parquet)
+    assert spark.read.option("recursiveFileLookup", "true").parquet(target).count() == 5

@@ -58,17 +58,16 @@ def test_interval_join_brute_force(spark):
     assert got == sorted(want, key=lambda x: (x[0], x[1] or ""))
 
 
-def test_first_per_group_matches_window(spark):
+def test_second_row_per_group(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice(["x", "y", None]), rnd.choice([None, 1, 2, 3]), rnd.choice([None, "p", "q"]),
              rnd.choice([None, 5, 6]), i) for i in range(200)]
     df = spark.createDataFrame(rows, "g string, a int, b string, c int, id int")
     order = [("a", False), ("b", True), ("c", False), ("id", True)]
-    got = {r.g: r.id for r in first_per_group(df, ["g"], order, ["id"], count_as="n").collect()}
-    w = Window.partitionBy("g").orderBy(F.desc_nulls_last("a"), F.asc_nulls_last("b"),
-                                        F.desc_nulls_last("c"), F.asc_nulls_last("id"))
-    want = {r.g: r.id for r in df.withColumn("rn", F.row_number().over(w)).where("rn = 1").collect()}
-    assert got == want
+    got = {r.g: r.id for r in first_per_group(df, ["g"], order, n=2).where("place = 2").collect()}
+    last = lambda v, sign=1: (v is None, 0 if v is None else sign * v)
+    place = lambda r: (last(r[1], -1), r[2] is None, r[2] or "", last(r[3], -1), r[4])
+    assert got == {g: sorted((r for r in rows if r[0] == g), key=place)[1][4] for g in ("x", "y", None)}
 
 
 def test_row_numbers(spark):

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedlens.plans.details import log_details
@@ -99,3 +100,19 @@ def test_matches_python_parse_on_odd_table(spark):
         row = got[r["doc_id"]]
         for col in ("message", "user_id", "feedback", "ecid"):
             assert row[col] == (want or {}).get(col), (r["doc_id"], col)
+
+
+def test_numbers_come_back_as_written(spark):
+    base = '{"userId":9,"data":{"userId":7.5,"additionalDetails":{"userId" : %s}}}'
+    written = ["1.0", "12.50", "1e3", "-0.10", "42", "7.5"]
+    got = _details(spark, [base % v for v in written])
+    assert [got[i]["user_id"] for i in range(1, 7)] == written
+
+
+def test_strict_mode_fails_on_bad_documents(spark):
+    good = ['{"data":{"message":"m"}}', doc(time="2024-01-01T10:00:00Z", message="m")]
+    assert log_details(raw_of(spark, good), strict=True).count() == 2
+    # Deliberately broken documents, made up for the test.
+    for bad in ('{bad', doc(time="yesterday")):
+        with pytest.raises(Exception, match="bad document, doc_id 3"):
+            log_details(raw_of(spark, [*good, bad]), strict=True).count()

@@ -105,12 +105,16 @@ def test_file_load_audit_brute_force(spark):
         assert g.invalid_json == sum(_python_reference(r.data) is None for r in rows)
 
 
-def test_negative_vote_scores_every_row(spark, tmp_path):
+def test_risk_model_learns_what_is_disliked(spark, tmp_path):
     from feedlens.plans.prediction import negative_vote_model, read_metrics, score_negative_risk
-    feedback = jobs._feedback(spark, data_dir("sf0.01"), with_ecid=True).checkpoint()
-    model, metrics = negative_vote_model(feedback, str(tmp_path / "risk"))
-    assert 0.0 <= metrics["holdout_auc"] <= 1.0
+    # Made-up votes: answers on "margin" are mostly disliked.
+    rows = [(f"{'margin' if i % 2 else 'revenue'} of region {i % 97}", "sales", f"SELECT {i}",
+             "negative" if (i % 2 == 1) != (i % 10 == 0) else "positive") for i in range(1500)]
+    votes = spark.createDataFrame(rows, "utterance string, datamodel_name string, lsql string, feedback_category string")
+    model, metrics = negative_vote_model(votes, str(tmp_path / "risk"))
+    assert metrics["holdout_auc"] > 0.8
     assert read_metrics(spark, str(tmp_path / "risk")) == metrics
-    scored = score_negative_risk(feedback, model)
-    assert scored.count() == feedback.count()
-    assert scored.where((F.col("p_negative") < 0) | (F.col("p_negative") > 1)).count() == 0
+    answers = spark.createDataFrame([(1, "margin", None, None), (2, "revenue", "sales", "SELECT 1")],
+                                    "id int, utterance string, datamodel_name string, lsql string")
+    risk = {r.id: r.p_negative for r in score_negative_risk(answers, model).collect()}
+    assert 0 <= risk[2] < 0.5 < risk[1] <= 1

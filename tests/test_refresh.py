@@ -72,3 +72,12 @@ def test_views_and_published_tables(spark):
     assert counts["feedback_with_lsql"] == n_view
     assert counts["log_details"] == raw.count()
     assert spark.table("feedback_analysis").count() == counts["feedback_analysis"]
+
+
+def test_published_tables_are_open_to_other_sessions(spark, tmp_path):
+    from feedlens.plans.refresh import publish_tables
+    for version in (1, 2):
+        counts = publish_tables(spark, {"published_check": spark.range(10 * version)}, str(tmp_path), version)
+        assert [tuple(r) for r in counts.collect()] == [("published_check", 10 * version)]
+        assert spark.newSession().table("published_check").count() == 10 * version
+    spark.sql("DROP VIEW published_check")
