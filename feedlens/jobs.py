@@ -14,7 +14,9 @@ from feedlens.plans import details as det
 from feedlens.plans import feedback as fb
 from feedlens.plans import drilldown as drill
 from feedlens.plans import exchanges
+from feedlens.plans import field_catalog
 from feedlens.plans import prediction as pred
+from feedlens.plans import question_tuning as tuning
 from feedlens.plans import raw_audit as audit
 from feedlens.plans import reports as rep
 from feedlens.plans import similar_utterances as sim
@@ -256,6 +258,10 @@ def quarantine_bad_documents(spark, data_dir):
     return spark.read.schema("doc_id BIGINT, source_file STRING, reason STRING, data STRING").parquet(side)
 
 
+def document_field_catalog(spark, data_dir):
+    return field_catalog.document_field_catalog(_raw(spark, data_dir))
+
+
 def duplicate_documents(spark, data_dir):
     return audit.duplicate_documents(_raw(spark, data_dir))
 
@@ -322,6 +328,14 @@ def negative_utterance_groups(spark, data_dir):
     return sim.negative_utterance_groups(_feedback(spark, data_dir))
 
 
+def closest_liked_answer(spark, data_dir):
+    return tuning.closest_liked_answer(_feedback(spark, data_dir))
+
+
+def synonym_candidates(spark, data_dir):
+    return tuning.synonym_candidates(_feedback(spark, data_dir))
+
+
 def _negative_votes_for_training(details):
     votes = fb.vote_rows(details).where(F.col("feedback_category") == "negative")
     sql = fb.latest_sql_match(votes.select("doc_id", "user_id", "feedback_time"), details)
