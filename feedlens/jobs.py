@@ -403,6 +403,19 @@ def append_raw(spark, data_dir):
     return table.select("data", "source_file", "file_time")
 
 
+def strict_ingest(spark, data_dir):
+    """Appends the new files to a new version of the raw table, but nothing of
+    a file with an unreadable document; returns what became of each file."""
+    raw = _raw(spark, data_dir)
+    new_files = files.files_created_after(read_table(spark, data_dir, BUCKET_OBJECTS), cursor_time(spark, data_dir))
+    pending = read_table(spark, data_dir, PENDING_LINES).dropDuplicates(["object_name", "line_no"])
+    report, lines = audit.accept_whole_files(new_files, files.pending_as_lines(pending, new_files))
+    top = raw.agg(F.max("doc_id")).first()[0] or 0
+    new = files.number_rows(lines, top).withColumn("ingested_at", F.current_timestamp())
+    store(raw.unionByName(new.select(*raw.columns)), "raw-table")
+    return report
+
+
 def upsert_raw_by_entry_id(spark, data_dir):
     """Raw table unique by entry id after merging the pending lines."""
     pending = read_table(spark, data_dir, PENDING_LINES).where(~F.col("line").rlike(files.BLANK_LINE))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.feedback import seconds_between, utc_day
-from feedlens.functions.json_fields import event_time, with_document
+from feedlens.functions.json_fields import TIME_PATH, event_time, json_scalar, with_document
 from feedlens.operators.sequence import global_row_number
 from feedlens.plans.details import detail_columns
 from feedlens.session import store
@@ -46,6 +46,30 @@ def split_quarantine(raw: DataFrame, quarantine_path: str, payload_col: str = "d
     return parsed.where(F.col("problem").isNull()).drop("problem", "bad")
 
 
+def accept_whole_files(new_files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Refuses each new file that has a bad line: invalid JSON, or a time that
+    cannot be read (no time at all is not bad).
+
+    ``lines`` has data, source_file, file_time and line_no.  Returns a report
+    with one row per new file (accepted, rows to append, first bad line and
+    its reason) and the lines of the accepted files.
+    """
+    document = F.col("__doc")
+    unreadable = json_scalar(document, TIME_PATH).isNotNull() & event_time(document).isNull()
+    reason = F.when(document.isNull(), F.lit(INVALID_JSON)).when(unreadable, F.lit(BAD_TIME))
+    checked = store(with_document(lines, "data").select(*lines.columns, reason.alias("reason")), "checked-lines")
+    found = (checked.groupBy(F.col("source_file").alias("object_name"))
+             .agg(F.count(F.lit(1)).alias("n"),
+                  F.min(F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason"))).alias("bad")))
+    accepted = F.col("bad").isNull()
+    report = store(new_files.select("object_name").join(found, "object_name", "left").select(
+        "object_name", accepted.alias("accepted"),
+        F.when(accepted, F.coalesce("n", F.lit(0))).otherwise(0).cast("long").alias("n_rows"),
+        F.col("bad.line_no").alias("bad_line_no"), F.col("bad.reason").alias("reason")), "file-report")
+    refused = report.where(~F.col("accepted")).select(F.col("object_name").alias("source_file"))
+    return report, checked.drop("reason").join(refused, "source_file", "left_anti").select(*lines.columns)
+
+
 def duplicate_documents(raw: DataFrame) -> DataFrame:
     """Data strings stored two or more times.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlens.plans.details import log_details
 from feedlens.plans.feedback import feedback_analysis, feedback_with_lsql
-from feedlens.plans.raw_audit import ingest_progress
+from feedlens.plans.raw_audit import accept_whole_files, ingest_progress
 from feedlens.sources import export, files
 from feedlens.streaming import ingest
 from tests.helpers import base_exchange, doc
@@ -81,6 +81,24 @@ def test_cursor_run_and_files_since_boundary(spark):
     assert progress.files_loaded == 1
 
 
+def test_files_with_bad_lines_are_refused_whole(spark):
+    # Made-up lines, some broken on purpose.
+    time = dt.datetime(2024, 1, 1)
+    good, untimed, odd_time = doc(time="2024-01-01T10:00:00Z"), doc(message="m"), doc(time="yesterday")
+    by_file = {"good": [good, untimed, doc(time="")], "time": [good, odd_time, '{"broken": '],
+               "json": ["[1]", odd_time], "empty": []}
+    lines = spark.createDataFrame([(text, name, time, i + 1) for name, texts in by_file.items()
+                                   for i, text in enumerate(texts)],
+                                  "data string, source_file string, file_time timestamp, line_no int")
+    listing = spark.createDataFrame([(name,) for name in by_file], "object_name string")
+    report, kept = accept_whole_files(listing, lines)
+    assert {tuple(r) for r in report.collect()} == {
+        ("good", True, 3, None, None), ("time", False, 0, 2, "bad_time"),
+        ("json", False, 0, 1, "invalid_json"), ("empty", True, 0, None, None)}
+    assert sorted((r.source_file, r.line_no, r.data) for r in kept.collect()) == [
+        ("good", i + 1, text) for i, text in enumerate(by_file["good"])]
+
+
 def test_empty_raw_progress_is_epoch(spark):
     empty = spark.createDataFrame([], "doc_id bigint, source_file string, file_time timestamp")
     row = ingest_progress(empty).select(F.unix_micros("last_processed_time"), "files_loaded").first()
