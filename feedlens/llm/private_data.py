@@ -135,6 +135,11 @@ def disclosing_words(found: DataFrame, docs: DataFrame, disclosure: float = DISC
     return near.join(telling, ["value", "word"], "left_semi").select("doc_id", "text_key", "start", "end").distinct()
 
 
+def _same_row(text_key: Column) -> Column:
+    """Rows agree with (_id, _key); a missing doc_id is an id like any other."""
+    return F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key == F.col("_key"))
+
+
 def find_private_data(docs: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, text_key (a hash of the
     text), base (spans by pattern) and terms (start, end of disclosing words).
@@ -149,9 +154,10 @@ def find_private_data(docs: DataFrame, disclosure: float = DISCLOSURE, support:
         w["word"].alias("word")))))
     found = store(marked.select("doc_id", "text_key", "base", near.alias("near")), "findings")
     with_data = found.where(F.size("near") > 0)
-    terms = (disclosing_words(with_data, plain, disclosure, support).groupBy("doc_id", "text_key")
+    terms = (disclosing_words(with_data, plain, disclosure, support)
+             .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
              .agg(F.collect_list(F.struct("start", "end")).alias("terms")))
-    return (found.drop("near").join(terms, ["doc_id", "text_key"], "left")
+    return (found.drop("near").join(terms, _same_row(F.col("text_key")), "left").drop("_id", "_key")
             .withColumn("terms", F.coalesce("terms", F.array().cast("array<struct<start:int,end:int>>"))))
 
 
@@ -186,7 +192,7 @@ def sanitise(docs: DataFrame, disclosure: float = DISCLOSURE, support: int = SUP
     rest = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     clean = F.aggregate("_spans", rest, cover, lambda acc: F.concat(acc["out"], F.substring(
         F.col("text"), acc["at"] + 1, F.char_length("text"))))
-    out = (docs.join(found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    out = (docs.join(found, _same_row(F.xxhash64("text")), "left")
            .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), F.col("n_chars")))

@@ -136,6 +136,15 @@ def test_words_that_disclose_a_value_go_with_it(spark):
     assert all(out[i].text == rows[i][1] for i in range(5, 61))
 
 
+def test_rows_without_doc_id_are_cleaned(spark):
+    # Made-up addresses and a made-up name that occurs only beside one of them.
+    rows = [(None, f"note {i} from Quorvane at q@host.example") for i in range(5)] + [(None, "mail r@host.example")]
+    rows += [(i, f"note {i} from somebody at home with mail") for i in range(60)]
+    out = [r.text for r in private_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    want = [f"note {i} from [TERM] at [EMAIL]" for i in range(5)] + ["mail [EMAIL]"] + [r[1] for r in rows[6:]]
+    assert sorted(out) == sorted(want)
+
+
 def test_section_counts_add_up(docs, none):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     cuts = F.array(F.lit(3), F.lit(None), F.lit(-1), F.lit(11), F.lit(10 ** 6))
