@@ -1,11 +1,12 @@
 """Mixing sources to target shares with a low-discrepancy schedule.
 
-The mix is a sequence of slots of equally many words.  Slot t looks at the
-van der Corput point of t (its binary digits mirrored behind the point) on
-the line of cumulative target shares and draws from the source it falls into,
-so every stretch of the mix is close to the targets, not only the whole.  A
-source's r-th slot takes the r-th block of its documents in shuffled order
-and starts over when they are used up.
+The targets of all sources, laid end to end, form a line that is cut into
+slots of equally many words.  The mix reads them in van der Corput order: slot
+t is the piece whose number has the binary digits of t mirrored.  So every
+stretch of the mix is close to the targets, not only the whole.  A piece across
+the border of two sources holds words of both, hence each source gives exactly
+its target, however small.  A source's slots take its documents in shuffled
+order, one after the other, and start over when they are used up.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from feedlens.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-# The schedule has 2^SLOT_BITS slots at any corpus size.
+# Words of a slot; slots grow where there would be more than 2^SLOT_BITS.
+SLOT_WORDS = 256
 SLOT_BITS = 18
 # Documents whose shuffled order one task works out.
 BUCKET_ROWS = 4_000
@@ -50,34 +52,43 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
             .select("source", "source_size", "target"))
 
 
-def mixing_schedule(targets: DataFrame) -> DataFrame:
-    """The mix slot by slot: slot, source, first_word, n_words.
+def _given(target: Column) -> Column:
+    """Whole words for a target."""
+    return F.round(target).cast("long")
 
-    first_word counts on through the source's repeats.  A source's last slot
-    is cut where it would exceed MOST_REPEATS rounds.
+
+def slot_size(total: int) -> tuple[int, int]:
+    """(binary digits of the slot numbers, words of a slot) for a mix of ``total`` words."""
+    bits = max(1, min(SLOT_BITS, (total // SLOT_WORDS).bit_length()))
+    return bits, max(1, -(-total // 2 ** bits))
+
+
+def mixing_schedule(targets: DataFrame, bits: int, width: int) -> DataFrame:
+    """The mix slot by slot: slot, source, offset, first_word, n_words.
+
+    offset is where the source's words begin in the slot; first_word counts on
+    through the source's repeats.
     """
-    slots = 2 ** SLOT_BITS
-    everyone = Window.partitionBy()
-    upto = F.sum("target").over(Window.orderBy(F.col("source").asc_nulls_last())
-                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("target").over(everyone)
-    shares = (targets.where("target > 0")
-              .withColumn("words", F.sum("source_size").over(everyone).cast("decimal(38,0)"))
-              .withColumn("from", F.ceil(slots * (upto - F.col("target")) / total))
-              .withColumn("to", F.least(F.ceil(slots * upto / total), F.lit(slots)))
-              .where(F.col("from") < F.col("to")))
-    points = shares.withColumn("point", F.explode(F.sequence(F.col("from"), F.col("to") - 1)))
-    mirrored = F.conv(F.reverse(F.lpad(F.bin("point"), SLOT_BITS, "0")), 2, 10).cast("long")
-    rank = F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1
-    edge = lambda r: F.least(F.floor(r * F.col("words") / slots).cast("long"), MOST_REPEATS * F.col("source_size"))
-    return (points.withColumn("slot", mirrored).withColumn("rank", rank)
-            .select("slot", "source", edge(F.col("rank")).alias("first_word"),
-                    (edge(F.col("rank") + 1) - edge(F.col("rank"))).alias("n_words")))
-
-
-def _placed(docs: DataFrame, seed: int) -> DataFrame:
+    given = _given(F.col("target"))
+    upto = F.sum(given).over(Window.orderBy(F.col("source").asc_nulls_last())
+                             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    line = targets.select("source", given.alias("given"), upto.alias("to")).where("given > 0")
+    start = F.col("to") - F.col("given")
+    pieces = line.select("source", start.alias("from"), "to", F.explode(F.sequence(
+        F.floor(start / width), F.floor((F.col("to") - 1) / width))).alias("piece"))
+    begin = F.greatest("from", F.col("piece") * width)
+    mirrored = F.conv(F.reverse(F.lpad(F.bin("piece"), bits, "0")), 2, 10).cast("long")
+    slots = pieces.select(mirrored.alias("slot"), "source", (begin - F.col("piece") * width).alias("offset"),
+                          (F.least("to", (F.col("piece") + 1) * width) - begin).alias("n_words"))
+    before = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    return slots.withColumn("first_word", F.coalesce(F.sum("n_words").over(before), F.lit(0)))
+
+
+def _placed(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, int]:
     """``docs`` with _mix: size, source_size, target, given (words the mix takes
-    from the source) and start (the document's first word in the shuffled source)."""
+    from the source) and start (the document's first word in the shuffled source);
+    the schedule, each slot once for every block of ``width`` words of its source
+    that it touches; and the width."""
     size = word_count(F.col("text"))
     turn = F.xxhash64("doc_id", F.lit(seed))
     sizes = store(docs.select("source", turn.alias("turn"), size.alias("size")), "sizes")
@@ -88,60 +99,91 @@ def _placed(docs: DataFrame, seed: int) -> DataFrame:
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
     targets = store(source_targets(parts.groupBy("source").agg(F.sum("n").alias("source_size"))), "targets")
-    given = mixing_schedule(targets).groupBy("source").agg(F.sum("n_words").alias("given"))
-    facts = (targets.alias("t").join(given.alias("g"), F.col("t.source").eqNullSafe(F.col("g.source")), "left")
-             .join(parts.alias("p"), F.col("t.source").eqNullSafe(F.col("p.source")))
+    facts = (targets.alias("t").join(parts.alias("p"), F.col("t.source").eqNullSafe(F.col("p.source")))
              .select(F.col("t.source").alias("_source"), F.col("p.bucket").alias("_bucket"),
-                     F.struct("source_size", "target", F.coalesce("given", F.lit(0)).alias("given"),
-                              "before").alias("_facts")))
+                     F.struct("source_size", "target", _given(F.col("target")).alias("given"), "before").alias("_facts")))
     order = (Window.partitionBy("source", "_bucket").orderBy("_turn", "doc_id", "_size")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = (docs.withColumn("_turn", turn).withColumn("_size", size).withColumn("_bucket", bucket(F.col("_turn")))
               .withColumn("_upto", F.sum("_size").over(order)))
     start = F.col("_facts.before") + F.col("_upto") - F.col("_size")
-    return (placed.withColumnRenamed("_bucket", "_own")
-            .join(facts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_own") == F.col("_bucket")))
-            .withColumn("_mix", F.struct(F.col("_size").alias("size"), "_facts.source_size", "_facts.target",
-                                         "_facts.given", start.alias("start")))
-            .drop("_turn", "_size", "_own", "_upto", "_source", "_bucket", "_facts"))
-
-
-def _taken(mix: Column) -> Column:
-    """Words of a document that lie in the first ``given`` words of its
-    source's endless repetition."""
-    rounds = F.when(mix["source_size"] > 0, F.floor(mix["given"] / mix["source_size"])).otherwise(0)
-    rest = mix["given"] - rounds * mix["source_size"]
-    return (rounds * mix["size"]
-            + F.greatest(F.lit(0), F.least(mix["size"], rest - mix["start"]))).cast("long")
+    placed = (placed.withColumnRenamed("_bucket", "_own")
+              .join(facts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_own") == F.col("_bucket")))
+              .withColumn("_mix", F.struct(F.col("_size").alias("size"), "_facts.source_size", "_facts.target",
+                                           "_facts.given", start.alias("start")))
+              .drop("_turn", "_size", "_own", "_upto", "_source", "_bucket", "_facts"))
+    bits, width = slot_size(targets.agg(F.sum(_given(F.col("target")))).first()[0] or 0)
+    slots = store(mixing_schedule(targets, bits, width), "schedule")
+    last = F.col("first_word") + F.col("n_words") - 1
+    slots = slots.select(F.struct("slot", "offset", "first_word", "n_words").alias("_slot"), F.col("source").alias("_source"),
+                         F.explode(F.sequence(F.floor(F.col("first_word") / width), F.floor(last / width))).alias("_block"))
+    return placed, slots, width
 
 
 def mixing_amounts(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Per document: doc_id, size, source_size, target, taken (in words).
+    """Per document: doc_id, size, source_size, target, taken (in words) and
+    places, its pieces in the mix: slot, offset in the slot, first_word in the
+    document, n_words.  All pieces by slot and offset are the mix.
 
     ``docs`` needs doc_id, text and source.  NULL is a source of its own;
     NULL and blank texts have size 0 and give nothing; repeated rows count
     each on their own.  The order within a source depends on doc_id and
     ``seed`` alone, so reruns agree.  An empty table gives no row.
     """
-    placed = _placed(docs.select("doc_id", "text", "source"), seed)
-    return placed.select("doc_id", "_mix.size", "_mix.source_size", "_mix.target", _taken(F.col("_mix")).alias("taken"))
+    placed, slots, width = _placed(docs.select("doc_id", "text", "source"), seed)
+    placed = store(placed.select("doc_id", "source", "_mix.*"), "placed")
+    facts = ["doc_id", "size", "source_size", "target"]
+    reached = (F.col("size") > 0) & (F.col("start") < F.col("given"))
+    rounds = F.floor((F.col("given") - 1 - F.col("start")) / F.col("source_size"))
+    ranges = (placed.where(reached).withColumn("round", F.explode(F.sequence(F.lit(0).cast("long"), rounds)))
+              .withColumn("begin", F.col("start") + F.col("round") * F.col("source_size"))
+              .withColumn("end", F.least(F.col("begin") + F.col("size"), "given"))
+              .withColumn("block", F.explode(F.sequence(F.floor(F.col("begin") / width), F.floor((F.col("end") - 1) / width)))))
+    slot = F.col("_slot")
+    first = F.greatest("begin", slot["first_word"])
+    n_words = F.least("end", slot["first_word"] + slot["n_words"]) - first
+    # A document and a slot may share two blocks; their first common word lies in one.
+    pieces = (ranges.join(slots, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
+              .where((n_words > 0) & (F.floor(first / width) == F.col("block")))
+              .select(*facts, "source", "start", F.struct(
+                  slot["slot"].alias("slot"), (slot["offset"] + first - slot["first_word"]).alias("offset"),
+                  (first - F.col("begin")).alias("first_word"), n_words.alias("n_words")).alias("piece")))
+    # Documents with words begin at different words of their source.
+    taken = (pieces.groupBy(*facts, "source", "start")
+             .agg(F.sum("piece.n_words").alias("taken"), F.array_sort(F.collect_list("piece")).alias("places"))
+             .select(*facts, "taken", "places"))
+    nothing = F.array().cast("array<struct<slot:long,offset:long,first_word:long,n_words:long>>")
+    return taken.unionByName(placed.where(~F.coalesce(reached, F.lit(False))).select(
+        *facts, F.lit(0).cast("long").alias("taken"), nothing.alias("places")))
 
 
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus in whole documents, with the columns of ``docs``.
+    """The mixed corpus in whole documents, in the order of the mix, with the
+    columns of ``docs``.
 
     A document comes once for every round of its source that the mix has
-    begun before the document's middle word; those the mix does not reach are
-    left out.  Documents without words add nothing to any share and stay once.
+    begun before the document's middle word, and stands in the slot of that
+    word; those the mix does not reach are left out.  Documents without words add nothing to any share and stay once.
     """
+    placed, slots, width = _placed(docs, seed)
     mix = F.col("_mix")
-    middle = mix["start"] + mix["size"] / 2
-    copies = F.when(mix["size"] == 0, F.lit(1)).otherwise(
-        F.greatest(F.lit(0), F.ceil((mix["given"] - middle) / mix["source_size"]))).cast("int")
-    return (_placed(docs, seed).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
+    middle = mix["start"] + F.floor(mix["size"] / 2)
+    copies = F.when(mix["size"] == 0, F.lit(1)).otherwise(F.greatest(
+        F.lit(0), F.ceil((mix["given"] - middle) / mix["source_size"]))).cast("int")
+    word = F.least(middle + F.col("_round") * mix["source_size"], mix["given"] - 1)
+    # Documents without words belong to no block and go to a slot by chance.
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(2 ** SLOT_BITS))
+    rows = (placed.withColumn("_round", F.explode(F.slice(F.array(*map(F.lit, range(MOST_REPEATS))), 1, copies)))
+            .withColumn("_word", F.when(mix["size"] > 0, word))
+            .withColumn("_at", F.coalesce(F.floor(F.col("_word") / width), -1 - chance)))
+    slot = F.col("_slot")
+    outside = (F.col("_word") < slot["first_word"]) | (F.col("_word") >= slot["first_word"] + slot["n_words"])
+    place = F.col("source").eqNullSafe(F.col("_source")) & (F.col("_at") == F.col("_block")) & ~outside
+    return (rows.join(slots, place, "left")
+            .orderBy(F.coalesce(slot["slot"], chance), slot["offset"] + F.col("_word") - slot["first_word"], "doc_id")
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that a mix of all documents takes from each of them."""
+    """Words that a mix of all documents takes from each of them, and where they stand in it."""
     return mixing_amounts(read_table(spark, data_dir, "documents"))

@@ -182,6 +182,20 @@ def test_mixing_meets_targets(docs, none):
     assert mixing.mixing_amounts(none).count() == 0
 
 
+def test_every_stretch_of_the_mix_is_close_to_the_targets(spark):
+    rows = [(i, "word " * (20 + i % 50), "abc"[i % 3]) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mixing_amounts(docs).collect()
+    mix = sorted((p.slot, p.offset, p.n_words, r.doc_id, p.first_word) for r in got for p in r.places)
+    assert all(a[0] < b[0] or a[1] + a[2] == b[1] for a, b in zip(mix, mix[1:]))
+    assert all(sum(p.n_words for p in r.places) == r.taken for r in got)
+    order = [r.doc_id for r in mixing.mix_documents(docs).collect()]
+    for sources in ([s for m in mix for s in [rows[m[3]][2]] * m[2]], [s for i in order for s in [rows[i][2]] * rows[i][1].count("w")]):
+        for k in range(4):
+            part = sources[k * len(sources) // 4: (k + 1) * len(sources) // 4]
+            assert [part.count(s) / len(part) for s in "abc"] == pytest.approx([5 / 8, 2 / 8, 1 / 8], abs=0.05)
+
+
 def test_targets_stop_at_three_times_a_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), (None, 490), ("c", 0)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
