@@ -53,8 +53,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
 
 
 def _given(target: Column) -> Column:
-    """Whole words for a target."""
-    return F.round(target).cast("long")
+    """Whole words for a target; a source with any target gives one at least."""
+    return F.when(target > 0, F.greatest(F.lit(1), F.round(target))).otherwise(0).cast("long")
 
 
 def slot_size(total: int) -> tuple[int, int]:
@@ -163,13 +163,14 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     A document comes once for every round of its source that the mix has
     begun before the document's middle word, and stands in the slot of that
-    word; those the mix does not reach are left out.  Documents without words add nothing to any share and stay once.
+    word; those the mix does not reach are left out, but each source keeps its
+    first.  Documents without words add nothing to any share and stay once.
     """
     placed, slots, width = _placed(docs, seed)
     mix = F.col("_mix")
     middle = mix["start"] + F.floor(mix["size"] / 2)
     copies = F.when(mix["size"] == 0, F.lit(1)).otherwise(F.greatest(
-        F.lit(0), F.ceil((mix["given"] - middle) / mix["source_size"]))).cast("int")
+        F.when(mix["start"] == 0, 1).otherwise(0), F.ceil((mix["given"] - middle) / mix["source_size"]))).cast("int")
     word = F.least(middle + F.col("_round") * mix["source_size"], mix["given"] - 1)
     # Documents without words belong to no block and go to a slot by chance.
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(2 ** SLOT_BITS))

@@ -196,6 +196,13 @@ def test_every_stretch_of_the_mix_is_close_to_the_targets(spark):
             assert [part.count(s) / len(part) for s in "abc"] == pytest.approx([5 / 8, 2 / 8, 1 / 8], abs=0.05)
 
 
+def test_small_sources_stay_in_the_mix(spark):
+    rows = [(0, "few words here", "tiny"), (1, "word " * 3_000_000, "large")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.taken for r in mixing.mixing_amounts(docs).collect()} == {0: 9, 1: 2_999_994}
+    assert sorted(r.doc_id for r in mixing.mix_documents(docs).collect()) == [0, 0, 0, 1]
+
+
 def test_targets_stop_at_three_times_a_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), (None, 490), ("c", 0)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
