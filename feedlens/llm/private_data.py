@@ -1,15 +1,17 @@
 """Finding and removing personal data, and the words that give it away.
 
 Four patterns find e-mail addresses, IP addresses, payment card numbers and
-phone numbers.  Then the corpus tells which words reveal one of these values:
-for a value v and a word w that stands near it, pointwise mutual information
-log(N n(v,w) / n(v) n(w)), divided by the information of v itself, log(N / n(v)),
-is 1 if w occurs in no document without v.  Words above a threshold disclose
-v and are removed with it.  A word must stand near the value in several
-different texts before its counts mean anything.
-
-All steps are DataFrame operations; values and their neighbours are grouped
-with partial aggregation, so a value that a third of all documents repeat is
+phone numbers.  Then the corpus tells which words reveal one of these values,
+or the group it belongs to: the domain of an address, a network, a card's
+issuer, a phone's area.  For such an entity v and a word w anywhere in the same
+text, pointwise mutual information log(N n(v,w) / n(v) n(w)), divided by the
+information of v itself, log(N / n(v)), is 1 if w occurs in no document
+without v.  Words above a threshold disclose v and are removed wherever they
+stand.  A word must share several different texts with v, and more than
+chance would bring together, before its counts mean anything.
+
+All steps are DataFrame operations; entities and words are counted with
+partial aggregation, so a value that a third of all documents repeat is
 summed up before it is shuffled.
 """
 
@@ -34,11 +36,11 @@ SMALL_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 
-# Characters on each side of a value whose words are weighed.
-CONTEXT = 80
-# Different texts in which a word must stand near a value.
+WORD = r"[\p{L}\p{M}]+"
+
+# Different texts that a word must share with an entity.
 SUPPORT = 3
-# Share of a value's information that a word may give away.
+# Share of an entity's information that a word may give away.
 DISCLOSURE = 0.9
 
 _SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
@@ -59,7 +61,7 @@ def _passes_luhn(value: Column) -> Column:
     return bound(F.reverse(_digits(value)), total)
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """All matches of a pattern as (start, end, value), in code points."""
 
     def locate(found: Column) -> Column:
@@ -95,44 +97,53 @@ def base_spans(text: Column) -> Column:
         kind(3, PHONE, "+", lambda v: F.length(_digits(v)).between(9, 15))))
 
 
-def _neighbours(text: Column, span: Column) -> Column:
-    """Words that stand whole within CONTEXT characters of a span."""
-    left = F.greatest(F.lit(0), span["start"] - CONTEXT)
-    word = r"(?<![\p{L}\p{M}])[\p{L}\p{M}]{4,}+"
+def _replaced(text: Column, spans: Column, names: Column) -> Column:
+    """``text`` with every span replaced by the name of its kind."""
+    def cover(acc: Column, s: Column) -> Column:
+        kept = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
+        put = F.concat(acc["out"], kept, F.get(names, s["kind"]))
+        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
+                        F.when(s["start"] >= acc["at"], put).otherwise(acc["out"]).alias("out"))
+
+    rest = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.aggregate(spans, rest, cover, lambda acc: F.concat(acc["out"], F.substring(
+        text, acc["at"] + 1, F.char_length(text))))
+
 
-    def side(begin: Column, size: Column) -> Column:
-        found = F.transform(matches(F.substring(text, begin + 1, size), word), lambda m: F.struct(
-            (m["start"] + begin).alias("start"), (m["end"] + begin).alias("end"), F.lower(m["value"]).alias("word")))
-        # A word that touches the far edge may be cut off.
-        return F.filter(found, lambda m: ((m["start"] > left) | (m["start"] == 0))
-                        & ((m["end"] < span["end"] + CONTEXT) | (m["end"] == F.char_length(text))))
+def _entities(base: Column) -> Column:
+    """Hashes of the values found and of the groups they belong to."""
+    def group(s: Column) -> Column:
+        return (F.when(s["kind"] == 0, F.lower(F.substring_index(s["value"], "@", -1)))
+                .when(s["kind"] == 1, F.substring_index(s["value"], ".", 3))
+                .when(s["kind"] == 2, F.substring(_digits(s["value"]), 1, 6))
+                .otherwise(F.substring(_digits(s["value"]), 1, 4)))
 
-    return F.concat(side(left, span["start"] - left), side(span["end"], F.lit(CONTEXT)))
+    return F.array_distinct(F.flatten(F.transform(base, lambda s: F.array(
+        F.xxhash64(s["kind"], s["value"]), F.xxhash64(s["kind"], F.lit("group"), group(s))))))
 
 
-def disclosing_words(found: DataFrame, docs: DataFrame, disclosure: float = DISCLOSURE,
-                     support: int = SUPPORT) -> DataFrame:
-    """(doc_id, text_key, start, end) of words that reveal a value near them.
+def disclosing_words(found: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
+    """(word) in lower case: all words that reveal an entity.
 
-    ``found`` has doc_id, text_key and near: (value, start, end, word) of
-    every neighbour.
+    ``found`` has, per document, text_key, entities and words (each once).
     """
-    near = found.select("doc_id", "text_key", F.explode("near").alias("n")).select("doc_id", "text_key", "n.*")
-    together = near.groupBy("value", "word", "doc_id", "text_key").agg(F.lit(1).alias("one"))
-    texts = together.select("value", "word", "text_key").distinct().groupBy("value", "word").agg(
-        F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= support)
-    both = together.groupBy("value", "word").agg(F.count(F.lit(1)).alias("both")).join(texts, ["value", "word"])
-    values = together.select("value", "doc_id", "text_key").distinct().groupBy("value").agg(
-        F.count(F.lit(1)).alias("with_value"))
-    pairs = store(both.join(values, "value"), "pairs")
-    own = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{M}]{4,}+"), F.lit(0)))
-    counts = docs.select(F.explode(own).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
-    everything = docs.count()
-    information = F.log(F.lit(float(everything)) / F.col("with_value"))
-    shared = F.log(F.lit(float(everything)) * F.col("both") / (F.col("with_value") * F.col("with_word")))
-    telling = (pairs.join(counts, "word").where((information > 0) & (shared >= disclosure * information))
-               .select("value", "word"))
-    return near.join(telling, ["value", "word"], "left_semi").select("doc_id", "text_key", "start", "end").distinct()
+    lower = F.explode(F.array_distinct(F.transform("words", F.lower))).alias("word")
+    held = store(found.where(F.size("entities") > 0).groupBy("text_key").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("entities").alias("entities"), F.first("words").alias("words")), "held")
+    each = held.select("copies", "words", F.explode("entities").alias("entity"))
+    recurring = (each.groupBy("entity").agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("with_entity"))
+                 .where(F.col("texts") >= support).select("entity", "with_entity"))
+    everything = float(max(1, found.count()))
+    information = F.log(F.lit(everything) / F.col("with_entity"))
+    # By chance, all n texts with a word have the entity with probability
+    # exp(-n * information); that must be rarer than one in N^2.
+    pairs = (each.join(recurring, "entity").select("entity", "with_entity", "copies", lower)
+             .groupBy("entity", "with_entity", "word").agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("both"))
+             .where((F.col("texts") >= support) & (F.col("texts") * information >= 2 * F.log(F.lit(everything)))))
+    counts = found.select(lower).groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
+    shared = F.log(F.lit(everything) * F.col("both") / (F.col("with_entity") * F.col("with_word")))
+    return (pairs.join(counts, "word").where((information > 0) & (shared >= disclosure * information))
+            .select("word").distinct())
 
 
 def _same_row(text_key: Column) -> Column:
@@ -147,18 +158,27 @@ def find_private_data(docs: DataFrame, disclosure: float = DISCLOSURE, support:
     NULL texts count as empty and have no spans.  Repeated rows each get
     their spans; a text copied many times counts once as support.
     """
-    plain = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = plain.withColumn("text_key", F.xxhash64("text")).withColumn("base", base_spans(F.col("text")))
-    near = F.flatten(F.transform("base", lambda s: F.transform(_neighbours(F.col("text"), s), lambda w: F.struct(
-        F.xxhash64(s["kind"], s["value"]).alias("value"), w["start"].alias("start"), w["end"].alias("end"),
-        w["word"].alias("word")))))
-    found = store(marked.select("doc_id", "text_key", "base", near.alias("near")), "findings")
-    with_data = found.where(F.size("near") > 0)
-    terms = (disclosing_words(with_data, plain, disclosure, support)
-             .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-             .agg(F.collect_list(F.struct("start", "end")).alias("terms")))
-    return (found.drop("near").join(terms, _same_row(F.col("text_key")), "left").drop("_id", "_key")
-            .withColumn("terms", F.coalesce("terms", F.array().cast("array<struct<start:int,end:int>>"))))
+    plain = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+             .withColumn("text_key", F.xxhash64("text")))
+    marked = plain.withColumn("base", base_spans(F.col("text")))
+    blanks = F.array(*[F.lit(" ") for _ in KINDS])
+    outside = F.when(F.size("base") > 0, _replaced(F.col("text"), F.col("base"), blanks)).otherwise(F.col("text"))
+    found = store(marked.select("doc_id", "text_key", "base", _entities(F.col("base")).alias("entities"), F.array_distinct(
+        F.regexp_extract_all(outside, F.lit(WORD), F.lit(0))).alias("words")), "findings")
+    telling = store(disclosing_words(found, disclosure, support), "telling")
+    # The telling words of each document as it writes them, then their places.
+    own = (found.select("doc_id", "text_key", F.explode("words").alias("written"))
+           .join(telling, F.lower("written") == F.col("word"), "left_semi")
+           .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+           .agg(F.array_join(F.collect_set("written"), "|").alias("written")))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}])(?:"), F.col("written"), F.lit(r")(?![\p{L}\p{M}])"))
+    terms = (plain.join(own, _same_row(F.col("text_key"))).dropDuplicates(["_id", "_key"])
+             .select("_id", "_key", matches(F.col("text"), pattern).alias("terms")))
+    free = F.filter("terms", lambda t: ~F.exists("base", lambda b: (t["start"] < b["end"]) & (b["start"] < t["end"])))
+    places = F.transform(free, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end")))
+    return (found.join(terms, _same_row(F.col("text_key")), "left")
+            .select("doc_id", "text_key", "base",
+                    F.coalesce(places, F.array().cast("array<struct<start:int,end:int>>")).alias("terms")))
 
 
 def _all_spans(base: Column, terms: Column) -> Column:
@@ -183,15 +203,7 @@ def sanitise(docs: DataFrame, disclosure: float = DISCLOSURE, support: int = SUP
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), _all_spans(F.col("base"), F.col("terms")).alias("_spans"))
         .where(F.size("_spans") > 0).dropDuplicates(["_id", "_key"]))
 
-    def cover(acc: Column, s: Column) -> Column:
-        kept = F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"])
-        put = F.concat(acc["out"], kept, F.get(names, s["kind"]))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= acc["at"], put).otherwise(acc["out"]).alias("out"))
-
-    rest = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("_spans", rest, cover, lambda acc: F.concat(acc["out"], F.substring(
-        F.col("text"), acc["at"] + 1, F.char_length("text"))))
+    clean = _replaced(F.col("text"), F.col("_spans"), names)
     out = (docs.join(found, _same_row(F.xxhash64("text")), "left")
            .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)))
     if "n_chars" in docs.columns:

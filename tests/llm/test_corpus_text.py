@@ -136,6 +136,15 @@ def test_words_that_disclose_a_value_go_with_it(spark):
     assert all(out[i].text == rows[i][1] for i in range(5, 61))
 
 
+def test_words_that_disclose_a_domain_go_wherever_they_stand(spark):
+    # Made-up names beside made-up addresses that never recur, and one far from any.
+    rows = [(i, f"Quorvane and Bex wrote {'so much ' * 40}to a{i}@host.example") for i in range(6)]
+    rows += [(i, "somebody and others wrote so much to nobody") for i in range(6, 90)] + [(90, "so much, QUORVANE")]
+    out = {r.doc_id: r.text for r in private_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[0] == f"[TERM] and [TERM] wrote {'so much ' * 40}to [EMAIL]"
+    assert out[90] == "so much, [TERM]" and all(out[i] == rows[i][1] for i in range(6, 90))
+
+
 def test_rows_without_doc_id_are_cleaned(spark):
     # Made-up addresses and a made-up name that occurs only beside one of them.
     rows = [(None, f"note {i} from Quorvane at q@host.example") for i in range(5)] + [(None, "mail r@host.example")]
