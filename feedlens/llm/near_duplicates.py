@@ -5,8 +5,8 @@ splits the documents again and again on one minwise token that the node
 itself picks, so two sets of similarity s stay together through d levels
 with probability s^d.  Nodes that have become small are compared
 exhaustively on the full sets; larger ones are split further, and what is
-still large at the deepest level is compared block by block.  Independent
-trees repeat this until a pair at the threshold is missed with a probability
+still large at the deepest level is compared block by block.  Trees with
+minwise tokens of their own, so independent ones, repeat this until a pair of similarity 0.8 is missed with a probability
 below 0.001 (see ``recall``).
 
 Identical sets are joined first and take part once, so thousands of copies
@@ -29,10 +29,11 @@ from feedlens.operators.components import connected_components
 from feedlens.session import store
 from feedlens.sources.tables import read_table
 
-TREES = 16
+TREES = 24
 FIRST_DEPTH = 3
 LAST_DEPTH = 6
-TOKENS = 64
+# Minwise tokens among which a node picks, for each tree and level.
+TOKENS = 2
 NODE_LIMIT = 1000
 
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, paths array<array<long>>"
@@ -47,14 +48,15 @@ def _paths(sets: list[np.ndarray]) -> np.ndarray:
     """Node ids of non-empty sets, shape (sets, trees, compared depths)."""
     flat = np.concatenate(sets)
     begin = np.concatenate(([0], np.cumsum([len(s) for s in sets])[:-1]))
-    odd = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
+    odd = mix(np.arange(1, TREES * LAST_DEPTH * TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
     minwise = np.stack([np.minimum.reduceat(mix(flat * k), begin) for k in odd], axis=1)
     out = np.empty((len(sets), TREES, LAST_DEPTH - FIRST_DEPTH + 1), np.uint64)
     rows = np.arange(len(sets))
     for tree in range(TREES):
         node = np.full(len(sets), mix(np.array([tree + 1000], np.uint64))[0])
         for depth in range(1, LAST_DEPTH + 1):
-            token = (node % np.uint64(TOKENS)).astype(np.int64)
+            own = (tree * LAST_DEPTH + depth - 1) * TOKENS
+            token = own + (node % np.uint64(TOKENS)).astype(np.int64)
             node = mix(node ^ mix(minwise[rows, token] + np.uint64(depth)))
             if depth >= FIRST_DEPTH:
                 out[:, tree, depth - FIRST_DEPTH] = node

@@ -70,6 +70,15 @@ def test_missed_pairs_are_rare():
     assert near_duplicates.recall(0.85, near_duplicates.LAST_DEPTH) > 0.999
 
 
+def test_few_sampled_pairs_never_meet():
+    rng = np.random.default_rng(3)
+    pairs = 10_000
+    drawn = rng.integers(0, 2 ** 63, (pairs, 50), dtype=np.uint64)
+    # 40 of 50 in common: similarity 0.8.
+    left, right = (near_duplicates._paths(list(drawn[:, cut])) for cut in (slice(0, 45), slice(5, 50)))
+    assert (left[:, :, -1] != right[:, :, -1]).all(axis=1).mean() < 0.002
+
+
 def test_packing_round_trip(docs, none):
     rows = packing.pack_documents(docs, TOKENIZER, capacity=64, with_ids=True).collect()
     tokenizer, texts = Tokenizer.from_file(TOKENIZER), {r.doc_id: r.text for r in docs.collect()}
