@@ -35,8 +35,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each near-duplicate group,
-    and one row of each doc_id."""
-    kept = _without(docs, near_duplicate_groups(docs).where(~F.col("kept")))
+    linked from 80 % similarity, and one row of each doc_id."""
+    kept = _without(docs, near_duplicate_groups(docs, percent=80).where(~F.col("kept")))
     row = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
     return kept.withColumn("_row", row).dropDuplicates(["_row"]).drop("_row")
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from feedlens.llm import (fingerprints, mixing, near_duplicates, packing, private_data, quality, section_tokens,
                           sharding, toxicity)
 
@@ -79,6 +80,14 @@ def test_few_sampled_pairs_never_meet():
     assert (left[:, :, -1] != right[:, :, -1]).all(axis=1).mean() < 0.002
 
 
+def test_pipeline_drops_copies_from_80_percent(spark):
+    words = [f"w{i}" for i in range(104)]
+    # 90 of 110 shingles in common.
+    rows = [(0, " ".join(words)), (1, " ".join(words[:94] + [f"x{i}" for i in range(10)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0]
+
+
 def test_packing_round_trip(docs, none):
     rows = packing.pack_documents(docs, TOKENIZER, capacity=64, with_ids=True).collect()
     tokenizer, texts = Tokenizer.from_file(TOKENIZER), {r.doc_id: r.text for r in docs.collect()}
