@@ -5,13 +5,16 @@ it.  It is posted in the inverted files of its nearest pivots; a query reads
 the files of its own nearest ones, ranks what it finds there by footrule
 distance (how far pivots have moved between the two orders) and compares the
 best of them exactly.
+
+Equal vectors are one entry of the index, which stands for the smallest ids
+among them, so copies neither crowd out others nor each other.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.session import store
@@ -47,7 +50,14 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, pivots: int = PIV
     non-finite components take no part.  Of fewer than k candidates all are
     returned.  Vectors of another length than the pivots' are left out.
     """
-    usable = store(_usable(vectors), "vectors")
+    every_row = store(_usable(vectors), "vectors")
+    # No result needs more than the k + 1 smallest ids of equal vectors.
+    copy = F.row_number().over(Window.partitionBy("v").orderBy("vec_id"))
+    groups = (every_row.distinct().withColumn("copy", copy).where(F.col("copy") <= k + 1)
+              .groupBy("v").agg(F.min("vec_id").alias("vec_id"), F.collect_list("vec_id").alias("copies")))
+    usable = store(groups, "groups")
+    members = store(every_row.where(is_query).join(usable.select("v", F.col("vec_id").alias("entry")), "v")
+                    .select("vec_id", "entry"), "members")
     # A bounded sample: ``pivots`` rows reach the Spark driver.
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("v").collect()
     schema = "query_id long, rank int, vec_id long, score double"
@@ -69,9 +79,10 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, pivots: int = PIV
             yield pd.DataFrame({"vec_id": pdf["vec_id"].to_numpy(), "v": [x.tobytes() for x in v],
                                 "place": [p.tobytes() for p in place], "near": list(near[:, :read].astype(np.int32))})
 
-    ordered = store(usable.mapInPandas(order, "vec_id long, v binary, place binary, near array<int>"), "orders")
+    ordered = store(usable.select("vec_id", "v").mapInPandas(order, "vec_id long, v binary, place binary, near array<int>"), "orders")
     postings = ordered.withColumn("pivot", F.explode(F.slice("near", 1, posted)))
-    queries = ordered.where(is_query).withColumn("pivot", F.explode("near"))
+    asked = members.select(F.col("entry").alias("vec_id")).distinct()
+    queries = store(ordered.join(asked, "vec_id", "left_semi"), "queries").withColumn("pivot", F.explode("near"))
     blocks = lambda df: {r[0]: 1 + r[1] // BLOCK_ROWS for r in df.groupBy("pivot").count().collect()}
     rows, asks = blocks(postings), blocks(queries)  # one number per pivot
     number = lambda found: F.coalesce(F.get(F.array(*[F.lit(found.get(p, 1)) for p in range(n)]), F.col("pivot")), F.lit(1))
@@ -91,18 +102,21 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, pivots: int = PIV
             for query, v, place in zip(asked["vec_id"], asked["v"], asked["place"]):
                 moved = np.abs(places - np.frombuffer(place, kind).astype(np.int16)).sum(axis=1, dtype=np.int32)
                 best = np.argpartition(moved, most - 1)[:most]
-                best = best[ids[best] != query]
                 score = np.einsum("ij,j->i", vectors[best], np.frombuffer(v, np.float64))
-                top = np.lexsort((ids[best], -score))[:k]
+                top = np.lexsort((ids[best], -score))[:k + 1]
                 out.append(pd.DataFrame({"query_id": query, "vec_id": ids[best][top], "score": score[top]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     keys = ["pivot", "row_block", "query_block"]
     found = (queries.groupBy(*keys).cogroup(postings.groupBy(*keys))
              .applyInPandas(search, "query_id long, vec_id long, score double"))
-    best = F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("far"), "vec_id")))
-    return (found.groupBy("query_id").agg(F.slice(best, 1, k).alias("best"))
-            .select("query_id", F.posexplode("best").alias("at", "b"))
+    copies = usable.select("vec_id", F.explode("copies").alias("id"))
+    best = F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("far"), F.col("id").alias("vec_id"))))
+    lists = (found.join(copies, "vec_id").groupBy(F.col("query_id").alias("entry"))
+             .agg(F.slice(best, 1, k + 1).alias("best")))
+    others = F.slice(F.filter("best", lambda b: b["vec_id"] != F.col("query_id")), 1, k)
+    return (members.select(F.col("vec_id").alias("query_id"), "entry").join(lists, "entry")
+            .select("query_id", F.posexplode(others).alias("at", "b"))
             .select("query_id", (F.col("at") + 1).alias("rank"), F.col("b.vec_id").alias("vec_id"),
                     (-F.col("b.far")).alias("score")))
 

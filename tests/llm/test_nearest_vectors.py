@@ -33,3 +33,13 @@ def test_odd_vectors_take_no_part(spark):
     got = nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).orderBy("rank").collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 1.0), (0, 2, 7, 1.0), (0, 3, 8, -1.0)]
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_of_many_copies_the_smallest_ids_are_found(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, [1.0, 0.0, 0.0], "x") for i in range(3000)]
+    rows += [(3000 + i, v.tolist(), "x") for i, v in enumerate(rng.normal(size=(300, 3)) * 0.1)]
+    rng.shuffle(rows := np.array(rows, object))
+    table = spark.createDataFrame([(int(a), list(b), c) for a, b, c in rows], SCHEMA)
+    got = nearest_vectors(table, F.col("vec_id").isin(5, 2000)).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in got] == [i for i in range(21) if i != 5] + list(range(20))
