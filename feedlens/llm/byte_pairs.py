@@ -17,6 +17,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from feedlens.sources.tables import read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters split at a time, and characters of pieces that a worker remembers.
 PART_CHARS = 1_000_000
-KNOWN_CHARS = 5_000_000
+KNOWN_CHARS = 8_000_000
 # Rows of a batch that are encoded or decoded at a time.
 ROWS = 500
 
@@ -49,14 +50,14 @@ class RankQueue:
     """Positions in buckets by rank; gives out the bucket of the lowest rank."""
 
     def __init__(self, ranks: int) -> None:
-        self._buckets: list[list[int]] = [[] for _ in range(ranks)]
+        self.buckets: list[list[int]] = [[] for _ in range(ranks)]
         self._levels = []
         while ranks > 1 or not self._levels:
             ranks = -(-ranks // 64)
             self._levels.append([0] * ranks)
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets[rank]
+        bucket = self.buckets[rank]
         bucket.append(position)
         if len(bucket) == 1:
             for level in self._levels:
@@ -74,8 +75,8 @@ class RankQueue:
             if not word:
                 return None
             rank = rank << 6 | (word & -word).bit_length() - 1
-        positions = sorted(self._buckets[rank])
-        self._buckets[rank] = []
+        positions = sorted(self.buckets[rank])
+        self.buckets[rank] = []
         at = rank
         for level in self._levels:
             at, bit = at >> 6, at & 63
@@ -96,20 +97,24 @@ class PieceIds(dict):
         # Ranks of all pairs of bytes, -1 for those that don't join.
         self._pairs = np.array([ranks.get(bytes((a, b)), -1) for a in range(256) for b in range(256)])
 
-    def of(self, pieces: list[str]) -> np.ndarray:
-        """The ids of all ``pieces`` in order."""
+    def learn(self, pieces: list[str]) -> None:
+        """Makes sure that all ``pieces`` are known."""
         if self._chars > KNOWN_CHARS:
             self.clear()
             self._chars = 0
         new = [piece for piece in set(pieces) if piece not in self]
         self._chars += sum(map(len, new))
         self.update(zip(new, self._merged([piece.encode() for piece in new])))
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
+
+    def of(self, pieces: list[str]) -> bytes:
+        """The ids of known ``pieces`` in order."""
+        return b"".join(map(self.__getitem__, pieces))
 
     def _merged(self, pieces: list[bytes]) -> Iterator[bytes]:
         """Ids of each piece.  All pieces merge at once, one after the other in
         one linked list; none merges across a beginning."""
         ranks, queue, data = self._ranks, self._queue, b"".join(pieces)
+        buckets = queue.buckets
         n = len(data)
         starts = np.cumsum([0, *map(len, pieces)])
         begins = np.zeros(n + 1, np.int8)
@@ -122,8 +127,8 @@ class PieceIds(dict):
         edges = np.flatnonzero(np.diff(first[order], prepend=-1))
         for rank, positions in zip(first[order[edges]].tolist(), np.split(order, edges)[1:]):
             if rank >= 0:
-                for at in positions.tolist():
-                    queue.push(rank, at)
+                queue.push(rank, int(positions[0]))
+                buckets[rank].extend(positions[1:].tolist())
         joined, begins = array("q", first.tobytes()), begins.tobytes()
         while found := queue.pop():
             rank, positions = found
@@ -144,7 +149,10 @@ class PieceIds(dict):
                     new = -1 if begins[middle] else ranks.get(data[i: after[middle]], -1)
                     joined[i] = new
                     if new >= 0:
-                        queue.push(new, i)
+                        if buckets[new]:
+                            buckets[new].append(i)
+                        else:
+                            queue.push(new, i)
                         if new < lowest:
                             lowest = new
         parts, at = [], 0
@@ -173,9 +181,25 @@ def text_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[at:]
 
 
-def encode_text(text: str, known: PieceIds) -> np.ndarray:
-    """Token ids of a whole text."""
-    return np.concatenate([known.of(_SPLIT.findall(part)) for part in text_parts(text)])
+def encode_texts(texts: list[str], known: PieceIds) -> Iterator[np.ndarray]:
+    """Token ids of each text.  Short texts are worked on together, long ones in parts."""
+    waiting: list[list[str]] = []
+    chars = 0
+    for text in texts:
+        if chars + len(text) > PART_CHARS:
+            yield from _encoded(waiting, known)
+            waiting, chars = [], 0
+        if len(text) > PART_CHARS:
+            yield np.concatenate([ids for part in text_parts(text) for ids in _encoded([_SPLIT.findall(part)], known)])
+        else:
+            waiting.append(_SPLIT.findall(text))
+            chars += len(text)
+    yield from _encoded(waiting, known)
+
+
+def _encoded(texts: list[list[str]], known: PieceIds) -> Iterator[np.ndarray]:
+    known.learn(list(chain.from_iterable(texts)))
+    return (np.frombuffer(known.of(pieces), np.int32) for pieces in texts)
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -190,7 +214,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS):
                 part = batch.slice(first, ROWS)
-                ids = [encode_text(text or "", known) for text in part.column(1).to_pylist()]
+                ids = list(encode_texts([text or "" for text in part.column(1).to_pylist()], known))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
@@ -200,10 +224,11 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Adds ``data``, the bytes that the ids stand for, to rows of (doc_id, ids)."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in read_ranks(vocabulary).items()}
+        table = np.array([tokens.get(rank, b"") for rank in range(max(tokens) + 1)], object)
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS):
                 part = batch.slice(first, ROWS)
-                data = [b"".join(map(tokens.__getitem__, ids.values.tolist() if ids.is_valid else [])) for ids in part.column(1)]
+                data = [b"".join(table[ids.values.to_numpy()]) if ids.is_valid else b"" for ids in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(data, pa.binary())], names=["doc_id", "ids", "data"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, data binary")

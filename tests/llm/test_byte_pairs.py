@@ -16,14 +16,17 @@ def encoding():
     return tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT, mergeable_ranks=byte_pairs.read_ranks(VOCABULARY), special_tokens={})
 
 
-def test_any_text_encodes_as_the_library_does(encoding):
+def test_any_text_encodes_as_the_library_does(encoding, monkeypatch):
     rnd = random.Random(3)
     characters = "ab st' \n\t\r\x1c\x1f\x85\xa0　éé1²!.-ß中\U0001f642‍\x00dremvl"
     known = byte_pairs.PieceIds(byte_pairs.read_ranks(VOCABULARY))
     texts = ["".join(rnd.choice(characters) for _ in range(rnd.randint(0, 20))) for _ in range(5000)]
     # Pieces without a break, where repeats make many equal pairs overlap.
     texts += ["a" * n for n in range(40)] + ["ab" * 999 + "a" * 777, "x<|endoftext|>y", "".join(rnd.choices("ab", k=5000))]
-    assert all(byte_pairs.encode_text(t, known).tolist() == encoding.encode_ordinary(t) for t in texts)
+    for size in (1_000_000, 300):
+        monkeypatch.setattr(byte_pairs, "PART_CHARS", size)
+        monkeypatch.setattr(byte_pairs.text_parts, "__defaults__", (size,))
+        assert [ids.tolist() for ids in byte_pairs.encode_texts(texts, known)] == encoding.encode_ordinary_batch(texts)
 
 
 def test_parts_of_a_long_text_split_as_the_whole(encoding):
