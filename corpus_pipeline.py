@@ -17,7 +17,7 @@ from feedlens.llm.mixing import mix_documents
 from feedlens.llm.near_duplicates import near_duplicate_groups
 from feedlens.llm.packing import pack_documents
 from feedlens.llm.private_data import sanitise
-from feedlens.llm.toxicity import fit_toxicity, score_toxicity
+from feedlens.llm.toxicity import fit_toxicity, without_toxic
 from feedlens.session import store
 from feedlens.sources.tables import read_table
 
@@ -29,16 +29,14 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose text is more likely toxic than not."""
-    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, score_toxicity(docs, model).where("score >= 0.5"))
+    return without_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each near-duplicate group,
-    linked from 80 % similarity, and one row of each doc_id."""
+    linked from 80 % similarity, and one of the rows that repeat a doc_id and its text."""
     kept = _without(docs, near_duplicate_groups(docs, percent=80).where(~F.col("kept")))
-    row = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
-    return kept.withColumn("_row", row).dropDuplicates(["_row"]).drop("_row")
+    return kept.withColumn("_row", F.xxhash64("doc_id", "text")).dropDuplicates(["_row"]).drop("_row")
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

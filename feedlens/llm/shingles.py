@@ -100,8 +100,8 @@ def shingle_sets(texts: pa.Array, hasher: WordHasher, n: int = WORDS_PER_SHINGLE
     return out
 
 
-def text_buffers(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The UTF-8 bytes of consecutive texts, about CHUNK_BYTES at a time.
+def text_buffers(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The UTF-8 bytes of consecutive texts, about ``size`` at a time.
 
     Yields (bytes, begins): text k of the piece lies at begins[k], followed
     by one space that keeps words of neighbours apart.  NULL counts as empty.
@@ -114,7 +114,7 @@ def text_buffers(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data = np.frombuffer(buffer, np.uint8) if buffer is not None and buffer.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         last = min(last, len(texts))
         sizes = np.diff(offsets[first: last + 1])
         begins = np.concatenate(([0], np.cumsum(sizes + 1)))

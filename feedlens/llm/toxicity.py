@@ -34,6 +34,8 @@ TOXIC_SHARE = 0.7
 BEGINNINGS = (4, 5, 6, 7, 8)
 NEIGHBOURS = 15
 BLOCK = 64
+# Bytes of text whose terms are hashed at a time; every one takes about 60 of memory.
+PIECE_BYTES = 500_000
 
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[97:123] = _IN_WORD[48:58] = _IN_WORD[128:] = True
@@ -41,7 +43,7 @@ _IN_WORD[97:123] = _IN_WORD[48:58] = _IN_WORD[128:] = True
 
 def text_terms(texts: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
     """Per text the hashes of its words and of their beginnings, with repeats."""
-    for data, begins in text_buffers(pc.utf8_lower(texts)):
+    for data, begins in text_buffers(pc.utf8_lower(texts), PIECE_BYTES):
         inside = _IN_WORD[data]
         edge = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).view(np.int8)))
         start, end = edge[0::2], edge[1::2]
@@ -225,6 +227,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         score, "doc_id long, score double, evidence array<struct<doc_id:long,cosine:double,toxic:int>>")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, all columns as they are."""
+    text = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(t)[0] < threshold for t in text_terms(batch.column(text), hasher)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")

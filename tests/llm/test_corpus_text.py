@@ -88,6 +88,12 @@ def test_pipeline_drops_copies_from_80_percent(spark):
     assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0]
 
 
+def test_pipeline_keeps_texts_that_share_a_doc_id(spark):
+    rows = [(1, "one text"), (1, "one text"), (1, "quite another"), (None, "no id"), (None, "no id"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()), key=str) == sorted(set(rows), key=str)
+
+
 def test_packing_round_trip(docs, none):
     rows = packing.pack_documents(docs, TOKENIZER, capacity=64, with_ids=True).collect()
     tokenizer, texts = Tokenizer.from_file(TOKENIZER), {r.doc_id: r.text for r in docs.collect()}
@@ -283,6 +289,10 @@ def test_labels_are_learnt(spark, none):
     scored = toxicity.score_toxicity(docs, model).withColumnRenamed("score", "bad").join(quality.score_quality(docs, good), "doc_id")
     for r in scored.join(table, "doc_id").where("doc_id >= 300").collect():
         assert (r.bad >= 0.5, r.score >= 0.5) == (r.toxic == 1, r.quality == 1)
+    # Rows without a doc_id are judged like others, and other columns pass through.
+    unnamed = table.where("doc_id >= 300").withColumn("doc_id", F.lit(None).cast("long")).withColumn("score", F.lit("x"))
+    left = toxicity.without_toxic(unnamed, model)
+    assert left.columns == unnamed.columns and sorted(left.collect(), key=str) == sorted(unnamed.where("toxic = 0").collect(), key=str)
     odd = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string")
     for df in (toxicity.score_toxicity(odd, model), quality.score_quality(odd, good)):
         assert all(0 <= r.score <= 1 for r in df.collect()) and df.count() == len(ODD_TEXTS)
