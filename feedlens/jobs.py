@@ -22,6 +22,7 @@ from feedlens.plans import reports as rep
 from feedlens.plans import similar_utterances as sim
 from feedlens.plans import sketches as sk
 from feedlens.plans import refresh
+from feedlens.plans import views
 from feedlens.session import ensure_utc, new_work_path, shared_dir, store
 from feedlens.sources import export, files
 from feedlens.sources import raw_merge as merge
@@ -522,6 +523,17 @@ def refresh_feedback_tables(spark, data_dir):
     }, root, 1)
 
 
+def feedback_views(spark, data_dir):
+    """Stores the raw table, creates the lasting views over it, appends the
+    pending lines; returns what another session then reads by name."""
+    root = new_work_path(spark, "viewed-raw")
+    files.write_load(_raw(spark, data_dir), root, 0)
+    views.create_feedback_views(spark, root)
+    new = _new_raw_rows(spark, data_dir).withColumn("ingested_at", F.current_timestamp())
+    files.write_load(new, root, 1)
+    return spark.newSession().table("feedback_with_lsql")
+
+
 def end_to_end_feedback(spark, data_dir):
     """Export the live stream to files, land them with the checkpointed
     stream ingest, publish the three feedback tables; returns

@@ -39,7 +39,7 @@ def trace_feedback(details: DataFrame, exact: bool = False, prefix_length: int =
     """
     trace = _trace_rows(details, exact, prefix_length)
     numbered = group_row_number(trace, VOTE_KEYS, ["event_time", "ecid", "message", "doc_id"], "step")
-    return numbered.select(*VOTE_KEYS, "step", "event_time", "ecid", "message")
+    return numbered.select(*VOTE_KEYS, F.col("step").cast("int"), "event_time", "ecid", "message")
 
 
 # Step order of a trace; doc_id makes it total, so repeated documents are

@@ -1,7 +1,7 @@
 """Log files under an object-store prefix: listing, reading, raw-table loads.
 
 Files are newline-delimited JSON, plain or gzip (chosen by the ``.gz``
-extension).  Lines are split on ``\\n`` only, so a trailing carriage return
+extension, or by content where names cannot be trusted).  Lines are split on ``\\n`` only, so a trailing carriage return
 stays part of the document; empty or white-space-only lines are dropped.
 
 Raw-table layout: a parquet dataset whose loads are sub-folders
@@ -13,10 +13,13 @@ id (after a crash) a no-op, which is what exactly-once ingest needs.
 
 from __future__ import annotations
 
+import gzip
+import io
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ from feedlens.sources.tables import utc_datetime
 RAW_COLUMNS = ["doc_id", "data", "source_file", "file_time", "ingested_at"]
 BLANK_LINE = r"^\s*$"
 ID_BLOCK_BITS = 40
+# Bytes of lines taken from a file at a time.
+LINES_BYTES = 4_000_000
 EPOCH = "1970-01-01 00:00:00"
 
 
@@ -82,8 +87,41 @@ def read_logs(spark: SparkSession, prefix: str, listing: DataFrame | None = None
         reader = (reader.option("modifiedAfter", _whole_second(modified_after))
                   .option("timeZone", "UTC"))
     lines = _lines(reader.text(prefix), prefix)
-    if listing is None:
-        return lines
+    return lines if listing is None else _with_created(lines, listing)
+
+
+GZIP_MARK = b"\x1f\x8b"
+
+
+def _content_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(path, modificationTime, content) of files to one row per line."""
+    for batch in batches:
+        for path, time, content in zip(batch.column(0), batch.column(1), batch.column(2)):
+            held = io.BytesIO(content.as_buffer())
+            opened = gzip.GzipFile(fileobj=held) if content.as_buffer()[:2].to_pybytes() == GZIP_MARK else held
+            while lines := opened.readlines(LINES_BYTES):
+                text = pa.array([line.removesuffix(b"\n").decode("utf-8", "replace") for line in lines])
+                yield pa.RecordBatch.from_arrays([text, pa.repeat(path, len(lines)), pa.repeat(time, len(lines))],
+                                                 names=["data", "path", "file_time"])
+
+
+def read_logs_by_content(spark: SparkSession, prefix: str, listing: DataFrame | None = None) -> DataFrame:
+    """As :func:`read_logs`, but whether a file is gzip-compressed follows from
+    its first bytes, whatever it is called.
+
+    Each file is held in memory by one task, so this suits log files of a few
+    megabytes, as the connector writes them.
+    """
+    content = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(prefix)
+               .select("path", "modificationTime", "content"))
+    lines = (content.mapInArrow(_content_lines, "data string, path string, file_time timestamp")
+             .where(~F.col("data").rlike(BLANK_LINE))
+             .select("data", object_name(F.col("path"), prefix).alias("source_file"), "file_time"))
+    return lines if listing is None else _with_created(lines, listing)
+
+
+def _with_created(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """``lines`` of listed objects, with their creation times."""
     return (lines.drop("file_time")
             .join(listing.select(F.col("object_name").alias("source_file"),
                                  F.col("created").alias("file_time")), "source_file")

@@ -141,3 +141,16 @@ def test_repeated_export_batch_adds_nothing(spark, tmp_path):
     assert publish_once(spark, target, "batch=0", written.write.parquet)
     assert not publish_once(spark, target, "batch=0", written.write.parquet)
     assert spark.read.option("recursiveFileLookup", "true").parquet(target).count() == 5
+
+
+def test_content_decides_on_compression(spark, tmp_path):
+    folder = tmp_path / "logs" / "d"
+    folder.mkdir(parents=True)
+    text = '{"a": 1}\r\n\n  \nnot json é\n{"a": 1}'
+    (folder / "plain.gz").write_text(text, newline="")
+    (folder / "packed.log").write_bytes(gzip.compress(text.encode()))
+    (folder / "bad.log").write_bytes(b"\xff\n")
+    (folder / "empty.log").write_bytes(b"")
+    got = sorted((r.source_file, r.data) for r in files.read_logs_by_content(spark, str(tmp_path / "logs")).collect())
+    kept = ['not json é', '{"a": 1}', '{"a": 1}\r']
+    assert got == [("logs/d/bad.log", "�"), *[(f"logs/d/{n}", line) for n in ("packed.log", "plain.gz") for line in kept]]
