@@ -22,10 +22,12 @@ from feedlens.plans import reports as rep
 from feedlens.plans import similar_utterances as sim
 from feedlens.plans import sketches as sk
 from feedlens.plans import refresh
+from feedlens.plans import report_counts
 from feedlens.plans import views
 from feedlens.session import ensure_utc, new_work_path, shared_dir, store
 from feedlens.sources import export, files
 from feedlens.sources import raw_merge as merge
+from feedlens.sources.parted import PartedTable
 from feedlens.sources.tables import (BUCKET_OBJECTS, PENDING_LINES, RAW_LOGS, SERVICE_LOG,
                                      cursor_time, read_table, read_table_stream)
 from feedlens.streaming import feedback as sfb
@@ -435,23 +437,21 @@ def export_log_files(spark, data_dir):
 
 
 def _stream_details_table(spark, data_dir):
-    stream = read_table_stream(spark, data_dir, SERVICE_LOG)
+    """Path of a details table into which the live stream has been drained."""
+    ensure_utc(spark)
     table = new_work_path(spark, "stream-details")
-    q = live.start_append(live.stream_log_details(stream), table, table + "-checkpoint",
-                          available_now=True)
-    q.awaitTermination()
-    return spark.read.parquet(table)
+    live.start_details(read_table_stream(spark, data_dir, SERVICE_LOG), table, table + "-checkpoint",
+                       available_now=True).awaitTermination()
+    return table
 
 
 def stream_log_details(spark, data_dir):
     """Drains the live stream into a details table; returns the table."""
-    ensure_utc(spark)
-    return _stream_details_table(spark, data_dir).select(*live.STREAM_DETAIL_COLUMNS)
+    return live.read_details(spark, _stream_details_table(spark, data_dir)).select(*live.STREAM_DETAIL_COLUMNS)
 
 
 def _stream_snapshot(spark, data_dir, build):
-    ensure_utc(spark)
-    stream = live.stream_log_details(read_table_stream(spark, data_dir, SERVICE_LOG))
+    stream = live.details_stream(spark, _stream_details_table(spark, data_dir))
     table = new_work_path(spark, "stream-counts")
     q = live.start_snapshots(build(stream), table, table + "-checkpoint", available_now=True)
     q.awaitTermination()
@@ -491,22 +491,32 @@ def late_lsql_changes(spark, data_dir):
                                 _materialised(det.log_details(new)))
 
 
+def _details_before_and_after(spark, data_dir):
+    """Stored detail rows of raw_logs, and of the pending lines after they landed."""
+    new = store(det.log_details(_new_raw_rows(spark, data_dir)), "details")
+    return _stored_details(spark, data_dir), new
+
+
 def incremental_feedback_refresh(spark, data_dir):
-    """Stores feedback_with_lsql over raw_logs, appends the pending lines to
-    the raw table, upserts the affected groups; returns the stored table."""
-    raw = _raw(spark, data_dir)
-    root = new_work_path(spark, "feedback-store")
-    stored_path = f"{root}/feedback_with_lsql"
-    files.write_snapshot(fb.feedback_with_lsql(det.log_details(raw), with_ecid=True), stored_path, 0)
-    new = _new_raw_rows(spark, data_dir).withColumn("ingested_at", F.current_timestamp())
-    files.write_load(new.select(*files.RAW_COLUMNS), f"{root}/raw", 0)
-    landed = files.read_raw_table(spark, f"{root}/raw").drop("load")
-    new_details = _materialised(det.log_details(landed))
-    all_details = _materialised(det.log_details(raw.select(*files.RAW_COLUMNS))).unionByName(new_details)
-    stored = files.read_latest_snapshot(spark, stored_path)
-    updated = refresh.refresh_feedback(stored, all_details, new_details)
-    files.write_snapshot(updated, stored_path, 1)
-    return files.read_latest_snapshot(spark, stored_path)
+    """Stores feedback_with_lsql over raw_logs, lands the pending lines and
+    replaces the parts that they affect; returns the stored table."""
+    old, new = _details_before_and_after(spark, data_dir)
+    table = refresh.stored_feedback(spark, new_work_path(spark, "feedback"))
+    table.replace(fb.feedback_with_lsql(old, with_ecid=True), None, 0)
+    refresh.refresh_table(table, old.unionByName(new), new, 1)
+    return table.read()
+
+
+def refresh_reports(spark, data_dir):
+    """Stores the charts' counts over raw_logs, lands the pending lines and
+    moves the counts by the votes that changed; returns the stored counts."""
+    old, new = _details_before_and_after(spark, data_dir)
+    feedback = refresh.stored_feedback(spark, new_work_path(spark, "feedback"))
+    reports = PartedTable(spark, new_work_path(spark, "reports"), report_counts.SCHEMA, report_counts.KEY)
+    feedback.replace(fb.feedback_with_lsql(old, with_ecid=True), None, 0)
+    reports.replace(report_counts.report_counts(feedback.read()), None, 0)
+    report_counts.refresh_reports(reports, feedback, old.unionByName(new), new, 1)
+    return reports.read()
 
 
 def refresh_feedback_tables(spark, data_dir):

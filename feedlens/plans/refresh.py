@@ -19,9 +19,13 @@ from feedlens.operators.joins import interval_join
 from feedlens.plans.details import sql_lines
 from feedlens.plans.feedback import (ECID_PREFIX, LOOKBACK_SECONDS, LSQL_COLUMNS,
                                      feedback_for_votes, vote_rows)
+from feedlens.session import store
 from feedlens.sources.files import read_latest_snapshot, write_snapshot
+from feedlens.sources.parted import PARTS, PartedTable
 
 GROUP = "feedback_ecid"
+_TYPES = {"elapsed_time": "double", "request_time": "timestamp", "feedback_time": "timestamp"}
+STORED_SCHEMA = ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in [*LSQL_COLUMNS, GROUP])
 
 
 def _null_safe(left: DataFrame, right: DataFrame, how: str, col: str = GROUP) -> DataFrame:
@@ -80,6 +84,27 @@ def refresh_feedback(stored: DataFrame, details: DataFrame, new_details: DataFra
     return kept.unionByName(recompute_groups(details, groups, **kwargs).select(*stored.columns))
 
 
+def stored_feedback(spark: SparkSession, root: str, parts: int = PARTS) -> PartedTable:
+    """The feedback table kept under ``root``: feedback_with_lsql and its
+    feedback_ecid, cut by that."""
+    return PartedTable(spark, root, STORED_SCHEMA, [GROUP], parts)
+
+
+def refresh_table(table: PartedTable, details: DataFrame, new_details: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+    """Brings a stored feedback table to ``version``, in which ``new_details``
+    have landed; ``details`` hold them already.
+
+    Only the parts that hold an affected group are read and written.  Returns
+    the affected groups' rows before and after.
+    """
+    groups = store(affected_groups(details, new_details), "affected-groups")
+    parts = table.parts_of(groups)
+    stored = table.read(parts, before=version)
+    new = store(recompute_groups(details, groups), "changed-feedback")
+    table.replace(_null_safe(stored, groups, "left_anti").unionByName(new), parts, version)
+    return _null_safe(stored, groups, "left_semi"), new
+
+
 def lsql_changes(old_details: DataFrame, new_details: DataFrame) -> DataFrame:
     """Groups whose feedback_with_lsql row changes or appears when
     ``new_details`` are added: feedback_ecid, status ('new' or 'changed'),

@@ -197,12 +197,17 @@ def write_snapshot(df: DataFrame, table_path: str, version: int) -> bool:
     return publish_once(df.sparkSession, table_path, f"snapshot={version}", df.write.parquet)
 
 
+def numbered_folders(spark: SparkSession, path: str, kind: str) -> list[int]:
+    """The sorted numbers n of the folders ``kind``=n published under ``path``."""
+    fs, folder = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{kind}="))
+
+
 def read_latest_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest published snapshot of a table."""
-    fs, p = _fs(spark, table_path)
-    versions = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
-                if st.getPath().getName().startswith("snapshot=")]
-    return spark.read.parquet(f"{table_path.rstrip('/')}/snapshot={max(versions)}")
+    latest = numbered_folders(spark, table_path, "snapshot")[-1]
+    return spark.read.parquet(f"{table_path.rstrip('/')}/snapshot={latest}")
 
 
 def read_raw_table(spark: SparkSession, table_path: str) -> DataFrame:

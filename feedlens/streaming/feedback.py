@@ -1,11 +1,10 @@
 """feedback_with_lsql kept current over the live diagnostic stream.
 
-Each micro-batch of de-duplicated detail rows is appended to a details table
-(one snapshot folder per batch id), then only the vote ECID groups the batch
-can affect are recomputed against all details and upserted into the stored
-result, published as a new snapshot.  Both writes are keyed by batch id and
-skipped when already present, so a restart from the checkpoint neither loses
-nor repeats a batch, and late lines revise earlier answers.
+Each micro-batch lands in the details table; then only the vote ECID groups that
+it can affect are computed again, and only the parts of the stored result that
+hold one of them are replaced.  Both writes are keyed by batch id and skipped
+when already present, so a restart from the checkpoint neither loses nor repeats
+a batch, and late lines revise earlier answers.
 """
 
 from __future__ import annotations
@@ -13,23 +12,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.plans.feedback import feedback_with_lsql
-from feedlens.plans.refresh import refresh_feedback
-from feedlens.sources.files import _fs, read_latest_snapshot, write_snapshot
-from feedlens.streaming.live import as_details, stream_log_details
-
-
-def _has_snapshot(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p)) and any(
-        st.getPath().getName().startswith("snapshot=") for st in fs.listStatus(p))
+from feedlens.plans.refresh import refresh_table, stored_feedback
+from feedlens.streaming.live import as_details, land_details, read_details
 
 
 def read_feedback(spark: SparkSession, root: str) -> DataFrame:
     """The current stored result (twelve columns plus feedback_ecid)."""
-    return read_latest_snapshot(spark, os.path.join(root, "feedback_with_lsql"))
+    return stored_feedback(spark, os.path.join(root, "feedback_with_lsql")).read()
 
 
 def start_feedback_refresh(service_log_stream: DataFrame, root: str, every: str = "1 minute",
@@ -37,23 +29,15 @@ def start_feedback_refresh(service_log_stream: DataFrame, root: str, every: str
     """Start keeping ``root``/feedback_with_lsql current; details are kept in
     ``root``/details and progress in ``root``/checkpoint."""
     details_path = os.path.join(root, "details")
-    result_path = os.path.join(root, "feedback_with_lsql")
+    table = stored_feedback(service_log_stream.sparkSession, os.path.join(root, "feedback_with_lsql"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_snapshot(as_details(batch), details_path, batch_id)
-        fs, target = _fs(spark, f"{result_path}/snapshot={batch_id}")
-        if fs.exists(target):
-            return
-        details = spark.read.parquet(details_path).drop("snapshot")
-        new = spark.read.parquet(f"{details_path}/snapshot={batch_id}")
-        if _has_snapshot(spark, result_path):
-            updated = refresh_feedback(read_latest_snapshot(spark, result_path), details, new)
-        else:
-            updated = feedback_with_lsql(details, with_ecid=True)
-        write_snapshot(updated, result_path, batch_id)
-
-    w = (stream_log_details(service_log_stream).writeStream.foreachBatch(apply)
+        land_details(batch, details_path, batch_id)
+        landed = read_details(batch.sparkSession, details_path)
+        refresh_table(table, as_details(landed.where(F.col("snapshot") <= batch_id)),
+                      as_details(landed.where(F.col("snapshot") == batch_id)), batch_id)
+
+    w = (service_log_stream.writeStream.foreachBatch(apply)
          .option("checkpointLocation", os.path.join(root, "checkpoint")))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=every)
     return w.start()

@@ -65,8 +65,7 @@ def test_stream_keeps_entries_that_arrive_newest_first(spark, tmp_path):
     for day in days:
         log.where(F.to_date("received_at") == day).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
     stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", "1").parquet(str(tmp_path / "in"))
-    query = live.start_append(live.stream_log_details(stream), str(tmp_path / "out"), str(tmp_path / "check"),
-                              available_now=True)
+    query = live.start_details(stream, str(tmp_path / "out"), str(tmp_path / "check"), available_now=True)
     query.awaitTermination()
-    got = [r[0] for r in spark.read.parquet(str(tmp_path / "out")).select("log_id").collect()]
+    got = [r[0] for r in live.read_details(spark, str(tmp_path / "out")).select("log_id").collect()]
     assert sorted(got) == sorted(r[0] for r in log.select("log_id").distinct().collect())
