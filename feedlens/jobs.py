@@ -397,25 +397,27 @@ def _new_raw_rows(spark, data_dir):
     return files.number_rows(lines, top).drop("line_no")
 
 
+def _with_load(spark, raw, lines):
+    """The raw table with numbered ``lines`` appended: only these are written."""
+    root = new_work_path(spark, "raw-load")
+    files.write_load(lines.withColumn("ingested_at", F.current_timestamp()), root, 0)
+    return raw.select(*files.RAW_COLUMNS).unionByName(files.read_raw_table(spark, root).drop("load"))
+
+
 def append_raw(spark, data_dir):
-    """Writes a new version of the raw table: its rows and the pending lines,
-    with new doc_ids; returns the table."""
-    raw = _raw(spark, data_dir)
-    new = _new_raw_rows(spark, data_dir).withColumn("ingested_at", F.current_timestamp())
-    table = store(raw.unionByName(new.select(*raw.columns)), "raw-table")
-    return table.select("data", "source_file", "file_time")
+    """Appends the pending lines, with new doc_ids, as a load of their own;
+    returns the whole table."""
+    return _with_load(spark, _raw(spark, data_dir), _new_raw_rows(spark, data_dir)).select("data", "source_file", "file_time")
 
 
 def strict_ingest(spark, data_dir):
-    """Appends the new files to a new version of the raw table, but nothing of
-    a file with an unreadable document; returns what became of each file."""
+    """Appends the new files, but nothing of a file with an unreadable
+    document; returns what became of each file."""
     raw = _raw(spark, data_dir)
     new_files = files.files_created_after(read_table(spark, data_dir, BUCKET_OBJECTS), cursor_time(spark, data_dir))
     pending = read_table(spark, data_dir, PENDING_LINES).dropDuplicates(["object_name", "line_no"])
     report, lines = audit.accept_whole_files(new_files, files.pending_as_lines(pending, new_files))
-    top = raw.agg(F.max("doc_id")).first()[0] or 0
-    new = files.number_rows(lines, top).withColumn("ingested_at", F.current_timestamp())
-    store(raw.unionByName(new.select(*raw.columns)), "raw-table")
+    _with_load(spark, raw, files.number_rows(lines, raw.agg(F.max("doc_id")).first()[0] or 0))
     return report
 
 

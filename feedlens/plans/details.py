@@ -87,15 +87,19 @@ def vote_sentiment(votes: DataFrame) -> DataFrame:
         sentiment(F.col("feedback"), F.col("feedback_category")).alias("feedback_category"))
 
 
+def retention_start(as_of, days: int) -> Column:
+    """The time from which rows are kept: ``days`` (1 to 180) before ``as_of``."""
+    if not isinstance(days, int) or not 1 <= days <= 180:
+        raise ValueError("days must be an integer from 1 to 180")
+    return F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(days))
+
+
 def retain(details: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Rows with event_time strictly after ``as_of - days`` (1 to 180 days).
 
     There is no upper bound and NULL times are dropped; nothing is deleted.
     """
-    if not isinstance(days, int) or not 1 <= days <= 180:
-        raise ValueError("days must be an integer from 1 to 180")
-    start = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(days))
-    return details.where(F.col("event_time") > start)
+    return details.where(F.col("event_time") > retention_start(as_of, days))
 
 
 def with_kind(details: DataFrame) -> DataFrame:
