@@ -141,9 +141,9 @@ class QualityModel:
         return f["y"], np.array([int(np.argmax(f["a"][a:b])) for a, b in zip(f["begin"], ends)])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> QualityModel | None:
     """Fits on at most ``examples`` documents labelled 0 or 1, of each at most
-    EXAMPLE_PASSAGES passages spread over the text."""
+    EXAMPLE_PASSAGES passages spread over the text; None without any."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
@@ -155,21 +155,25 @@ def fit_quality(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
     rows = (labelled_sample(docs, labels, "quality", examples)
             .mapInArrow(measure, "doc_id long, label int, bag binary").orderBy("doc_id").collect())
     if not rows:
-        raise ValueError("no document is labelled 0 or 1")
+        return None
     width = _N_GROUPS + 6
     return QualityModel([np.frombuffer(r[2], np.float32).reshape(-1, width) for r in rows], np.array([r[1] for r in rows]))
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """Per document: doc_id, score (0 to 1, higher is better) and passage, the
     number of the passage that weighed most.  NULL and blank texts are one
-    empty passage; repeated rows get equal scores."""
+    empty passage; repeated rows get equal scores.  Without a model every
+    score is 0.5."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
-                y, passage = model.score(list(passage_features(part.column(1), hasher)))
+                if model is None:
+                    y, passage = np.full(part.num_rows, 0.5), np.zeros(part.num_rows, np.int64)
+                else:
+                    y, passage = model.score(list(passage_features(part.column(1), hasher)))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(y), pa.array(passage, pa.int64())],
                                                  names=["doc_id", "score", "passage"])
 

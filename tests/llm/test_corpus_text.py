@@ -296,5 +296,7 @@ def test_labels_are_learnt(spark, none):
     odd = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string")
     for df in (toxicity.score_toxicity(odd, model), quality.score_quality(odd, good)):
         assert all(0 <= r.score <= 1 for r in df.collect()) and df.count() == len(ODD_TEXTS)
+    unlearnt = quality.fit_quality(none, labels)
+    assert [r.score for r in quality.score_quality(docs.limit(2), unlearnt).collect()] == [0.5, 0.5]
     assert toxicity.score_toxicity(none, model).count() == quality.score_quality(none, good).count() == 0
     assert toxicity.fit_toxicity(docs, labels.where("false")).score(np.zeros(0, np.uint64))[0] == 0
