@@ -166,7 +166,11 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     word; those the mix does not reach are left out, but each source keeps its
     first.  Documents without words add nothing to any share and stay once.
     """
-    placed, slots, width = _placed(docs, seed)
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    # Places are worked out without the texts, which join them by a hash of the
+    # whole row; equal rows may stand in for each other.
+    keyed = docs.withColumns({"_key": F.xxhash64(*columns), "_key2": F.xxhash64(F.lit(1), *columns)})
+    placed, slots, width = _placed(keyed.select("_key", "_key2", "doc_id", "text", "source"), seed)
     mix = F.col("_mix")
     middle = mix["start"] + F.floor(mix["size"] / 2)
     copies = F.when(mix["size"] == 0, F.lit(1)).otherwise(F.greatest(
@@ -180,9 +184,11 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     slot = F.col("_slot")
     outside = (F.col("_word") < slot["first_word"]) | (F.col("_word") >= slot["first_word"] + slot["n_words"])
     place = F.col("source").eqNullSafe(F.col("_source")) & (F.col("_at") == F.col("_block")) & ~outside
-    return (rows.join(slots, place, "left")
-            .orderBy(F.coalesce(slot["slot"], chance), slot["offset"] + F.col("_word") - slot["first_word"], "doc_id")
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    order = rows.join(slots, place, "left").select(
+        "_key", "_key2", F.coalesce(slot["slot"], chance).alias("_slot"),
+        (slot["offset"] + F.col("_word") - slot["first_word"]).alias("_offset"))
+    return (keyed.dropDuplicates(["_key", "_key2"]).join(order, ["_key", "_key2"])
+            .orderBy("_slot", "_offset", "doc_id").select(*columns))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -236,6 +236,12 @@ def test_small_sources_stay_in_the_mix(spark):
     assert sorted(r.doc_id for r in mixing.mix_documents(docs).collect()) == [0, 0, 0, 1]
 
 
+def test_equal_rows_each_stay_in_the_mix(spark):
+    rows = [(1, "two words", "a")] * 3 + [(None, None, None)] * 2 + [(2, "", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(map(tuple, mixing.mix_documents(docs).collect()), key=str) == sorted(rows, key=str)
+
+
 def test_targets_stop_at_three_times_a_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), (None, 490), ("c", 0)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
