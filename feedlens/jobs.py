@@ -6,6 +6,8 @@ ingest_cursor).  Parameters take their documented defaults.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from feedlens.plans import similar_utterances as sim
 from feedlens.plans import sketches as sk
 from feedlens.plans import refresh
 from feedlens.plans import report_counts
+from feedlens.plans import tuning_evidence as evidence
 from feedlens.plans import views
 from feedlens.session import ensure_utc, new_work_path, shared_dir, store
 from feedlens.sources import export, files
@@ -339,6 +342,17 @@ def synonym_candidates(spark, data_dir):
     return tuning.synonym_candidates(_feedback(spark, data_dir))
 
 
+def release_check(spark, data_dir, release_time=None):
+    """By default for a release two weeks before the last ingest run."""
+    if release_time is None:
+        release_time = cursor_time(spark, data_dir) - dt.timedelta(days=14)
+    return evidence.release_check(_feedback(spark, data_dir), release_time)
+
+
+def successful_rephrasings(spark, data_dir):
+    return evidence.successful_rephrasings(_feedback(spark, data_dir, with_ecid=True))
+
+
 def _negative_votes_for_training(details):
     votes = fb.vote_rows(details).where(F.col("feedback_category") == "negative")
     sql = fb.latest_sql_match(votes.select("doc_id", "user_id", "feedback_time"), details)
