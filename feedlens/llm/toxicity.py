@@ -1,17 +1,21 @@
 """Toxicity by the nearest labelled examples.
 
-Documents and labelled examples are TF-IDF vectors over the terms that mark
-toxic text: words and beginnings of words that labelled documents hold mostly
-where they are toxic.  The examples lie in an inverted index whose
-lists are cut into blocks with their largest weights.  Blocks are read in the
-order of the score they could reach at most, until no unread block can hold
-one of the k nearest, so the neighbours are exact.  They vote by similarity;
-a logistic curve fitted on left-out votes turns the vote into a probability.
+Documents and labelled examples are TF-IDF vectors over all their words and
+beginnings of words.  A term weighs more the more it goes with toxic labels, so
+that a few telling words count beside a long harmless text.  The examples lie in
+an inverted index whose lists are cut into blocks with their largest weights.
+Long lists are dense rows, added up for many texts at once; with their scores
+known, the largest weights of the other lists bound what a block can reach.  The
+best blocks are read first, then all that can still hold one of the k nearest, so
+the neighbours are exact.  They vote by
+similarity; a logistic curve fitted on left-out votes turns the vote into a
+probability.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +27,24 @@ from feedlens.llm.labelled import labelled_sample, remainder
 from feedlens.llm.shingles import WordHasher, text_buffers
 from feedlens.sources.tables import read_table
 
-# Labelled documents used at most, and terms kept at most.
-EXAMPLES = 12_000
-TERMS = 2_000
-# Chi-squared value from which a term counts as dependent on the label.
-DEPENDENCE = 60.0
-# Least share of toxic documents among the labelled ones with a term.
-TOXIC_SHARE = 0.7
+# Labelled documents used at most.
+EXAMPLES = 2_000
+# How much a term's label matters: weight of terms that tell nothing, chi-squared
+# value at which the dependence on the label counts half, and power of the share
+# of toxic examples.  Chosen by cross-validation within training labels.
+NEUTRAL = 0.02
+DEPENDENCE = 20.0
+SHARE_POWER = 3
 # Beginnings of words, in bytes, that count as terms beside whole words.
-BEGINNINGS = (4, 5, 6, 7, 8)
+BEGINNINGS = (5, 7)
 NEIGHBOURS = 15
 BLOCK = 64
+# A list is long if it holds more than one in so many examples.
+LONG_LIST = 20
+# Texts whose long lists are added up together.
+TOGETHER = 64
+# Blocks read before the others are measured against the neighbours found.
+FIRST_BLOCKS = 4
 # Bytes of text whose terms are hashed at a time; every one takes about 60 of memory.
 PIECE_BYTES = 500_000
 
@@ -60,64 +71,131 @@ def text_terms(texts: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
             yield np.concatenate([k[a:b] for k in kinds])
 
 
-def term_counts(terms: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(positions in the sorted vocabulary, occurrences) of the terms in it."""
-    at = np.searchsorted(vocabulary, terms)
-    at = at[(at < len(vocabulary)) & (vocabulary[np.minimum(at, len(vocabulary) - 1)] == terms)]
-    return np.unique(at, return_counts=True)
+def _ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The whole numbers of all ranges start:end, one range after the other."""
+    size = end - start
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def term_weights(frequency: np.ndarray, toxic: np.ndarray, n: int, n_toxic: int) -> np.ndarray:
+    """Inverse document frequency, raised for terms that go with toxic labels.
+
+    ``frequency`` and ``toxic`` count the examples, and the toxic ones, that
+    hold a term.
+    """
+    rarity = np.log((1 + n) / (1 + frequency)) + 1
+    if not 0 < n_toxic < n:
+        return rarity
+    more = np.maximum(0, toxic - frequency * n_toxic / n)
+    spread = np.maximum(frequency, 1) * np.maximum(n - frequency, 1) / n * (n_toxic / n) * (1 - n_toxic / n)
+    dependence = more ** 2 / spread
+    share = toxic / (frequency + 1)
+    return rarity * (NEUTRAL + dependence / (dependence + DEPENDENCE) * share ** SHARE_POWER)
 
 
 class ExampleIndex:
-    """Exact nearest examples by cosine from a block-max inverted index."""
-
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]], n_terms: int) -> None:
-        frequency = np.zeros(n_terms)
-        for at, _ in found:
-            frequency[at] += 1
-        self.rarity = np.log((1 + len(ids)) / (1 + frequency)) + 1
-        filled = np.array([len(at) > 0 for at, _ in found], bool)
-        # Examples without any term are equally far from everything.
+    """Exact nearest examples by cosine from a block-max inverted index.
+
+    ``found`` has the distinct terms of each example and their counts.
+    """
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        sizes = np.array([len(terms) for terms, _ in found], np.int64)
+        filled = sizes > 0
+        # Examples without any word are equally far from everything.
         rate = labels.mean() if len(labels) else 0.0
         self.empty_rate = (labels[~filled].sum() + rate) / ((~filled).sum() + 1)
+        every = np.concatenate([terms for terms, _ in found] + [np.zeros(0, np.uint64)])
+        self.vocabulary, term = np.unique(every, return_inverse=True)
+        row = np.repeat(np.arange(len(found)), sizes)
+        self.term_weight = term_weights(np.bincount(term, minlength=len(self.vocabulary)),
+                                        np.bincount(term, labels[row], len(self.vocabulary)), len(ids), labels.sum())
+        # Terms that no example holds lengthen a document's vector all the same.
+        self.new_weight = term_weights(np.zeros(1), np.zeros(1), len(ids), labels.sum())[0]
+        weight = (1 + np.log(np.concatenate([n for _, n in found] + [np.ones(0)]))) * self.term_weight[term]
+        length = np.sqrt(np.bincount(row, weight ** 2, len(found)))
+        weight = (weight / length[row]).astype(np.float32)
         # Examples with the same strongest term lie together, so that blocks differ.
-        vectors = [self.weigh(at, n) for (at, n), f in zip(found, filled) if f]
-        strongest = np.array([at[np.argmax(w)] for at, w in vectors], np.int64)
-        order = np.lexsort((ids[filled], strongest))
-        self.ids, self.labels = ids[filled][order], labels[filled][order]
-        vectors = [vectors[i] for i in order]
-        self.blocks = -(-len(vectors) // BLOCK)
-        self.largest = np.zeros((n_terms, self.blocks), np.float32)
-        row = np.repeat(np.arange(len(vectors)), [len(at) for at, _ in vectors])
-        term = np.concatenate([at for at, _ in vectors]) if vectors else np.zeros(0, np.int64)
-        weight = np.concatenate([w for _, w in vectors]) if vectors else np.zeros(0)
-        np.maximum.at(self.largest, (term, row // BLOCK), np.nextafter(weight.astype(np.float32), np.float32(2)))
+        strongest = np.full(len(found), len(self.vocabulary))
+        first = np.lexsort((term, -weight, row))[(np.cumsum(sizes) - sizes)[filled]]
+        strongest[filled] = term[first]
+        order = np.lexsort((ids, strongest))
+        self.ids, self.labels = ids[order], labels[order]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        row = place[row]
+        held = np.bincount(term, minlength=len(self.vocabulary))
+        common = np.flatnonzero(held > max(8, len(found) / LONG_LIST))
+        self.dense_row = np.full(len(self.vocabulary), -1)
+        self.dense_row[common] = np.arange(len(common))
+        dense = self.dense_row[term] >= 0
+        self.dense = np.zeros((len(common), len(found)), np.float32)
+        self.dense[self.dense_row[term[dense]], row[dense]] = weight[dense]
+        term, row, weight = term[~dense], row[~dense], weight[~dense]
         by = np.lexsort((row, term))
-        self.row, self.weight, self._key = row[by], weight[by], (term * max(1, self.blocks) + row // BLOCK)[by]
-
-    def weigh(self, at: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Unit TF-IDF vector of term counts."""
-        w = (1 + np.log(n)) * self.rarity[at]
-        return at, w / np.sqrt(w @ w)
-
-    def nearest(self, at: np.ndarray, weight: np.ndarray, k: int, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the k nearest examples with a common term;
-        ties go to the smaller doc_id."""
-        reach = weight @ self.largest[at]
-        rows, scores = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-reach, kind="stable"):
-            if reach[block] <= 0 or len(scores) == k and reach[block] < scores[-1]:
-                break
-            score = np.zeros(BLOCK)
-            keys = at * self.blocks + block
-            for w, a, b in zip(weight, np.searchsorted(self._key, keys), np.searchsorted(self._key, keys, "right")):
-                score[self.row[a:b] - block * BLOCK] += w * self.weight[a:b]
-            new = np.flatnonzero(score)
-            rows, scores = np.concatenate([rows, new + block * BLOCK]), np.concatenate([scores, score[new]])
-            if without is not None:
-                rows, scores = rows[self.ids[rows] != without], scores[self.ids[rows] != without]
-            best = np.lexsort((self.ids[rows], -scores))[:k]
-            rows, scores = rows[best], scores[best]
-        return rows, scores
+        self.row, self.weight = row[by].astype(np.int32), weight[by]
+        self.blocks = -(-len(found) // BLOCK)
+        # One entry for every block that a term's list touches.
+        key, begin = np.unique(term[by] * max(1, self.blocks) + self.row // BLOCK, return_index=True)
+        self.begin = np.append(begin, len(by))
+        self.block = (key % max(1, self.blocks)).astype(np.int32)
+        self.largest = np.maximum.reduceat(self.weight, begin) if len(begin) else self.weight
+        self.entries = np.searchsorted(key, np.arange(len(self.vocabulary) + 1) * max(1, self.blocks))
+
+    def weigh(self, terms: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the terms that examples hold, and their weights in the text's unit vector."""
+        at = np.searchsorted(self.vocabulary, terms)
+        known = at < len(self.vocabulary)
+        known[known] = self.vocabulary[at[known]] == terms[known]
+        every = np.full(len(terms), self.new_weight)
+        every[known] = self.term_weight[at[known]]
+        every *= 1 + np.log(n)
+        return at[known], every[known] / np.sqrt(max(every @ every, 1e-300))
+
+    def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int,
+                without: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per query from ``weigh`` the rows and cosines (to six digits) of the k
+        nearest examples with a common term; ties go to the smaller doc_id.
+
+        ``without`` names one example for each query that it does not find.
+        """
+        for first in range(0, len(queries), TOGETHER):
+            part = queries[first: first + TOGETHER]
+            asked = np.zeros((len(part), len(self.dense)), np.float32)
+            for q, (at, weight) in zip(asked, part):
+                dense = self.dense_row[at]
+                q[dense[dense >= 0]] = weight[dense >= 0]
+            for i, ((at, weight), score) in enumerate(zip(part, asked @ self.dense)):
+                rare = self.dense_row[at] < 0
+                yield self._best(at[rare], weight[rare], score.astype(float), k, None if without is None else without[first + i])
+
+    def _best(self, at: np.ndarray, weight: np.ndarray, score: np.ndarray, k: int, without: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """The k nearest, given the terms in short lists and the scores from the long ones."""
+        if without is not None:
+            score[self.ids == without] = -np.inf
+        a, b = self.entries[at], self.entries[at + 1]
+        entry, asked = _ranges(a, b), np.repeat(weight, b - a)
+        block = self.block[entry]
+        known = np.maximum.reduceat(score, np.arange(0, len(score), BLOCK))
+        reach = known + np.bincount(block, asked * self.largest[entry], self.blocks)
+        # The first blocks give a score that the k nearest reach at least.
+        now = np.zeros(self.blocks, bool)
+        now[np.argpartition(-reach, min(FIRST_BLOCKS, self.blocks) - 1)[:FIRST_BLOCKS]] = True
+        self._read(now, entry, block, asked, score)
+        least = np.partition(score, -k)[-k] if len(score) > k else 0
+        self._read(~now & (reach >= least - 1e-6), entry, block, asked, score)
+        score = score.round(6)
+        least = np.partition(score, -k)[-k] if len(score) > k else 0
+        rows = np.flatnonzero((score >= least) & (score > 0))
+        rows = rows[np.lexsort((self.ids[rows], -score[rows]))[:k]]
+        return rows, score[rows]
+
+    def _read(self, chosen: np.ndarray, entry: np.ndarray, block: np.ndarray, asked: np.ndarray, score: np.ndarray) -> None:
+        """Adds the short lists' postings in the chosen blocks to ``score``."""
+        read = chosen[block]
+        a, b = self.begin[entry[read]], self.begin[entry[read] + 1]
+        posting = _ranges(a, b)
+        score += np.bincount(self.row[posting], np.repeat(asked[read], b - a) * self.weight[posting], len(score))
 
     def vote(self, rows: np.ndarray, scores: np.ndarray) -> float:
         """Share of label 1 among neighbours by squared cosine, with one
@@ -138,86 +216,65 @@ def fit_curve(votes: np.ndarray, labels: np.ndarray, rounds: int = 50) -> tuple[
 
 
 class ToxicityModel:
-    """Vocabulary, example index and calibration; sent to the tasks as a whole."""
-
-    def __init__(self, vocabulary: np.ndarray, ids: np.ndarray, labels: np.ndarray,
-                 found: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        self.vocabulary = vocabulary
-        self.index = ExampleIndex(ids, labels.astype(float), found, len(vocabulary))
-        votes, truth = [], []
-        for i, y, (at, n) in zip(ids, labels, found):
-            if len(at):
-                votes.append(self.index.vote(*self.index.nearest(*self.index.weigh(at, n), NEIGHBOURS, i)))
-                truth.append(y)
-        self.curve = fit_curve(np.array(votes), np.array(truth, float)) if len(set(truth)) == 2 else (4.0, -2.0)
-
-    def score(self, terms: np.ndarray) -> tuple[float, list[dict]]:
-        """Probability of label 1 and the three nearest examples."""
-        at, n = term_counts(terms, self.vocabulary) if len(self.vocabulary) else (np.zeros(0, int), np.zeros(0, int))
-        if not len(at):
-            return float(self.index.empty_rate), []
-        rows, cosines = self.index.nearest(*self.index.weigh(at, n), NEIGHBOURS)
+    """Example index and calibration; sent to the tasks as a whole."""
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        self.index = ExampleIndex(ids, labels.astype(float), found)
+        filled = [i for i, (terms, _) in enumerate(found) if len(terms)]
+        near = self.index.nearest([self.index.weigh(*found[i]) for i in filled], NEIGHBOURS, ids[filled]) if filled else []
+        votes, truth = np.array([self.index.vote(*n) for n in near]), labels[filled].astype(float)
+        self.curve = fit_curve(votes, truth) if len(set(truth)) == 2 else None
+
+    def score(self, texts: list[np.ndarray]) -> list[tuple[float, list[dict]]]:
+        """Per text, given as its terms, the probability of label 1 and the three nearest examples."""
+        queries = [self.index.weigh(*np.unique(t[t != 0], return_counts=True)) for t in texts]
+        near = self.index.nearest([q for q in queries if len(q[0])], NEIGHBOURS)
+        return [self._judge(*next(near)) if len(at) else (float(self.index.empty_rate), []) for at, _ in queries]
+
+    def _judge(self, rows: np.ndarray, cosines: np.ndarray) -> tuple[float, list[dict]]:
         evidence = [{"doc_id": int(self.index.ids[r]), "cosine": float(c), "toxic": int(self.index.labels[r])}
                     for r, c in zip(rows[:3], cosines[:3])]
-        return float(1 / (1 + np.exp(-self.curve[0] * self.index.vote(rows, cosines) - self.curve[1]))), evidence
+        vote = self.index.vote(rows, cosines)
+        return float(1 / (1 + np.exp(-self.curve[0] * vote - self.curve[1]))) if self.curve else vote, evidence
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ToxicityModel:
     """Fits on at most ``examples`` labelled documents (doc_id, toxic 0 or 1).
 
-    What reaches the Spark driver is bounded: TERMS terms and, per example, its
-    occurrences of them.
+    The distinct terms of these documents reach the Spark driver and, as the
+    index, every task.
     """
-    sample = labelled_sample(docs, labels, "toxic", examples)
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in batches:
-            # Terms are summed up per batch before they are shuffled.
-            distinct = [np.unique(t[t != 0]) for t in text_terms(batch.column(1), hasher)]
-            label = np.repeat(batch.column(2).to_numpy(), [len(d) for d in distinct])
-            terms, at = np.unique(np.concatenate([*distinct, np.zeros(0, np.uint64)]), return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(terms.view(np.int64)), pa.array(np.bincount(at, minlength=len(terms)).astype(np.int64)),
-                 pa.array(np.bincount(at, label, len(terms)).astype(np.int64))], names=["term", "n", "toxic"])
-
-    totals = sample.agg(F.count(F.lit(1)).cast("double"), F.sum("label").cast("double")).first()
-    n, t = totals[0], totals[1] or 0.0
-    a, both = F.col("n").cast("double"), F.col("toxic").cast("double")
-    dependence = (both * n - a * t) ** 2 * n / (a * (n - a) * t * (n - t))
-    chosen = []
-    if 0 < t < n:
-        chosen = (sample.mapInArrow(occurrences, "term long, n long, toxic long").groupBy("term")
-                  .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where((a >= 5) & (a < n) & (both >= TOXIC_SHARE * a))
-                  .withColumn("dependence", dependence).where(F.col("dependence") >= DEPENDENCE)
-                  .orderBy(F.desc("dependence"), "term").limit(TERMS).collect())
-    vocabulary = np.sort(np.array([r["term"] for r in chosen], np.int64).view(np.uint64))
-
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            found = [term_counts(x, vocabulary) if len(vocabulary) else (np.zeros(0, int),) * 2
-                     for x in text_terms(batch.column(1), hasher)]
+            found = [np.unique(t[t != 0], return_counts=True) for t in text_terms(batch.column(1), hasher)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array([x[0] for x in found], pa.list_(pa.int64())),
-                 pa.array([x[1] for x in found], pa.list_(pa.int64()))], names=["doc_id", "label", "terms", "n"])
+                [batch.column(0), batch.column(2), pa.array([x[0].tobytes() for x in found], pa.binary()),
+                 pa.array([x[1].astype(np.int32).tobytes() for x in found], pa.binary())], names=["doc_id", "label", "terms", "n"])
+
+    sample = labelled_sample(docs, labels, "toxic", examples)
+    rows = sample.mapInArrow(vectors, "doc_id long, label int, terms binary, n binary").orderBy("doc_id", "terms").collect()
+    return ToxicityModel(np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int64),
+                         [(np.frombuffer(r[2], np.uint64), np.frombuffer(r[3], np.int32)) for r in rows])
+
 
-    rows = sample.mapInArrow(vectors, "doc_id long, label int, terms array<long>, n array<long>").orderBy("doc_id").collect()
-    return ToxicityModel(vocabulary, np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int64),
-                         [(np.array(r[2], np.int64), np.array(r[3], np.int64)) for r in rows])
+def _scored(model: ToxicityModel, texts: pa.Array, hasher: WordHasher) -> list[tuple[float, list[dict]]]:
+    """The model's results for a batch of texts, whose terms are held for a few at a time."""
+    terms = text_terms(texts, hasher)
+    return [result for _ in range(0, len(texts), TOGETHER) for result in model.score(list(islice(terms, TOGETHER)))]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per document: doc_id, score (0 to 1) and evidence (nearest examples).
 
-    NULL, empty and other texts without a telling term get the rate of
+    NULL, empty and other texts without a known term get the rate of
     label 1 among such examples.  Only the text counts; repeated rows get
     equal scores.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            found = [model.score(t) for t in text_terms(batch.column(1), hasher)]
+            found = _scored(model, batch.column(1), hasher)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], kind)],
                 names=["doc_id", "score", "evidence"])
@@ -234,7 +291,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            yield batch.filter(pa.array([model.score(t)[0] < threshold for t in text_terms(batch.column(text), hasher)], pa.bool_()))
+            yield batch.filter(pa.array([s < threshold for s, _ in _scored(model, batch.column(text), hasher)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

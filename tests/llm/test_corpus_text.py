@@ -265,19 +265,28 @@ def test_fingerprints(docs, spark):
 
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(4)
-    found = [tuple(np.unique(rng.integers(0, 30, rng.integers(0, 6)), return_counts=True)) for _ in range(700)]
-    ids, labels = np.arange(700) * 2, rng.integers(0, 2, 700).astype(float)
-    index = toxicity.ExampleIndex(ids, labels, found, 30)
-    dense = np.zeros((700, 30))
-    for i, (at, n) in enumerate(found):
-        if len(at):
-            dense[i, at] = index.weigh(at, n)[1]
-    for at, n in found[:60]:
-        if len(at):
-            query = np.zeros(30)
-            query[at] = index.weigh(at, n)[1]
-            _, scores = index.nearest(*index.weigh(at, n), 15)
-            assert np.allclose(scores, np.sort(dense @ query)[::-1][:15])
+    draw = lambda: np.unique((rng.random(rng.integers(0, 9)) ** 2 * 60).astype(np.uint64), return_counts=True)
+    found = [draw() for _ in range(600)]
+    found += found[:200]  # ties
+    ids, labels = rng.permutation(800) * 2, rng.integers(0, 2, 800)
+    index = toxicity.ExampleIndex(ids, labels.astype(float), found)
+    n, held = len(ids), np.zeros((800, 61))
+    for row, (terms, count) in zip(held, found):
+        row[terms.astype(int)] = 1 + np.log(count)
+    weight = toxicity.term_weights((held > 0).sum(0), (held[labels == 1] > 0).sum(0), n, labels.sum())
+    unit = lambda v: v / np.maximum(np.sqrt((v ** 2).sum(-1, keepdims=True)), 1e-300)
+    vectors = unit(held * weight)
+    for terms, count in [draw() for _ in range(60)] + found[:60] + [(np.array([3, 60], np.uint64), np.array([1, 2]))]:
+        query = np.zeros(61)
+        query[terms.astype(int)] = 1 + np.log(count)
+        cosine = (vectors @ unit(query * weight)).round(6)
+        best = [i for i in np.lexsort((ids, -cosine)) if cosine[i] > 0][:15]
+        rows, scores = next(index.nearest([index.weigh(terms, count)], 15))
+        assert np.allclose(scores, cosine[best], atol=2e-6)
+        clear = cosine[best] > (cosine[best][-1] + 1e-5 if best else 0)
+        assert set(index.ids[rows][clear]) == set(ids[best][clear])
+        tied = np.flatnonzero(np.diff(scores) == 0)
+        assert (index.ids[rows][tied] < index.ids[rows][tied + 1]).all()
 
 
 def test_labels_are_learnt(spark, none):
@@ -305,4 +314,4 @@ def test_labels_are_learnt(spark, none):
     unlearnt = quality.fit_quality(none, labels)
     assert [r.score for r in quality.score_quality(docs.limit(2), unlearnt).collect()] == [0.5, 0.5]
     assert toxicity.score_toxicity(none, model).count() == quality.score_quality(none, good).count() == 0
-    assert toxicity.fit_toxicity(docs, labels.where("false")).score(np.zeros(0, np.uint64))[0] == 0
+    assert toxicity.fit_toxicity(docs, labels.where("false")).score([np.zeros(0, np.uint64)])[0][0] == 0
