@@ -28,7 +28,7 @@ from feedlens.llm.shingles import WordHasher, text_buffers
 from feedlens.sources.tables import read_table
 
 # Labelled documents used at most.
-EXAMPLES = 2_000
+EXAMPLES = 1_500
 # How much a term's label matters: weight of terms that tell nothing, chi-squared
 # value at which the dependence on the label counts half, and power of the share
 # of toxic examples.  Chosen by cross-validation within training labels.
