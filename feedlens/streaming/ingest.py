@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlens.session import ensure_few_tasks
 from feedlens.sources.files import _lines, load_id_base, number_rows, write_load
 
 # Files older than this relative to the newest seen are still loaded
@@ -26,6 +27,7 @@ def log_line_stream(spark: SparkSession, prefix: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming (data, source_file, file_time) of non-blank lines, files
     taken oldest first."""
+    ensure_few_tasks(spark)
     reader = (spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
               .option("maxFileAge", MAX_FILE_AGE).option("latestFirst", "false"))
     if max_files_per_trigger:

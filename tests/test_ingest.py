@@ -154,3 +154,17 @@ def test_content_decides_on_compression(spark, tmp_path):
     got = sorted((r.source_file, r.data) for r in files.read_logs_by_content(spark, str(tmp_path / "logs")).collect())
     kept = ['not json é', '{"a": 1}', '{"a": 1}\r']
     assert got == [("logs/d/bad.log", "�"), *[(f"logs/d/{n}", line) for n in ("packed.log", "plain.gz") for line in kept]]
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    folders = 5 * spark.sparkContext.defaultParallelism
+    for i in range(folders):
+        _write(str(tmp_path / "logs" / str(i) / "a.log"), ["line"])
+    spark.sparkContext.setJobGroup("listing", "listing")
+    listed = files.list_log_files(spark, str(tmp_path / "logs"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    tasks = [status.getStageInfo(stage).numTasks for job in status.getJobIdsForGroup("listing")
+             for stage in status.getJobInfo(job).stageIds]
+    assert tasks and max(tasks) < folders
+    assert listed.count() == folders
