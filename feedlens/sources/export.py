@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlens.session import ensure_few_tasks
 from feedlens.sources.files import object_name, publish_once
 
 BATCH_SECONDS = 60
 BATCH_BYTES = 5000 * 1024
+WINDOW = "window_start_s"
+# Full files of one window that a task writes before others share the window.
+FILES_PER_TASK = 16
 
 
 def log_line(df: DataFrame) -> Column:
@@ -30,17 +34,32 @@ def export_logs(df: DataFrame, prefix: str, batch_seconds: int = BATCH_SECONDS,
     one folder per arrival window."""
     lines = df.select(
         (F.floor(F.unix_micros(F.col(time_col)) / F.lit(batch_seconds * 1_000_000))
-         * F.lit(batch_seconds)).cast("long").alias("window_start_s"),
+         * F.lit(batch_seconds)).cast("long").alias(WINDOW),
         log_line(df).alias("value"))
     longest = lines.agg(F.max(F.octet_length("value"))).first()[0] or 1
     per_file = max(1, batch_bytes // (longest + 1))
-    # No shuffle: each task writes its rows of each window it holds (input
-    # arrives in time order, so a task touches few windows).
-    (lines.write.mode("append").partitionBy("window_start_s")
+    (_by_window(lines, per_file * FILES_PER_TASK).write.mode("append").partitionBy(WINDOW)
      .option("maxRecordsPerFile", per_file).option("compression", "none")
+     # Tasks put their own files in place, rather than the driver one after the other.
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     # On a local disk, checksum files would take longer than the small files themselves.
+     .option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem").option("fs.file.impl.disable.cache", "true")
      .text(prefix))
 
 
+def _by_window(lines: DataFrame, most_rows: int) -> DataFrame:
+    """``lines`` with each window in one task, so that it fills few files
+    however scattered its rows arrive; windows of more than ``most_rows`` are
+    shared out among tasks."""
+    busy = (lines.groupBy(WINDOW).agg(F.ceil(F.count(F.lit(1)) / F.lit(most_rows)).alias("_shares"))
+            .where(F.col("_shares") > 1).withColumnRenamed(WINDOW, "_busy"))
+    share = F.coalesce(F.pmod(F.spark_partition_id(), F.col("_shares")), F.lit(0))
+    # The cost lies in the number of files, not bytes, so the number of tasks is set here.
+    tasks = 4 * lines.sparkSession.sparkContext.defaultParallelism
+    return (lines.join(F.broadcast(busy), F.col(WINDOW).eqNullSafe(F.col("_busy")), "left")
+            .withColumn("_share", share).repartition(tasks, WINDOW, "_share").select(WINDOW, "value"))
+
+
 def export_stream(stream: DataFrame, prefix: str, checkpoint: str,
                   every: str = f"{BATCH_SECONDS} seconds", available_now: bool = False,
                   time_col: str = "received_at") -> StreamingQuery:
@@ -59,6 +78,7 @@ def export_stream(stream: DataFrame, prefix: str, checkpoint: str,
 
 def read_exported(spark: SparkSession, prefix: str) -> DataFrame:
     """(file_name, data) of every exported line."""
+    ensure_few_tasks(spark)
     return (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(prefix)
             .select(object_name(F.col("_metadata.file_path"), prefix).alias("file_name"),
                     F.col("value").alias("data")))

@@ -168,3 +168,17 @@ def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
              for stage in status.getJobInfo(job).stageIds]
     assert tasks and max(tasks) < folders
     assert listed.count() == folders
+
+
+def test_scattered_arrivals_share_a_file(spark, tmp_path):
+    # Made-up service-log entries of three minutes, each spread over all tasks.
+    rows = (spark.range(240).repartition(8)
+            .selectExpr("cast(id as string) AS log_id", "'2027-01-01T11:00:01Z' AS time", "named_struct('tenantid', 't') AS oracle",
+                        "named_struct('message', 'm') AS data", "timestamp_seconds(1798800000 + 60 * (id % 3)) AS received_at"))
+    export.export_logs(rows, str(tmp_path / "wide"))
+    wide = export.read_exported(spark, str(tmp_path / "wide"))
+    assert wide.select("file_name").distinct().count() == 3 and wide.distinct().count() == 240
+    # Files of one row each: every window is busy and shared out.
+    export.export_logs(rows, str(tmp_path / "busy"), batch_bytes=1)
+    busy = export.read_exported(spark, str(tmp_path / "busy"))
+    assert busy.select("file_name").distinct().count() == 240 == busy.select("data").distinct().count()
