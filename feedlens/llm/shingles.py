@@ -119,8 +119,8 @@ def text_buffers(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[np.
         sizes = np.diff(offsets[first: last + 1])
         begins = np.concatenate(([0], np.cumsum(sizes + 1)))
         joined = np.full(begins[-1], 32, dtype=np.uint8)
-        for k, size in enumerate(sizes):
+        for k, length in enumerate(sizes):
             at = offsets[first + k]
-            joined[begins[k]: begins[k] + size] = data[at: at + size]
+            joined[begins[k]: begins[k] + length] = data[at: at + length]
         yield joined, begins
         first = last

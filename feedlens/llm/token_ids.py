@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -74,31 +75,35 @@ class TokenEncoder:
         self._ids = np.zeros(0, np.uint32)
         self._ends = np.zeros(0, np.int64)
 
-    def _piece_ids(self, word: str) -> list[int]:
+    def _piece(self, word: str) -> tuple[list[int], list[int]]:
+        """Token ids of a piece and, if ``spans`` are asked for, the byte offsets
+        at which they end; a token that ends inside a character ends after it."""
         if word.isascii() and word.isalpha():
-            return [t.id for t in self._merge(word.lower())]
+            tokens = self._merge(word.lower())
+            return [t.id for t in tokens], [t.offsets[1] for t in tokens] if self._spans else []
         if _plain_word(word):
-            return [t.id for t in self._merge(word.lower().encode().decode("latin-1").translate(_BYTE_NAMES))]
-        return self._tokenizer.encode(word, add_special_tokens=False).ids
-
-    def _piece_ends(self, word: str, n: int) -> list[int]:
-        """Byte offsets in a piece at which its tokens end."""
-        if n == 1:
-            return [len(word.encode())]
-        at = np.concatenate(([0], np.cumsum([len(c.encode()) for c in word])))
-        return [int(at[b]) for _, b in self._tokenizer.encode(word, add_special_tokens=False).offsets]
+            data = word.lower().encode()
+            tokens = self._merge(data.decode("latin-1").translate(_BYTE_NAMES))
+            # In names of bytes, a character is a byte; the last token also holds a mark for the word's end.
+            ends = accumulate(len(t.value) for t in tokens[:-1]) if self._spans else ()
+            ends = [e + (0x80 <= data[e] < 0xC0) for e in ends]
+            return [t.id for t in tokens], [*ends, len(data)] if self._spans else []
+        found = self._tokenizer.encode(word, add_special_tokens=False)
+        if not self._spans:
+            return found.ids, []
+        at = list(accumulate((len(c.encode()) for c in word), initial=0))
+        return found.ids, [at[b] for _, b in found.offsets]
 
     def _learn(self, data: np.ndarray, keys: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
         raw = data.tobytes()
         words = [raw[a:b].decode("utf-8") for a, b in zip(start.tolist(), end.tolist())]
-        found = [self._piece_ids(w) for w in words]
+        found, ends = zip(*map(self._piece, words))
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         row = len(self._begin) - 1 + np.arange(len(found))
-        self._ids = np.concatenate([self._ids, np.fromiter((i for f in found for i in f), np.uint32, sizes.sum())])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
         self._begin = np.concatenate([self._begin, self._begin[-1] + np.cumsum(sizes)])
         if self._spans:
-            ends = [e for w, ids in zip(words, found) for e in self._piece_ends(w, len(ids))]
-            self._ends = np.concatenate([self._ends, np.array(ends, np.int64)])
+            self._ends = np.concatenate([self._ends, np.fromiter(chain.from_iterable(ends), np.int64, sizes.sum())])
         at = np.searchsorted(self._keys, keys)
         self._keys, self._rows = np.insert(self._keys, at, keys), np.insert(self._rows, at, row)
 

@@ -5,13 +5,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from feedlens.llm import (fingerprints, mixing, near_duplicates, packing, private_data, quality, section_tokens,
-                          sharding, toxicity)
+                          sharding, shingles, token_ids, toxicity)
 
 SCHEMA = "doc_id long, text string, source string, kept string, label int, size int"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -188,6 +189,21 @@ def test_section_counts_add_up(docs, none):
     assert section_tokens.section_token_counts(none, TOKENIZER).count() == 0
 
 
+def test_texts_fill_their_buffers():
+    texts = pa.array(["tokenising"] * 100)
+    sizes = [len(begins) - 1 for _, begins in shingles.text_buffers(texts, 100)]
+    assert sizes == [10] * 10
+
+
+def test_token_ends_come_with_the_ids():
+    # Made-up words, of which some tokens end inside a character.
+    words = ["tokenisation", "enlichßen", "ciónescoó", "Éàüßßŷž", "日本語x", "...?!", "7"]
+    encoder, tokenizer = token_ids.TokenEncoder(TOKENIZER, spans=True), Tokenizer.from_file(TOKENIZER)
+    for word in words:
+        found = tokenizer.encode(word, add_special_tokens=False)
+        assert encoder._piece(word) == (found.ids, [len(word[:end].encode()) for _, end in found.offsets])
+
+
 def test_crossing_tokens_go_where_most_of_them_lies():
     opens, ends = np.array([0, 2, 6, 8]), np.array([2, 6, 8, 15])
     assert section_tokens.attribute(opens, ends, np.array([0, 3, 7, 9])).tolist() == [0, 1, 1, 3]
