@@ -103,8 +103,10 @@ def create_feedback_views(spark: SparkSession, raw_path: str, prefix: str = "")
     ``prefix`` goes before the names, such as ``analytics.`` for a database.
     """
     details = f"{prefix}log_details"
-    views = {details: log_details_sql(raw_path), f"{prefix}feedback_analysis": feedback_analysis_sql(details),
-             f"{prefix}feedback_with_lsql": feedback_with_lsql_sql(details)}
+    # In full, since the session may have a temporary view of that name, which lasting ones can't refer to.
+    source = details if "." in prefix else f"`{spark.catalog.currentCatalog()}`.`{spark.catalog.currentDatabase()}`.{details}"
+    views = {details: log_details_sql(raw_path), f"{prefix}feedback_analysis": feedback_analysis_sql(source),
+             f"{prefix}feedback_with_lsql": feedback_with_lsql_sql(source)}
     for name, text in views.items():
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {text}")
     return list(views)
