@@ -182,3 +182,21 @@ def test_scattered_arrivals_share_a_file(spark, tmp_path):
     export.export_logs(rows, str(tmp_path / "busy"), batch_bytes=1)
     busy = export.read_exported(spark, str(tmp_path / "busy"))
     assert busy.select("file_name").distinct().count() == 240 == busy.select("data").distinct().count()
+
+
+def test_exported_windows_of_a_day_share_a_folder(spark, tmp_path):
+    # Made-up entries, one a minute over two days.
+    rows = (spark.range(2880).select(F.col("id").cast("string").alias("log_id"), F.lit(None).cast("string").alias("time"),
+                                     F.lit(None).cast("string").alias("oracle"), F.lit("x").alias("data"),
+                                     F.timestamp_seconds(F.col("id") * 60).alias("received_at")))
+    export.export_logs(rows, str(tmp_path / "logs"))
+    files = [file for file in (tmp_path / "logs").rglob("*") if file.is_file()]
+    assert len(files) == 2880 and len({file.parent for file in files}) == 2
+
+
+def test_repeated_task_exports_the_same_files(tmp_path):
+    rows = [(None, 0, "a"), (60, 0, "b\r"), (60, 0, "\u00e9"), (60, 0, "f"), (60, 1, "g"), (86400, 0, "h")]
+    for _ in range(2):
+        assert export.write_windows(iter(rows), str(tmp_path), "run", 2) == 5
+    written = [file.read_bytes() for file in tmp_path.rglob("*.log")]
+    assert sorted(written) == sorted([b"a\n", b"b\r\n\xc3\xa9\n", b"f\n", b"g\n", b"h\n"])
